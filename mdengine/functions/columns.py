@@ -61,9 +61,9 @@ def text(c: ColumnOrName) -> Column:
     return F.coalesce(col(c).cast("string"), F.lit(""))
 
 
-def concat_text(*parts: ColumnOrName | str) -> Column:
-    """Null-safe concatenation: literal strings are taken as text, columns have
-    null printed as nothing."""
+def concat_text(*parts: Column | str) -> Column:
+    """Null-safe concatenation.  A ``str`` part is literal text (not a column
+    name); a ``Column`` part prints null as nothing."""
     cols = [F.lit(p) if isinstance(p, str) else text(p) for p in parts]
     return F.concat(*cols)
 

@@ -13,8 +13,9 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from .operators import bom
+from .operators import bom, quality, rules
 from .sources.tables import read_table
 
 AS_OF = _dt.date(2024, 12, 31)
@@ -110,3 +111,90 @@ def bom_explode_unbounded(spark: SparkSession, data_dir: str) -> DataFrame:
 def bom_where_used_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate number of distinct roots using each component."""
     return bom.where_used_approx(bom.explode(_edges(spark, data_dir), MAX_DEPTH))
+
+
+# ------------------------------------------------------------------ data quality
+
+def _rule_tables(spark, data_dir):
+    return {n: read_table(spark, data_dir, n) for n in rules.RULE_TABLES}
+
+
+def _exceptions(spark, data_dir, with_plant=False):
+    return quality.run_rules(_rule_tables(spark, data_dir), AS_OF, rules.DEFAULT_RULES,
+                             with_plant=with_plant)
+
+
+def _one_rule(rule_id):
+    def run(spark: SparkSession, data_dir: str) -> DataFrame:
+        rule = rules.RULES_BY_ID[rule_id]
+        tables = {n: read_table(spark, data_dir, n) for n in rule.tables()}
+        return quality.rule_violations(rule, tables, AS_OF)
+    run.__name__ = "dq_" + rule_id.lower().replace("-", "_")
+    run.__doc__ = f"Rule {rule_id}: {rules.RULES_BY_ID[rule_id].rule_name}."
+    return run
+
+
+dq_mat_001 = _one_rule("MAT-001")
+dq_mat_002 = _one_rule("MAT-002")
+dq_mat_003 = _one_rule("MAT-003")
+dq_mat_004 = _one_rule("MAT-004")
+dq_mat_005 = _one_rule("MAT-005")
+dq_mat_006 = _one_rule("MAT-006")
+dq_bom_001 = _one_rule("BOM-001")
+dq_bom_002 = _one_rule("BOM-002")
+dq_sup_001 = _one_rule("SUP-001")
+dq_sup_002 = _one_rule("SUP-002")
+dq_sup_003 = _one_rule("SUP-003")
+dq_inv_001 = _one_rule("INV-001")
+dq_inv_002 = _one_rule("INV-002")
+
+
+def dq_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All thirteen rules run together, tagged with domain and impact."""
+    return _exceptions(spark, data_dir)
+
+
+def dq_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations per rule, zeros included."""
+    return quality.rule_counts(_exceptions(spark, data_dir), rules.DEFAULT_RULES)
+
+
+def dq_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Domain by severity counts with totals."""
+    return quality.scorecard(quality.rule_counts(_exceptions(spark, data_dir),
+                                                 rules.DEFAULT_RULES))
+
+
+def dq_scorecard_by_plant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exception counts by plant, domain and severity."""
+    exc = _exceptions(spark, data_dir, with_plant=True)
+    return quality.scorecard_by_plant(exc, read_table(spark, data_dir, "plant_material_view"))
+
+
+def dq_custom_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A rule supplied as SQL text (order lines naming unknown materials), run
+    through the same framework into the seven-column exception form."""
+    tables = {n: read_table(spark, data_dir, n)
+              for n in rules.UNKNOWN_ORDER_MATERIAL.tables()}
+    return quality.run_rules(tables, AS_OF, [rules.UNKNOWN_ORDER_MATERIAL])
+
+
+PREVIOUS_AS_OF = _dt.date(2023, 12, 31)
+
+
+def dq_period_over_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """This run's rule counts against those of the run a year earlier.
+
+    The earlier run sees the extract as it stood then: material versions
+    changed by that date, suppliers created by then, and the earlier as-of
+    date for stock aging.
+    """
+    now = _rule_tables(spark, data_dir)
+    then = dict(now)
+    then["material_master"] = now["material_master"].filter(
+        F.col("last_changed_date") <= F.lit(PREVIOUS_AS_OF))
+    then["supplier_master"] = now["supplier_master"].filter(
+        F.col("created_date") <= F.lit(PREVIOUS_AS_OF))
+    current = quality.run_rules(now, AS_OF, rules.DEFAULT_RULES)
+    previous = quality.run_rules(then, PREVIOUS_AS_OF, rules.DEFAULT_RULES)
+    return quality.compare_runs(current, previous, rules.DEFAULT_RULES)
