@@ -15,7 +15,9 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import bom, quality, rules
+from .functions.columns import completeness_fields, completeness_score
+from .operators import (bom, curation, delivery, history, inventory, quality, rules, standardize,
+                        suppliers)
 from .sources.tables import read_table
 
 AS_OF = _dt.date(2024, 12, 31)
@@ -198,3 +200,213 @@ def dq_period_over_period(spark: SparkSession, data_dir: str) -> DataFrame:
     current = quality.run_rules(now, AS_OF, rules.DEFAULT_RULES)
     previous = quality.run_rules(then, PREVIOUS_AS_OF, rules.DEFAULT_RULES)
     return quality.compare_runs(current, previous, rules.DEFAULT_RULES)
+
+
+# -------------------------------------------------------------- standardization
+
+def standardize_materials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Material records with conformed names, flags, labels and fingerprint."""
+    return standardize.standardize_materials(read_table(spark, data_dir, "material_master"),
+                                             LOAD_TS)
+
+
+def standardize_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supplier records with conformed names, flags and lineage."""
+    return standardize.standardize_suppliers(read_table(spark, data_dir, "supplier_master"),
+                                             LOAD_TS)
+
+
+# -------------------------------------------------------------------- suppliers
+
+def _ranked_suppliers(spark, data_dir):
+    std = standardize.standardize_suppliers(read_table(spark, data_dir, "supplier_master"),
+                                            LOAD_TS)
+    return suppliers.rank_duplicates(suppliers.with_match_keys(std))
+
+
+def supplier_duplicate_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match keys and oldest-first ranks within each key."""
+    return _ranked_suppliers(spark, data_dir).select(
+        "sup_id", "sup_name", "country", "created_date", "name_normalized", "dedup_key",
+        "dedup_rank", "is_duplicate_candidate")
+
+
+def supplier_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exception rows SUP-DUP-001 for every duplicate candidate."""
+    return suppliers.duplicate_exceptions(_ranked_suppliers(spark, data_dir))
+
+
+def supplier_golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The oldest record of each match key, with its key and rank."""
+    return suppliers.golden_records(_ranked_suppliers(spark, data_dir))
+
+
+def supplier_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suppliers linked by match key or tax id, one cluster per real supplier."""
+    keyed = suppliers.with_match_keys(
+        read_table(spark, data_dir, "supplier_master")
+        .select(F.col("supplier_id").alias("sup_id"), F.col("supplier_name").alias("sup_name"),
+                "country", "tax_id"))
+    return suppliers.duplicate_clusters(keyed).withColumnRenamed("sup_id", "supplier_id")
+
+
+def supplier_fuzzy_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suppliers whose normalized names are one edit apart or reordered."""
+    keyed = suppliers.with_match_keys(
+        read_table(spark, data_dir, "supplier_master")
+        .select(F.col("supplier_id").alias("sup_id"), F.col("supplier_name").alias("sup_name"),
+                "country"))
+    return suppliers.fuzzy_name_groups(keyed)
+
+
+# --------------------------------------------------------------------- delivery
+
+def _otd(spark, data_dir, undelivered_as_late=False):
+    header, line, sups = _tables(spark, data_dir, "purchase_order_header",
+                                 "purchase_order_line", "supplier_master")
+    return delivery.supplier_otd(header, line, sups, undelivered_as_late=undelivered_as_late)
+
+
+def supplier_otd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On-time delivery per supplier, ranked worst first."""
+    return _otd(spark, data_dir)
+
+
+def supplier_otd_reference_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On-time delivery with undelivered lines counted as late."""
+    return _otd(spark, data_dir, undelivered_as_late=True)
+
+
+def supplier_worst_otd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten suppliers with the worst on-time delivery."""
+    return delivery.worst_suppliers(_otd(spark, data_dir), 10)
+
+
+def supplier_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per supplier: rule violations, on-time delivery and duplicate status."""
+    sups = read_table(spark, data_dir, "supplier_master")
+    base = sups.groupBy("supplier_id").agg(F.min("risk_category").alias("risk_category"),
+                                           F.min("single_source_flag").alias("single_source_flag"))
+    sup_rules = [r for r in rules.DEFAULT_RULES if r.domain == "Supplier"]
+    violations = (quality.run_rules({"supplier_master": sups}, AS_OF, sup_rules)
+                  .groupBy(F.col("entity_id").alias("supplier_id"))
+                  .agg(F.count(F.lit(1)).alias("sup_rule_violations")))
+    otd = _otd(spark, data_dir).groupBy("supplier_id").agg(F.max("otd_pct").alias("otd_pct"))
+    dup = (_ranked_suppliers(spark, data_dir).groupBy(F.col("sup_id").alias("supplier_id"))
+           .agg(F.bool_or("is_duplicate_candidate").alias("is_duplicate_candidate")))
+    return (base.join(violations, "supplier_id", "left").join(otd, "supplier_id", "left")
+            .join(dup, "supplier_id", "left")
+            .select("supplier_id", "risk_category", "single_source_flag",
+                    F.coalesce("sup_rule_violations", F.lit(0)).cast("long")
+                    .alias("sup_rule_violations"),
+                    "otd_pct",
+                    F.coalesce("is_duplicate_candidate", F.lit(False))
+                    .alias("is_duplicate_candidate")))
+
+
+# --------------------------------------------------------------------- curation
+
+def plant_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per material: plants it is extended to and whether any blocks it."""
+    return curation.plant_coverage(read_table(spark, data_dir, "plant_material_view"))
+
+
+def completeness_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completeness score of each material record."""
+    return curation.completeness_scores(read_table(spark, data_dir, "material_master"))
+
+
+def inventory_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per material: stock quantity and value, stocking plants, last movement."""
+    return curation.inventory_summary(read_table(spark, data_dir, "inventory_balance"))
+
+
+def _curated(spark, data_dir):
+    mats, plants, inv = _tables(spark, data_dir, "material_master", "plant_material_view",
+                                "inventory_balance")
+    return curation.curate_materials(standardize.standardize_materials(mats, LOAD_TS),
+                                     plants, inv)
+
+
+def curate_materials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated materials with coverage, completeness and inventory totals."""
+    return _curated(spark, data_dir)
+
+
+def dq_pipe_mat_001(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated materials whose unit of measure is invalid."""
+    return curation.pipeline_exceptions(_curated(spark, data_dir), [curation.PIPE_MAT_001])
+
+
+def dq_pipe_mat_002(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active curated materials below 70 percent completeness."""
+    return curation.pipeline_exceptions(_curated(spark, data_dir), [curation.PIPE_MAT_002])
+
+
+def curation_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both curation rules, concatenated."""
+    return curation.pipeline_exceptions(_curated(spark, data_dir))
+
+
+def material_health_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per material: violations by severity, best completeness, active flag."""
+    mats = read_table(spark, data_dir, "material_master")
+    filled = completeness_fields("description", "uom", "lead_time_days", "mrp_controller",
+                                 "lot_size", "standard_cost_usd")
+    scored = mats.select("material_id", "lifecycle_status",
+                         completeness_score(filled).alias("completeness_score"))
+    per_mat = scored.groupBy("material_id").agg(
+        F.max("completeness_score").alias("best_completeness"),
+        F.bool_or(F.col("lifecycle_status") == "ACTIVE").alias("has_current_active"))
+    exc = (_exceptions(spark, data_dir)
+           .filter(F.col("domain").isin("Material", "BOM", "Inventory"))
+           .groupBy(F.col("entity_id").alias("material_id"))
+           .agg(*[F.count_if(F.col("severity") == s).alias(s.lower())
+                  for s in quality.SEVERITIES]))
+    return (per_mat.join(exc, "material_id", "left")
+            .select("material_id",
+                    *[F.coalesce(s.lower(), F.lit(0)).cast("long").alias(s.lower())
+                      for s in quality.SEVERITIES],
+                    "best_completeness",
+                    F.coalesce("has_current_active", F.lit(False)).alias("has_current_active")))
+
+
+# -------------------------------------------------------------------- inventory
+
+def _mart(spark, data_dir):
+    mats, inv = _tables(spark, data_dir, "material_master", "inventory_balance")
+    scored = curation.score_standardized(standardize.standardize_materials(mats, LOAD_TS))
+    return inventory.aging_mart(inv, scored, AS_OF)
+
+
+def inventory_aging_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stock row with age, bucket, risk flags and material attributes."""
+    return _mart(spark, data_dir)
+
+
+def aging_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock rows and value per aging bucket."""
+    return inventory.aging_summary(_mart(spark, data_dir))
+
+
+def excess_inventory_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock flagged as excess or as high value idle."""
+    return inventory.excess_report(_mart(spark, data_dir))
+
+
+def inventory_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of stock age per plant."""
+    return inventory.age_quantiles(read_table(spark, data_dir, "inventory_balance"), AS_OF)
+
+
+def obsolete_stock_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock value per plant in obsolete, blocked or discontinued materials."""
+    inv, mats = _tables(spark, data_dir, "inventory_balance", "material_master")
+    return inventory.obsolete_exposure(inv, mats)
+
+
+# ---------------------------------------------------------------------- history
+
+def material_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type 2 history of material records."""
+    return history.scd2_history(read_table(spark, data_dir, "material_master"))
