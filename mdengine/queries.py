@@ -16,9 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.columns import completeness_fields, completeness_score
-from .operators import (bom, curation, delivery, history, inventory, quality, rules, standardize,
-                        suppliers)
-from .sources.tables import read_table
+from . import streaming
+from .operators import (bom, curation, delivery, history, inventory, lateness, quality, rules,
+                        standardize, suppliers)
+from .plans import jobs, storage
+from .session import scoped_dir
+from .sources.tables import RAW_TABLES, read_table, table_path
 
 AS_OF = _dt.date(2024, 12, 31)
 LOAD_TS = _dt.datetime(2025, 1, 1, 2, 0, 0, tzinfo=_dt.timezone.utc)
@@ -410,3 +413,117 @@ def obsolete_stock_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 def material_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type 2 history of material records."""
     return history.scd2_history(read_table(spark, data_dir, "material_master"))
+
+
+# ----------------------------------------------------------- end-to-end jobs
+#
+# Jobs write under a folder that is stable for a given input folder (see
+# mdengine.session.scoped_dir), so a rerun replaces its own outputs.
+
+def bom_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """BOM job: writes explosion, rollup, impact and top reports; returns the
+    written costed explosion."""
+    mats, header, item = _tables(spark, data_dir, "material_master", "bom_header", "bom_item")
+    out = scoped_dir(spark, "bom_analysis_run", data_dir)
+    return jobs.run_bom_analysis(mats, header, item, out, AS_OF, MAX_DEPTH).explosion
+
+
+def dq_scorecard_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality job: writes exceptions, rule counts, scorecard and worst
+    suppliers; returns the written exception table."""
+    names = rules.RULE_TABLES + ("purchase_order_header", "purchase_order_line")
+    tables = {n: read_table(spark, data_dir, n) for n in names}
+    out = scoped_dir(spark, "dq_scorecard_run", data_dir)
+    return jobs.run_quality_scorecard(tables, out, AS_OF).exceptions
+
+
+def material_curation_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curation job: writes curated materials and suppliers, duplicate and
+    pipeline exceptions, the aging mart and the audit; returns the audit."""
+    mats, plants, sups, inv = _tables(spark, data_dir, "material_master", "plant_material_view",
+                                      "supplier_master", "inventory_balance")
+    out = scoped_dir(spark, "material_curation_run", data_dir)
+    return jobs.run_material_curation(mats, plants, sups, inv, out, AS_OF, LOAD_TS).audit
+
+
+def curation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of each curation stage and the run timestamp, computed
+    without writing outputs."""
+    mats, plants, sups, inv = _tables(spark, data_dir, "material_master", "plant_material_view",
+                                      "supplier_master", "inventory_balance")
+    lazy = jobs.curation_outputs(mats, plants, sups, inv, AS_OF, LOAD_TS)
+    return jobs.audit_record({
+        "raw_material_count": mats,
+        "curated_material_count": lazy["curated_materials"],
+        "curated_supplier_count": lazy["curated_suppliers"],
+        "supplier_duplicates_flagged": lazy["supplier_duplicates"],
+        "pipeline_exceptions": lazy["pipeline_exceptions"],
+        "inventory_mart_rows": lazy["inventory_aging_mart"]}, LOAD_TS)
+
+
+def raw_zone_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the eight extracts unchanged after checking their schemas."""
+    raw = {n: spark.read.parquet(table_path(data_dir, n)) for n in RAW_TABLES}
+    return jobs.ingest_raw_zone(raw, scoped_dir(spark, "raw_zone", data_dir))
+
+
+UPSERT_CUTOFF = _dt.date(2023, 12, 31)
+
+
+def curated_material_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the material extract into a curated table keyed by material id.
+
+    The table is versioned under the job folder.  The extract is merged in
+    two deliveries -- rows changed by the cutoff, then the whole extract --
+    and each merge commits a new version; a rerun merges into the table it
+    finds, which leaves it unchanged.
+    """
+    std = standardize.standardize_materials(read_table(spark, data_dir, "material_master"),
+                                            LOAD_TS)
+    table_dir = scoped_dir(spark, "curated_material_upsert", data_dir)
+    for delivery_rows in (std.filter(F.col("last_changed_date") <= F.lit(UPSERT_CUTOFF)), std):
+        current = storage.read_latest(spark, table_dir)
+        storage.write_next(history.merge_latest(current, delivery_rows), table_dir)
+    return storage.read_latest(spark, table_dir).select(*history.UPSERT_COLUMNS)
+
+
+# -------------------------------------------------------------------- streams
+
+def material_dq_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Single-row material rules applied to material_master read as a stream;
+    returns every exception committed to the sink."""
+    base = scoped_dir(spark, "material_dq_stream", data_dir)
+    streaming.start_material_dq_stream(spark, table_path(data_dir, "material_master"),
+                                       f"{base}/exceptions", f"{base}/_checkpoint", AS_OF)
+    return streaming.read_exception_sink(spark, f"{base}/exceptions")
+
+
+def otd_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supplier on-time delivery kept current from order lines read as a
+    stream; returns the published per-supplier table."""
+    header, sups = _tables(spark, data_dir, "purchase_order_header", "supplier_master")
+    base = scoped_dir(spark, "otd_stream", data_dir)
+    streaming.start_otd_stream(spark, table_path(data_dir, "purchase_order_line"), header, sups,
+                               f"{base}/otd", f"{base}/_checkpoint")
+    if not storage.exists(spark, f"{base}/otd"):
+        # No line has arrived yet: publish the empty table with its columns.
+        empty = delivery.supplier_line_counts(
+            delivery.scored_lines(header, read_table(spark, data_dir, "purchase_order_line")
+                                  .limit(0)))
+        delivery.score_suppliers(empty, sups).write.mode("overwrite").parquet(f"{base}/otd")
+    return spark.read.parquet(f"{base}/otd")
+
+
+# ---------------------------------------------------------------------- model
+
+HOLDOUT_FROM = _dt.date(2025, 7, 1)
+
+
+def late_delivery_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late-arrival probability of every open order line, from a model fitted
+    on delivered lines (later deliveries held out to measure it)."""
+    header, line, sups = _tables(spark, data_dir, "purchase_order_header",
+                                 "purchase_order_line", "supplier_master")
+    lines = lateness.delivery_lines(header, line, sups)
+    model = lateness.fit_lateness_model(lines, HOLDOUT_FROM)
+    return lateness.predict_open_lines(model, lines)
