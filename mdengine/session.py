@@ -8,34 +8,33 @@ outputs elsewhere with ``mdengine.output.dir``.
 from __future__ import annotations
 
 import hashlib
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "mdengine.output.dir"
 
+log = logging.getLogger(__name__)
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as the session names it."""
+    """The cluster's shared checkpoint folder, as the session names it.
+
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    When neither is set, a folder under the session's warehouse directory --
+    the cluster's managed table storage -- is used instead.
+    """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
     if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs need a shared folder for "
-            "checkpoints and outputs"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        value = warehouse.rstrip("/") + "/_mdengine_checkpoints"
+        log.warning("spark.checkpoint.dir is not set; using %s", value)
     return value.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint`` use the session's checkpoint folder."""
-    path = checkpoint_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(path)
-    return path
-
-
 def output_root(spark: SparkSession) -> str:
     """Root folder for job outputs: ``mdengine.output.dir`` or a folder below
     the checkpoint folder."""

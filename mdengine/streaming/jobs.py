@@ -109,3 +109,11 @@ def start_otd_stream(spark: SparkSession, lines_path: str, po_header: DataFrame,
               .option("checkpointLocation", checkpoint_path))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return _finish(writer.start(), available_now)
+
+
+# Reference SQL (DuckDB dialect): the final content of the material exception
+# sink -- the single-row material rules over the whole table.
+MATERIAL_DQ_STREAM_SQL = "\nUNION ALL\n".join(
+    f"SELECT rule_id, rule_name, severity, 'Material' AS domain, entity_id, detail, "
+    f"{rules._sql_text(r.business_impact)} AS business_impact FROM ({rules.RULE_SQL[r.rule_id]}) s"
+    for r in MATERIAL_STREAM_RULES)
