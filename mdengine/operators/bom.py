@@ -100,7 +100,7 @@ def _extend(frontier: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def explode(edges: DataFrame, max_depth: int = 5, qty: Column | None = None,
-            keep_flag: bool = False) -> DataFrame:
+            keep_flag: bool = False, cut_every: int = 6) -> DataFrame:
     """Multi-level explosion of at most ``max_depth`` levels.
 
     Every edge is a level-1 path rooted at its parent -- every BOM parent is a
@@ -113,10 +113,11 @@ def explode(edges: DataFrame, max_depth: int = 5, qty: Column | None = None,
     ``qty`` overrides the per-edge quantity (for example scrap-adjusted);
     ``keep_flag`` keeps ``has_children`` for leaf analysis.
 
-    The flagged edges and each level are materialized in the checkpoint
-    folder (:func:`mdengine.session.materialize`), so level L's plan is one
-    join of level L-1 with the edges, and the loop stops early once a level
-    is empty.
+    The flagged edges are materialized once in the checkpoint folder
+    (:func:`mdengine.session.materialize`); levels are chained lazily, so
+    Catalyst plans the whole explosion as one query and reuses each level's
+    shuffle for the next.  Every ``cut_every`` levels the frontier is
+    materialized too, which keeps the plan shallow for deep explosions.
     """
     if max_depth < 1:
         raise ValueError("max_depth must be at least 1")
@@ -126,12 +127,15 @@ def explode(edges: DataFrame, max_depth: int = 5, qty: Column | None = None,
             "bom_number", "parent_material", "component_material",
             edge_qty.alias("_edge_qty"), "is_phantom", "has_children"),
         "bom-edges")
-    level = materialize(_level_one(flagged), "bom-level1")
+    level = _level_one(flagged)
     levels = [level]
     for depth in range(2, max_depth + 1):
-        if level.filter("has_children").isEmpty():
-            break
-        level = materialize(_extend(level, flagged), f"bom-level{depth}")
+        if (depth - 1) % cut_every == 0:
+            level = materialize(level, f"bom-level{depth - 1}")
+            levels[-1] = level
+            if level.filter("has_children").isEmpty():
+                break
+        level = _extend(level, flagged)
         levels.append(level)
     paths = levels[0]
     for nxt in levels[1:]:

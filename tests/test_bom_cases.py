@@ -144,3 +144,12 @@ def test_depth_limit_and_scrap(spark, diamond):
     scrap = bom.explode(bom.scrap_edges(h, i, AS_OF), 5).filter("root_material = 'A'")
     # B -> D carries 10% scrap: 2 * 5.5 = 11.0
     assert Decimal("11.000000") in [r.extended_qty for r in scrap.collect()]
+
+
+def test_lineage_cuts_do_not_change_paths(spark, small_dir):
+    from mdengine.sources.tables import read_table
+    edges = bom.effective_edges(read_table(spark, small_dir, "bom_header"),
+                                read_table(spark, small_dir, "bom_item"), AS_OF)
+    plain = bom.explode(edges, 5)
+    cut = bom.explode(edges, 5, cut_every=2)
+    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, cut.collect()))
