@@ -247,6 +247,17 @@ def cycle_report(paths: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("cycle_paths")))
 
 
+def truncation_report(flagged_paths: DataFrame, max_depth: int) -> DataFrame:
+    """Roots whose explosion was cut at the depth limit: paths at level
+    ``max_depth`` whose component still has an effective BOM of its own.
+    ``cut_paths`` counts them and ``cut_components`` counts the distinct
+    components where they stop.  Needs paths exploded with ``keep_flag=True``."""
+    cut = flagged_paths.filter((F.col("bom_level") == max_depth) & F.col("has_children"))
+    return cut.groupBy("root_material").agg(
+        F.count(F.lit(1)).alias("cut_paths"),
+        F.count_distinct("component_material").alias("cut_components"))
+
+
 def leaf_cost_rollup(costed_flagged: DataFrame) -> DataFrame:
     """Per root, cost over leaf rows only (components with no effective BOM of
     their own), avoiding the double count of sub-assemblies.  Rows at the depth
@@ -464,3 +475,17 @@ GROUP BY root_material
 EXPLODE_BY_PLANT_USAGE_SQL = EXPLODE_SQL.replace(
     "WHERE h.bom_status = 'ACTIVE'",
     "WHERE h.plant = 'US01' AND h.bom_usage = '1' AND h.bom_status = 'ACTIVE'")
+
+TRUNCATION_REPORT_SQL = f"""
+WITH p AS ({EXPLODE_SQL}),
+parents AS (
+  SELECT DISTINCT h.parent_material FROM bom_header h JOIN bom_item i
+    ON h.bom_number = i.bom_number
+  WHERE h.bom_status = 'ACTIVE' AND h.valid_from <= DATE '2024-12-31'
+    AND h.valid_to >= DATE '2024-12-31')
+SELECT root_material, count(*) AS cut_paths,
+       count(DISTINCT component_material) AS cut_components
+FROM p JOIN parents x ON x.parent_material = p.component_material
+WHERE p.bom_level = 5
+GROUP BY root_material
+"""

@@ -95,6 +95,12 @@ def bom_cycle_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return bom.cycle_report(bom.explode(_edges(spark, data_dir), MAX_DEPTH))
 
 
+def bom_truncation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roots whose five-level explosion was cut short, with the cut paths."""
+    return bom.truncation_report(
+        bom.explode(_edges(spark, data_dir), MAX_DEPTH, keep_flag=True), MAX_DEPTH)
+
+
 def bom_leaf_cost_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per root, cost over leaf components only."""
     return bom.leaf_cost_rollup(_costed(spark, data_dir, keep_flag=True))

@@ -97,6 +97,10 @@ def test_cycle_repeats_until_depth_limit(spark):
     cycles = {r.material_id: (r.shortest_cycle_level, r.cycle_paths)
               for r in bom.cycle_report(paths).collect()}
     assert cycles == {"X": (2, 2), "Y": (2, 2)}
+    flagged = bom.explode(bom.effective_edges(h, i, AS_OF), 5, keep_flag=True)
+    cut = {r.root_material: (r.cut_paths, r.cut_components)
+           for r in bom.truncation_report(flagged, 5).collect()}
+    assert cut == {"X": (1, 1), "Y": (1, 1)}
     unbounded = bom.explode_unbounded(bom.effective_edges(h, i, AS_OF))
     assert rows_of(unbounded, "root_material", "bom_level", "path") == [
         ("X", 1, ["X", "Y"]), ("Y", 1, ["Y", "X"])]
