@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import PROBLEM_STATUSES, is_exactly
-from ..session import materialize
+from ..session import materialize, materialize_counted
 
 QTY_TYPE = "decimal(24,6)"
 EDGE_COLUMNS = ["bom_number", "parent_material", "component_material", "item_number",
@@ -100,7 +100,7 @@ def _extend(frontier: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def explode(edges: DataFrame, max_depth: int = 5, qty: Column | None = None,
-            keep_flag: bool = False, cut_every: int = 6) -> DataFrame:
+            keep_flag: bool = False) -> DataFrame:
     """Multi-level explosion of at most ``max_depth`` levels.
 
     Every edge is a level-1 path rooted at its parent -- every BOM parent is a
@@ -113,29 +113,32 @@ def explode(edges: DataFrame, max_depth: int = 5, qty: Column | None = None,
     ``qty`` overrides the per-edge quantity (for example scrap-adjusted);
     ``keep_flag`` keeps ``has_children`` for leaf analysis.
 
-    The flagged edges are materialized once in the checkpoint folder
-    (:func:`mdengine.session.materialize`); levels are chained lazily, so
-    Catalyst plans the whole explosion as one query and reuses each level's
-    shuffle for the next.  Every ``cut_every`` levels the frontier is
-    materialized too, which keeps the plan shallow for deep explosions.
+    The flagged edges and the intermediate levels are materialized in the
+    checkpoint folder (:func:`mdengine.session.materialize_counted`): level L
+    is one join of the stored level L-1 with the stored edges, so the work
+    grows linearly with depth, and a lost executor never recomputes earlier
+    levels.  Each write also counts the paths that can extend further, and
+    the loop stops as soon as none is left.
     """
     if max_depth < 1:
         raise ValueError("max_depth must be at least 1")
     edge_qty = F.col("quantity") if qty is None else qty
-    flagged = materialize(
+    extendable = {"extendable": F.count_if(F.col("has_children"))}
+    flagged, seen = materialize_counted(
         with_assembly_flag(edges).select(
             "bom_number", "parent_material", "component_material",
             edge_qty.alias("_edge_qty"), "is_phantom", "has_children"),
-        "bom-edges")
+        "bom-edges", extendable)
+    # Level 1 is a projection of the stored edges and the last level is read
+    # once, so neither needs storing.
     level = _level_one(flagged)
     levels = [level]
     for depth in range(2, max_depth + 1):
-        if (depth - 1) % cut_every == 0:
-            level = materialize(level, f"bom-level{depth - 1}")
-            levels[-1] = level
-            if level.filter("has_children").isEmpty():
-                break
+        if not seen["extendable"]:
+            break
         level = _extend(level, flagged)
+        if depth < max_depth:
+            level, seen = materialize_counted(level, f"bom-level{depth}", extendable)
         levels.append(level)
     paths = levels[0]
     for nxt in levels[1:]:
@@ -316,14 +319,15 @@ def explode_unbounded(edges: DataFrame, max_levels: int = 10_000) -> DataFrame:
     """
     flagged = materialize(with_assembly_flag(edges).select(
         "parent_material", "component_material", "has_children"), "bom-edges")
-    level = materialize(flagged.select(
+    extendable = {"extendable": F.count_if(F.col("has_children"))}
+    level, seen = materialize_counted(flagged.select(
         F.col("parent_material").alias("root_material"), F.lit(1).alias("bom_level"),
         "parent_material", "component_material",
         F.array("parent_material", "component_material").alias("path"),
-        "has_children"), "bom-path1")
+        "has_children"), "bom-path1", extendable)
     levels = [level]
     depth = 1
-    while not level.filter("has_children").isEmpty():
+    while seen["extendable"]:
         depth += 1
         if depth > max_levels:
             raise RuntimeError(f"explosion deeper than {max_levels} levels")
@@ -335,7 +339,9 @@ def explode_unbounded(edges: DataFrame, max_levels: int = 10_000) -> DataFrame:
                        "parent_material", "component_material",
                        F.concat("path", F.array("component_material")).alias("path"),
                        "has_children"))
-        level = materialize(nxt, f"bom-path{depth}")
+        level, seen = materialize_counted(nxt, f"bom-path{depth}", extendable)
+        if not seen["rows"]:
+            break
         levels.append(level)
     out = levels[0]
     for nxt in levels[1:]:

@@ -11,7 +11,8 @@ import hashlib
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 OUTPUT_DIR_CONF = "mdengine.output.dir"
 
@@ -89,7 +90,21 @@ def materialize(df: DataFrame, tag: str) -> DataFrame:
     when it chooses join strategies.  The folders are left for the cluster's
     checkpoint cleanup, since the returned DataFrame reads from them.
     """
+    return materialize_counted(df, tag)[0]
+
+
+def materialize_counted(df: DataFrame, tag: str,
+                        metrics: dict[str, Column] | None = None) -> tuple[DataFrame, dict]:
+    """:func:`materialize`, also returning aggregates observed while writing.
+
+    ``metrics`` maps names to aggregate columns (``rows`` -- the row count --
+    is always included).  They are computed by the write job itself, so
+    asking whether a step produced anything costs no extra job.
+    """
     spark = df.sparkSession
     path = scratch_path(spark, tag)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    observation = Observation(f"materialize-{tag}-{uuid.uuid4().hex[:8]}")
+    observed = df.observe(observation, F.count(F.lit(1)).alias("rows"),
+                          *[c.alias(name) for name, c in (metrics or {}).items()])
+    observed.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path), observation.get

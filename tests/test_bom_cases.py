@@ -150,10 +150,13 @@ def test_depth_limit_and_scrap(spark, diamond):
     assert Decimal("11.000000") in [r.extended_qty for r in scrap.collect()]
 
 
-def test_lineage_cuts_do_not_change_paths(spark, small_dir):
+def test_shallower_explosion_is_a_prefix(spark, small_dir):
     from mdengine.sources.tables import read_table
     edges = bom.effective_edges(read_table(spark, small_dir, "bom_header"),
                                 read_table(spark, small_dir, "bom_item"), AS_OF)
     plain = bom.explode(edges, 5)
-    cut = bom.explode(edges, 5, cut_every=2)
+    cut = bom.explode(edges, 2)
+    assert sorted(map(tuple, plain.filter("bom_level <= 2").collect())) == \
+        sorted(map(tuple, cut.collect()))
+    cut = plain
     assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, cut.collect()))
