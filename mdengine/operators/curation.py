@@ -19,15 +19,14 @@ COMPLETENESS_THRESHOLD = 70
 
 def plant_coverage(plant_view: DataFrame) -> DataFrame:
     """Per material: distinct plants, their sorted comma list, and whether any
-    plant row is ``BLOCKED``.  A material has at most one row per plant code,
-    so the list is bounded by the number of plants."""
-    plants = plant_view.select("material_id", "plant", "plant_status")
-    per_plant = (plants.groupBy("material_id", "plant")
-                 .agg(F.bool_or(is_exactly("plant_status", "BLOCKED")).alias("_blocked")))
-    return per_plant.groupBy("material_id").agg(
-        F.count("plant").alias("plant_count"),
-        F.array_join(F.array_sort(F.collect_list("plant")), ",").alias("plants"),
-        F.bool_or("_blocked").alias("has_blocked_plant"))
+    plant row is ``BLOCKED``.  Plant codes form a small fixed set, so each
+    material's set of plants is bounded and one map-side-combined aggregate
+    does the work."""
+    plants = F.collect_set("plant")
+    return plant_view.groupBy("material_id").agg(
+        F.size(plants).cast("long").alias("plant_count"),
+        F.array_join(F.array_sort(plants), ",").alias("plants"),
+        F.bool_or(is_exactly("plant_status", "BLOCKED")).alias("has_blocked_plant"))
 
 
 def completeness_scores(materials: DataFrame) -> DataFrame:
@@ -41,12 +40,12 @@ def completeness_scores(materials: DataFrame) -> DataFrame:
 
 def inventory_summary(inventory: DataFrame) -> DataFrame:
     """Per material: summed stock quantity and value (0 when all null),
-    distinct stocking plants and the latest movement."""
+    distinct stocking plants (a bounded set) and the latest movement."""
     return inventory.groupBy("material_id").agg(
         F.coalesce(F.sum("qty_on_hand"), F.lit(0)).cast("decimal(23,2)").alias("total_qty_on_hand"),
         F.coalesce(F.sum("total_value_usd"), F.lit(0)).cast("decimal(28,2)")
         .alias("total_inventory_value"),
-        F.count_distinct("plant").alias("plant_inventory_count"),
+        F.size(F.collect_set("plant")).cast("long").alias("plant_inventory_count"),
         F.max("last_movement_date").alias("last_movement_date"))
 
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import materialize
+from ..session import materialize, materialize_counted
 
 
 def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1000) -> DataFrame:
@@ -39,9 +39,10 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1
         step = (labels.join(node_min, "node", "left")
                 .select("node", "label",
                         F.least("label", F.coalesce("new_label", "label")).alias("new_label")))
-        step = materialize(step, f"cc-labels{round_no}")
-        changed = not step.filter(F.col("new_label") < F.col("label")).isEmpty()
+        step, seen = materialize_counted(
+            step, f"cc-labels{round_no}",
+            {"changed": F.count_if(F.col("new_label") < F.col("label"))})
         labels = step.select("node", F.col("new_label").alias("label"))
-        if not changed:
+        if not seen["changed"]:
             return labels.withColumnRenamed("label", "component")
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")

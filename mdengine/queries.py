@@ -366,9 +366,10 @@ def material_health_view(spark: SparkSession, data_dir: str) -> DataFrame:
                          completeness_score(filled).alias("completeness_score"))
     per_mat = scored.groupBy("material_id").agg(
         F.max("completeness_score").alias("best_completeness"),
-        F.bool_or(F.col("lifecycle_status") == "ACTIVE").alias("has_current_active"))
-    exc = (_exceptions(spark, data_dir)
-           .filter(F.col("domain").isin("Material", "BOM", "Inventory"))
+        F.bool_or(F.col("lifecycle_status").eqNullSafe("ACTIVE")).alias("has_current_active"))
+    material_rules = [r for r in rules.DEFAULT_RULES
+                      if r.domain in ("Material", "BOM", "Inventory")]
+    exc = (quality.run_rules(_rule_tables(spark, data_dir), AS_OF, material_rules)
            .groupBy(F.col("entity_id").alias("material_id"))
            .agg(*[F.count_if(F.col("severity") == s).alias(s.lower())
                   for s in quality.SEVERITIES]))
