@@ -163,3 +163,26 @@ FROM s WHERE lifecycle_status = 'ACTIVE' AND completeness_score < 70
 
 CURATION_EXCEPTIONS_SQL = (f"SELECT * FROM ({PIPE_MAT_001_SQL}) a\nUNION ALL\n"
                            f"SELECT * FROM ({PIPE_MAT_002_SQL}) b")
+
+def _curated_sql() -> str:
+    from .standardize import STANDARDIZE_MATERIALS_SQL
+    return f"""
+WITH s AS ({STANDARDIZE_MATERIALS_SQL}),
+c AS ({PLANT_COVERAGE_SQL}),
+i AS ({INVENTORY_SUMMARY_SQL})
+SELECT s.*, coalesce(c.plant_count, 0) AS plant_count, c.plants, c.has_blocked_plant,
+       coalesce(c.plant_count, 0) > 0 AS has_plant_view,
+       CAST(CAST((2000 * ((s.description IS NOT NULL AND trim(s.description, ' ') <> '')::INT
+            + (s.uom IS NOT NULL AND trim(s.uom, ' ') <> '')::INT
+            + (s.lead_time_days IS NOT NULL)::INT
+            + (s.planner IS NOT NULL AND trim(s.planner, ' ') <> '')::INT
+            + (s.lot_size IS NOT NULL)::INT + (s.std_cost IS NOT NULL)::INT) + 6) // 12
+            AS DECIMAL(5,0)) / 10 AS DECIMAL(4,1)) AS completeness_score,
+       coalesce(i.total_qty_on_hand, 0) AS total_qty_on_hand,
+       coalesce(i.total_inventory_value, 0) AS total_inventory_value,
+       i.plant_inventory_count, i.last_movement_date
+FROM s LEFT JOIN c ON c.material_id = s.mat_id LEFT JOIN i ON i.material_id = s.mat_id
+"""
+
+
+CURATE_MATERIALS_SQL = _curated_sql()

@@ -55,8 +55,7 @@ def standardize_materials(raw: DataFrame, load_ts: _dt.datetime) -> DataFrame:
     """Material records with conformed names, boolean hazmat and batch flags,
     type and procurement labels, unit validity, lineage and ``record_hash``
     over (id, description, status, cost, unit)."""
-    r = raw
-    return r.select(
+    return raw.select(
         F.col("material_id").alias("mat_id"), F.col("material_type").alias("mat_type"),
         "description", "uom", F.col("lifecycle_status").alias("status"),
         "lead_time_days", "lot_size", "safety_stock", "reorder_point",
@@ -91,3 +90,39 @@ def standardize_suppliers(raw: DataFrame, load_ts: _dt.datetime) -> DataFrame:
         F.lit(SOURCE_SYSTEM).alias("src_system"),
         F.lit(load_ts).cast("timestamp").alias("load_ts"),
     )
+
+
+# Reference SQL (DuckDB dialect) over views named after the raw tables.
+def _fingerprint_sql(*cols: str) -> str:
+    parts = [f"CASE WHEN {c} IS NULL THEN 'N' ELSE 'V' || length({c}) || ':' || {c} END"
+             for c in cols]
+    return "sha256(concat_ws('|', " + ", ".join(parts) + "))"
+
+
+STANDARDIZE_MATERIALS_SQL = f"""
+SELECT material_id AS mat_id, material_type AS mat_type, description, uom,
+       lifecycle_status AS status, lead_time_days, lot_size, safety_stock, reorder_point,
+       standard_cost_usd AS std_cost, procurement_type AS proc_type, mrp_controller AS planner,
+       coalesce(hazmat_flag = 'Y', false) AS is_hazmat, country_of_origin AS origin_country,
+       coalesce(batch_tracking = 'X', false) AS batch_flag, created_date, last_changed_date,
+       CASE material_type WHEN 'ROH' THEN 'Raw Material' WHEN 'HALB' THEN 'Semi-Finished'
+            WHEN 'FERT' THEN 'Finished Good' WHEN 'VERP' THEN 'Packaging'
+            WHEN 'HIBE' THEN 'MRO' ELSE 'Unknown' END AS mat_type_label,
+       CASE procurement_type WHEN 'E' THEN 'External' WHEN 'F' THEN 'In-House'
+            WHEN 'X' THEN 'Both' ELSE 'Unknown' END AS proc_type_label,
+       coalesce(uom IN ('EA','KG','L','M','PC','SET','BOX','G','ML','FT','LB','TON','ROL'), false)
+         AS uom_is_valid,
+       'ERP_MAIN' AS src_system, TIMESTAMPTZ '2025-01-01 02:00:00+00' AS load_ts,
+       {_fingerprint_sql("material_id", "description", "lifecycle_status",
+                         "CAST(standard_cost_usd AS VARCHAR)", "uom")} AS record_hash
+FROM material_master
+"""
+
+STANDARDIZE_SUPPLIERS_SQL = """
+SELECT supplier_id AS sup_id, supplier_name AS sup_name, supplier_site AS site, country, tax_id,
+       payment_terms, currency, risk_category AS risk_cat, certified,
+       coalesce(single_source_flag = 'Y', false) AS is_single_source, active, created_date,
+       coalesce(certified = 'Y', false) AS is_certified, coalesce(active = 'Y', false) AS is_active,
+       'ERP_MAIN' AS src_system, TIMESTAMPTZ '2025-01-01 02:00:00+00' AS load_ts
+FROM supplier_master
+"""

@@ -115,20 +115,42 @@ def fuzzy_name_groups(keyed: DataFrame, min_length: int = 6) -> DataFrame:
 # Reference SQL (DuckDB dialect): match keys and ranks as a window states them.
 # DuckDB's upper() maps the German sharp s to the capital sharp s; full case
 # mapping gives "SS", so the SQL spells that step out.
-DUPLICATE_RANKING_SQL = r"""
+RANKED_SUPPLIERS_SQL = r"""
 WITH k AS (
-  SELECT supplier_id AS sup_id, supplier_name AS sup_name, country, created_date,
-         trim(regexp_replace(regexp_replace(regexp_replace(replace(upper(supplier_name), 'ẞ', 'SS'),
+  SELECT *, trim(regexp_replace(regexp_replace(regexp_replace(
+              replace(upper(sup_name), 'ẞ', 'SS'),
               '[\s\xa0]+', ' ', 'g'), '\bCORPORATION\b', 'CORP', 'g'),
               '\bSUPPLIES\b', 'SUPPLY', 'g'), ' ') AS name_normalized
-  FROM supplier_master),
+  FROM ({standardized}) s),
 kk AS (SELECT *, name_normalized || '|' || coalesce(country, '') AS dedup_key FROM k)
-SELECT sup_id, sup_name, country, created_date, name_normalized, dedup_key,
+SELECT *,
        CAST(CASE WHEN dedup_key IS NULL THEN 1 ELSE row_number() OVER (
             PARTITION BY dedup_key ORDER BY created_date ASC NULLS LAST, sup_id) END AS INTEGER)
-         AS dedup_rank,
-       CASE WHEN dedup_key IS NULL THEN false ELSE row_number() OVER (
-            PARTITION BY dedup_key ORDER BY created_date ASC NULLS LAST, sup_id) > 1 END
-         AS is_duplicate_candidate
+         AS dedup_rank
 FROM kk
 """
+
+
+def _ranked_sql() -> str:
+    from .standardize import STANDARDIZE_SUPPLIERS_SQL
+    return RANKED_SUPPLIERS_SQL.replace("{standardized}", STANDARDIZE_SUPPLIERS_SQL)
+
+
+DUPLICATE_RANKING_SQL = f"""
+SELECT sup_id, sup_name, country, created_date, name_normalized, dedup_key, dedup_rank,
+       dedup_rank > 1 AS is_duplicate_candidate
+FROM ({_ranked_sql()}) r
+"""
+
+SUPPLIER_DUPLICATES_SQL = f"""
+SELECT sup_id, sup_name, country, tax_id, dedup_key, dedup_rank, 'SUP-DUP-001' AS rule_id,
+       'Potential duplicate: same normalized name + country' AS detail
+FROM ({_ranked_sql()}) r WHERE dedup_rank > 1
+"""
+
+SUPPLIER_GOLDEN_RECORDS_SQL = f"""
+SELECT sup_id, sup_name, site, country, tax_id, payment_terms, currency, risk_cat, certified,
+       is_single_source, active, created_date, is_certified, is_active, src_system, load_ts,
+       name_normalized, dedup_key, dedup_rank, false AS is_duplicate_candidate
+FROM ({_ranked_sql()}) r WHERE dedup_rank = 1
+"""

@@ -534,3 +534,61 @@ def late_delivery_model(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = lateness.delivery_lines(header, line, sups)
     model = lateness.fit_lateness_model(lines, HOLDOUT_FROM)
     return lateness.predict_open_lines(model, lines)
+
+
+# ------------------------------------------------------------ reference SQL
+#
+# DuckDB SQL over views named after the raw tables, for the reports composed
+# in this module.  Tests compare the reports with it.
+
+MATERIAL_HEALTH_VIEW_SQL = f"""
+WITH e AS ({rules.EXCEPTIONS_SQL}),
+m AS ({curation.COMPLETENESS_SCORES_SQL}),
+s AS (SELECT material_id, bool_or(coalesce(lifecycle_status = 'ACTIVE', false)) AS active
+      FROM material_master GROUP BY material_id),
+per AS (SELECT material_id, max(completeness_score) AS best_completeness FROM m
+        GROUP BY material_id),
+x AS (SELECT entity_id,
+             count(*) FILTER (WHERE severity = 'CRITICAL') AS critical,
+             count(*) FILTER (WHERE severity = 'HIGH') AS high,
+             count(*) FILTER (WHERE severity = 'MEDIUM') AS medium
+      FROM e WHERE domain IN ('Material', 'BOM', 'Inventory') GROUP BY entity_id)
+SELECT per.material_id, CAST(coalesce(x.critical, 0) AS BIGINT) AS critical,
+       CAST(coalesce(x.high, 0) AS BIGINT) AS high, CAST(coalesce(x.medium, 0) AS BIGINT) AS medium,
+       per.best_completeness, s.active AS has_current_active
+FROM per JOIN s ON s.material_id = per.material_id
+LEFT JOIN x ON x.entity_id = per.material_id
+"""
+
+SUPPLIER_RISK_PROFILE_SQL = f"""
+WITH base AS (SELECT supplier_id, min(risk_category) AS risk_category,
+                     min(single_source_flag) AS single_source_flag
+              FROM supplier_master GROUP BY supplier_id),
+v AS (SELECT entity_id, count(*) AS n FROM (
+        SELECT entity_id FROM ({rules.RULE_SQL["SUP-001"]}) a
+        UNION ALL SELECT entity_id FROM ({rules.RULE_SQL["SUP-002"]}) b
+        UNION ALL SELECT entity_id FROM ({rules.RULE_SQL["SUP-003"]}) c) u
+      GROUP BY entity_id),
+o AS (SELECT supplier_id, max(otd_pct) AS otd_pct FROM ({delivery.SUPPLIER_OTD_SQL}) t
+      GROUP BY supplier_id),
+d AS (SELECT sup_id, bool_or(is_duplicate_candidate) AS dup
+      FROM ({suppliers.DUPLICATE_RANKING_SQL}) r GROUP BY sup_id)
+SELECT base.supplier_id, base.risk_category, base.single_source_flag,
+       CAST(coalesce(v.n, 0) AS BIGINT) AS sup_rule_violations, o.otd_pct,
+       coalesce(d.dup, false) AS is_duplicate_candidate
+FROM base LEFT JOIN v ON v.entity_id = base.supplier_id
+LEFT JOIN o ON o.supplier_id = base.supplier_id
+LEFT JOIN d ON d.sup_id = base.supplier_id
+"""
+
+CURATION_AUDIT_SQL = f"""
+SELECT (SELECT count(*) FROM material_master) AS raw_material_count,
+       (SELECT count(*) FROM ({curation.CURATE_MATERIALS_SQL}) c) AS curated_material_count,
+       (SELECT count(*) FROM ({suppliers.SUPPLIER_GOLDEN_RECORDS_SQL}) g)
+         AS curated_supplier_count,
+       (SELECT count(*) FROM ({suppliers.SUPPLIER_DUPLICATES_SQL}) d)
+         AS supplier_duplicates_flagged,
+       (SELECT count(*) FROM ({curation.CURATION_EXCEPTIONS_SQL}) x) AS pipeline_exceptions,
+       (SELECT count(*) FROM ({inventory.AGING_MART_SQL}) m) AS inventory_mart_rows,
+       TIMESTAMPTZ '2025-01-01 02:00:00+00' AS pipeline_run_ts
+"""
