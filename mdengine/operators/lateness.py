@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import is_exactly
+from ..session import materialize, scratch_path
 
 NUMERIC = ["lead_days", "log_qty", "log_price", "promised_month", "promised_weekday",
            "supplier_late_rate", "material_late_rate"]
@@ -94,8 +95,10 @@ def fit_lateness_model(lines: DataFrame, holdout_from: _dt.date, smoothing: floa
     test = delivered.filter(F.col("promised_delivery_date") >= F.lit(holdout_from))
     prior = train.agg(F.avg("late")).first()[0]
     prior = 0.0 if prior is None else float(prior)
-    sup_rate = _rate(train, "supplier_id", prior, smoothing)
-    mat_rate = _rate(train, "material_id", prior, smoothing)
+    # One row per supplier and per material, stored once and reused by every
+    # scoring pass.
+    sup_rate = materialize(_rate(train, "supplier_id", prior, smoothing), "lateness-suppliers")
+    mat_rate = materialize(_rate(train, "material_id", prior, smoothing), "lateness-materials")
     stages = [StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_idx" for c in CATEGORICAL],
                             handleInvalid="keep"),
               OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
@@ -104,7 +107,13 @@ def fit_lateness_model(lines: DataFrame, holdout_from: _dt.date, smoothing: floa
                               outputCol="features", handleInvalid="keep"),
               LogisticRegression(featuresCol="features", labelCol="late", maxIter=max_iter,
                                  regParam=0.01)]
-    pipeline = Pipeline(stages=stages).fit(_features(train, sup_rate, mat_rate, prior))
+    fitted = Pipeline(stages=stages).fit(_features(train, sup_rate, mat_rate, prior))
+    # Store the fitted model in the checkpoint folder and score with the
+    # stored copy: it survives the session, and it carries no training
+    # summary (which holds the session and cannot be shipped to executors).
+    path = scratch_path(lines.sparkSession, "lateness-model")
+    fitted.write().overwrite().save(path)
+    pipeline = PipelineModel.load(path)
     model = LatenessModel(pipeline, sup_rate, mat_rate, prior, None, 0, None, None)
     scored = model.score(test)
     stats = scored.agg(F.count(F.lit(1)).alias("n"), F.avg("late").alias("rate"),
