@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ..operators import (bom, curation, delivery, inventory, quality, rules, standardize,
                          suppliers)
 from ..sources.sinks import read_parquet, write_csv, write_json, write_parquet
-from ..sources.tables import RAW_TABLES, conform
+from ..sources.tables import RAW_TABLES, conform, read_tables
 
 log = logging.getLogger(__name__)
 
@@ -180,5 +180,12 @@ def ingest_raw_zone(tables: Mapping[str, DataFrame], raw_dir: str) -> DataFrame:
     return counts
 
 
-__all__ = ["run_bom_analysis", "run_quality_scorecard", "run_material_curation",
+def ingest_csv_extracts(spark, csv_dir: str, raw_dir: str) -> DataFrame:
+    """Land headered CSV extracts (``<table>.csv`` under ``csv_dir``) in the
+    raw zone as Parquet, typed by their declared schemas: empty cells become
+    null and unparseable numbers or dates become null."""
+    return ingest_raw_zone(read_tables(spark, csv_dir, RAW_TABLES, fmt="csv"), raw_dir)
+
+
+__all__ = ["ingest_csv_extracts", "run_bom_analysis", "run_quality_scorecard", "run_material_curation",
            "ingest_raw_zone", "audit_record", "curation_outputs", "RAW_TABLES"]

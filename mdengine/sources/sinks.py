@@ -13,10 +13,12 @@ def write_parquet(df: DataFrame, path: str) -> str:
 
 
 def write_csv(df: DataFrame, path: str) -> str:
-    """Headered, comma-separated text; quotes are escaped by doubling and a
-    null is written as an empty cell."""
+    """Headered, comma-separated text; quotes are escaped by doubling, a null
+    is written as an empty cell, and leading or trailing spaces are kept."""
     (df.write.mode("overwrite")
        .option("header", True)
+       .option("ignoreLeadingWhiteSpace", False)
+       .option("ignoreTrailingWhiteSpace", False)
        .option("escape", '"')
        .option("nullValue", "")
        .option("emptyValue", '""')
@@ -37,5 +39,6 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read text written by :func:`write_csv` back under a declared schema."""
     return (spark.read.schema(schema)
             .option("header", True).option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("nullValue", "").option("emptyValue", "")
             .csv(path))

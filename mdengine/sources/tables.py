@@ -132,16 +132,48 @@ def conform(df: DataFrame, name: str, schema: T.StructType | None = None) -> Dat
     ])
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+def coerce_types(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Text columns to declared types.  An empty cell is null, and a value that
+    does not parse as its type becomes null rather than failing the job (the
+    text is kept as is for string columns, so ``NA`` stays ``NA``)."""
+    out = []
+    for field in schema.fields:
+        c = F.col(field.name)
+        cell = F.when(c == "", F.lit(None)).otherwise(c)
+        out.append((cell if isinstance(field.dataType, T.StringType)
+                    else cell.try_cast(field.dataType)).alias(field.name))
+    return df.select(out)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan one extract and conform it to its declared schema."""
+def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
+    return f"{data_dir.rstrip('/')}/{name}.{fmt}"
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Scan a headered CSV extract as text and coerce it to the declared schema.
+
+    Quotes are escaped by doubling, quoted fields may span lines, and the
+    header must name every declared column.  No schema is inferred, so the
+    scan is a single pass.
+    """
+    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+           .option("mode", "FAILFAST").option("enforceSchema", False)
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+           .schema(T.StructType([T.StructField(f.name, T.StringType(), True)
+                                 for f in TABLE_SCHEMAS[name].fields]))
+           .csv(path))
+    return coerce_types(raw, TABLE_SCHEMAS[name])
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Scan one extract (``parquet`` or ``csv``) and conform it to its
+    declared schema."""
+    if fmt == "csv":
+        return read_csv_table(spark, table_path(data_dir, name, "csv"), name)
     return conform(spark.read.parquet(table_path(data_dir, name)), name)
 
 
-def read_tables(spark: SparkSession, data_dir: str,
-                names: Iterable[str] = RAW_TABLES) -> dict[str, DataFrame]:
+def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str] = RAW_TABLES,
+                fmt: str = "parquet") -> dict[str, DataFrame]:
     """Scan several extracts; the result maps table name to DataFrame."""
-    return {n: read_table(spark, data_dir, n) for n in names}
+    return {n: read_table(spark, data_dir, n, fmt) for n in names}
