@@ -165,12 +165,44 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return coerce_types(raw, TABLE_SCHEMAS[name])
 
 
+# Conformed scans of this session, keyed by path and by a stamp of the files
+# underneath, so repeated reports over unchanged data skip the listing and the
+# schema check while changed data is scanned afresh.
+_SCANS: dict[tuple, DataFrame] = {}
+
+
+def _stamp(spark: SparkSession, path: str) -> tuple | None:
+    """Modification times and sizes of a file or of a folder's entries."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return None
+    status = fs.getFileStatus(p)
+    if status.isFile():
+        return (status.getModificationTime(), status.getLen())
+    entries = fs.listStatus(p)
+    return tuple(sorted((e.getPath().getName(), e.getModificationTime(), e.getLen())
+                        for e in entries))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Scan one extract (``parquet`` or ``csv``) and conform it to its
     declared schema."""
+    path = table_path(data_dir, name, fmt)
+    stamp = _stamp(spark, path)
+    key = (id(spark), spark.sparkContext.applicationId, path, fmt, stamp)
+    if stamp is not None and key in _SCANS:
+        return _SCANS[key]
     if fmt == "csv":
-        return read_csv_table(spark, table_path(data_dir, name, "csv"), name)
-    return conform(spark.read.parquet(table_path(data_dir, name)), name)
+        df = read_csv_table(spark, path, name)
+    else:
+        df = conform(spark.read.parquet(path), name)
+    if stamp is not None:
+        if len(_SCANS) >= 256:
+            _SCANS.clear()
+        _SCANS[key] = df
+    return df
 
 
 def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str] = RAW_TABLES,
