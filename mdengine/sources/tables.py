@@ -10,7 +10,7 @@ prunes columns and pushes filters into the Parquet reader.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -209,3 +209,12 @@ def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str] = RAW_T
                 fmt: str = "parquet") -> dict[str, DataFrame]:
     """Scan several extracts; the result maps table name to DataFrame."""
     return {n: read_table(spark, data_dir, n, fmt) for n in names}
+
+
+def register_views(tables: Mapping[str, DataFrame]) -> list[str]:
+    """Register each DataFrame as a session temporary view under its table
+    name, so a team can query the extracts with ``spark.sql``; an existing
+    view of the same name is replaced.  Returns the view names."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return list(tables)

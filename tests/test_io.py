@@ -63,3 +63,11 @@ def test_unparseable_numbers_become_null(spark):
     got = coerce_types(raw, sub).collect()
     assert (got[0].lead_time_days, got[0].standard_cost_usd) == (12, Decimal("3.50"))
     assert (got[1].lead_time_days, got[1].standard_cost_usd, got[1].uom) == (None, None, None)
+
+
+def test_registered_views_answer_sql(spark, small_dir):
+    from mdengine.sources.tables import register_views
+    names = register_views(read_tables(spark, small_dir, ["bom_header", "bom_item"]))
+    assert names == ["bom_header", "bom_item"]
+    n = spark.sql("SELECT count(*) FROM bom_item i JOIN bom_header h USING (bom_number)").first()[0]
+    assert n > 0
