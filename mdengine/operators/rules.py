@@ -49,18 +49,24 @@ def _bom_001(t: Mapping[str, DataFrame], as_of: _dt.date) -> DataFrame:
                     "plant"))
 
 
+def _known_materials(t: Mapping[str, DataFrame]) -> DataFrame:
+    """Material ids of the master; the same subplan for every rule that looks
+    for unknown materials, so one shuffle of it serves them all."""
+    return t["material_master"].select(F.col("material_id").alias("_known_id"))
+
+
 def _bom_002(t: Mapping[str, DataFrame], as_of: _dt.date) -> DataFrame:
     items = t["bom_item"].select("bom_number", "component_material")
-    known = t["material_master"].select(F.col("material_id").alias("component_material"))
-    return (items.join(known, "component_material", "left_anti")
+    known = _known_materials(t)
+    return (items.join(known, items["component_material"] == known["_known_id"], "left_anti")
             .select(F.col("component_material").alias("entity_id"),
                     concat_text("BOM: ", F.col("bom_number")).alias("detail")))
 
 
 def _inv_002(t: Mapping[str, DataFrame], as_of: _dt.date) -> DataFrame:
     inv = t["inventory_balance"].select("material_id", "plant", "qty_on_hand")
-    known = t["material_master"].select("material_id")
-    return (inv.join(known, "material_id", "left_anti")
+    known = _known_materials(t)
+    return (inv.join(known, inv["material_id"] == known["_known_id"], "left_anti")
             .select(F.col("material_id").alias("entity_id"),
                     concat_text("Plant: ", F.col("plant"), ", Qty: ",
                                 F.col("qty_on_hand").cast("decimal(38,2)")).alias("detail"),
