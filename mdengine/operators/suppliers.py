@@ -73,17 +73,22 @@ def duplicate_clusters(keyed: DataFrame, node: str = "sup_id", key: str = "dedup
 def _spelling_tokens(name: F.Column, country: F.Column, min_length: int) -> F.Column:
     """Tokens shared by names one edit apart or with the same words reordered:
     the sorted word list, the name itself, and the name with each single
-    character deleted (names of at least ``min_length`` characters)."""
+    character deleted (names of at least ``min_length`` characters).  Two
+    names share a deletion token exactly when they are one insertion,
+    deletion, substitution or neighbour swap apart."""
     words = F.array_join(F.array_sort(F.split(name, " ")), " ")
     deletions = F.transform(
         F.sequence(F.lit(1), F.length(name)),
         lambda i: F.concat(F.substring(name, F.lit(1), i - 1), F.substring(name, i + 1, F.length(name))))
     suffix = F.concat(F.lit("|"), F.coalesce(country, F.lit("")))
+    # Deletion variants travel as 64-bit hashes: a name of length L has L
+    # variants of length L, and hashing keeps what is shuffled linear in L.
+    hashed = F.transform(deletions, lambda v: F.concat(
+        F.lit("H:"), F.xxhash64(v, suffix).cast("string")))
+    own = F.concat(F.lit("H:"), F.xxhash64(name, suffix).cast("string"))
     variants = F.when(F.length(name) >= min_length,
-                      F.array_union(F.array(name), deletions)).otherwise(F.array(name))
-    return F.array_union(
-        F.array(F.concat(F.lit("W:"), words, suffix)),
-        F.transform(variants, lambda v: F.concat(F.lit("D:"), v, suffix)))
+                      F.array_union(F.array(own), hashed)).otherwise(F.array(own))
+    return F.array_union(F.array(F.concat(F.lit("W:"), words, suffix)), variants)
 
 
 def fuzzy_name_groups(keyed: DataFrame, min_length: int = 6) -> DataFrame:
