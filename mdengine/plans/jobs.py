@@ -12,11 +12,13 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators import (bom, curation, delivery, inventory, quality, rules, standardize,
                          suppliers)
@@ -29,10 +31,18 @@ log = logging.getLogger(__name__)
 def _save(df: DataFrame, path: str, csv: bool = False) -> DataFrame:
     """Write Parquet (and optionally CSV beside it) and return the Parquet
     read back."""
-    write_parquet(df, path)
+    return _save_counted(df, path, csv)[0]
+
+
+def _save_counted(df: DataFrame, path: str, csv: bool = False) -> tuple[DataFrame, int]:
+    """:func:`_save`, also returning the row count, observed while the
+    Parquet is written (no extra job)."""
+    observation = Observation(f"rows-{uuid.uuid4().hex[:8]}")
+    write_parquet(df.observe(observation, F.count(F.lit(1)).alias("rows")), path)
+    saved = read_parquet(df.sparkSession, path)
     if csv:
-        write_csv(df, path + "_csv")
-    return read_parquet(df.sparkSession, path)
+        write_csv(saved, path + "_csv")
+    return saved, int(observation.get["rows"])
 
 
 @dataclass
@@ -88,6 +98,8 @@ def run_quality_scorecard(tables: Mapping[str, DataFrame], out_dir: str, as_of:
 
 AUDIT_COLUMNS = ["raw_material_count", "curated_material_count", "curated_supplier_count",
                  "supplier_duplicates_flagged", "pipeline_exceptions", "inventory_mart_rows"]
+AUDIT_SCHEMA = T.StructType([T.StructField(c, T.LongType(), True) for c in AUDIT_COLUMNS]
+                            + [T.StructField("pipeline_run_ts", T.TimestampType(), True)])
 
 
 def audit_record(counted: Mapping[str, DataFrame], run_ts: _dt.datetime) -> DataFrame:
@@ -146,20 +158,24 @@ def run_material_curation(materials: DataFrame, plant_view: DataFrame,
     """
     lazy = curation_outputs(materials, plant_view, supplier_master, inventory_balance,
                             as_of, load_ts)
-    curated = _save(lazy["curated_materials"], f"{out_dir}/curated/material_master", csv=True)
+    curated, n_curated = _save_counted(lazy["curated_materials"],
+                                       f"{out_dir}/curated/material_master", csv=True)
     ranked = _save(lazy["ranked_suppliers"], f"{out_dir}/staging/supplier_ranked")
-    golden = _save(suppliers.golden_records(ranked), f"{out_dir}/curated/supplier_master",
-                   csv=True)
-    dups = _save(suppliers.duplicate_exceptions(ranked),
-                 f"{out_dir}/exceptions/supplier_duplicates", csv=True)
-    exc = _save(curation.pipeline_exceptions(curated),
-                f"{out_dir}/exceptions/pipeline_exceptions", csv=True)
-    mart = _save(inventory.aging_mart(inventory_balance, curated, as_of),
-                 f"{out_dir}/curated/inventory_aging_mart", csv=True)
-    audit = audit_record({
-        "raw_material_count": materials, "curated_material_count": curated,
-        "curated_supplier_count": golden, "supplier_duplicates_flagged": dups,
-        "pipeline_exceptions": exc, "inventory_mart_rows": mart}, load_ts)
+    golden, n_golden = _save_counted(suppliers.golden_records(ranked),
+                                     f"{out_dir}/curated/supplier_master", csv=True)
+    dups, n_dups = _save_counted(suppliers.duplicate_exceptions(ranked),
+                                 f"{out_dir}/exceptions/supplier_duplicates", csv=True)
+    exc, n_exc = _save_counted(curation.pipeline_exceptions(curated),
+                               f"{out_dir}/exceptions/pipeline_exceptions", csv=True)
+    mart, n_mart = _save_counted(inventory.aging_mart(inventory_balance, curated, as_of),
+                                 f"{out_dir}/curated/inventory_aging_mart", csv=True)
+    # Counts were observed while each output was written; the raw count is
+    # one more aggregate over the extract.
+    counts = {"raw_material_count": materials.count(), "curated_material_count": n_curated,
+              "curated_supplier_count": n_golden, "supplier_duplicates_flagged": n_dups,
+              "pipeline_exceptions": n_exc, "inventory_mart_rows": n_mart}
+    spark = materials.sparkSession
+    audit = spark.createDataFrame([(*counts.values(), load_ts)], AUDIT_SCHEMA)
     audit = _save(audit, f"{out_dir}/curated/pipeline_audit_table")
     write_json(audit.coalesce(1), f"{out_dir}/curated/pipeline_audit")
     return CurationRun(audit, curated, golden, dups, exc, mart)
