@@ -29,16 +29,29 @@ def scored_lines(po_header: DataFrame, po_line: DataFrame) -> DataFrame:
     return lines.join(heads, "po_number")
 
 
-def supplier_line_counts(lines: DataFrame) -> DataFrame:
-    """Per supplier id: lines, on-time lines (delivered on or before the
-    promise) and undelivered lines."""
+COUNT_COLUMNS = ("total_po_lines", "on_time_lines", "not_delivered")
+
+
+def supplier_line_counts(lines: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per supplier id (and the extra keys ``by``): lines, on-time lines
+    (delivered on or before the promise) and undelivered lines."""
     on_time = F.col("actual_delivery_date") <= F.col("promised_delivery_date")
-    return lines.groupBy("supplier_id").agg(
+    return lines.groupBy("supplier_id", *by).agg(
         F.count(F.lit(1)).alias("total_po_lines"),
         F.count_if(F.coalesce(on_time, F.lit(False))).alias("on_time_lines"),
         F.count_if(F.col("actual_delivery_date").isNull()).alias("not_delivered"))
 
 
+def _attach_suppliers(counts: DataFrame, suppliers: DataFrame,
+                      by: tuple[str, ...] = ()) -> DataFrame:
+    """Counts per (supplier id, name, risk and ``by``): each count row meets
+    every master row of its supplier, as the line rows would."""
+    sups = suppliers.select("supplier_id", "supplier_name", "risk_category")
+    return (counts.join(sups, "supplier_id")
+            .groupBy("supplier_id", "supplier_name", "risk_category", *by)
+            .agg(*[F.sum(c).cast("long").alias(c) for c in COUNT_COLUMNS]))
+
+
 def score_suppliers(counts: DataFrame, suppliers: DataFrame, min_lines: int = 3,
                     undelivered_as_late: bool = False) -> DataFrame:
     """OTD per (supplier id, name, risk) from per-supplier counts.
@@ -49,11 +62,7 @@ def score_suppliers(counts: DataFrame, suppliers: DataFrame, min_lines: int = 3,
     than ``min_lines`` lines are dropped before ranking worst first (nulls
     first; ties share a rank).
     """
-    sups = suppliers.select("supplier_id", "supplier_name", "risk_category")
-    per = (counts.join(sups, "supplier_id")
-           .groupBy("supplier_id", "supplier_name", "risk_category")
-           .agg(*[F.sum(c).cast("long").alias(c)
-                  for c in ("total_po_lines", "on_time_lines", "not_delivered")]))
+    per = _attach_suppliers(counts, suppliers)
     if undelivered_as_late:
         per = per.withColumn("not_delivered", F.lit(0).cast("long"))
     per = (per.filter(F.col("total_po_lines") >= min_lines)
@@ -69,6 +78,19 @@ def supplier_otd(po_header: DataFrame, po_line: DataFrame, suppliers: DataFrame,
     return score_suppliers(counts, suppliers, min_lines, undelivered_as_late)
 
 
+def monthly_otd(po_header: DataFrame, po_line: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """On-time delivery per supplier and calendar month of the promised date:
+    the same pairing, counts and percentage as :func:`supplier_otd`, without
+    the minimum-lines filter or the rank, so a trend shows month by month.
+    Lines are counted per (supplier id, month) before they meet the master."""
+    lines = scored_lines(po_header, po_line).withColumn(
+        "promised_month", F.trunc("promised_delivery_date", "month"))
+    per = _attach_suppliers(supplier_line_counts(lines, ("promised_month",)), suppliers,
+                            ("promised_month",))
+    return per.withColumn("otd_pct", pct_tenths(
+        "on_time_lines", F.col("total_po_lines") - F.col("not_delivered")))
+
+
 def worst_suppliers(otd: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` worst-ranked suppliers, ties by id, name and risk."""
     return (otd.orderBy("otd_rank_worst_first", "supplier_id", "supplier_name", "risk_category")
@@ -108,3 +130,23 @@ SUPPLIER_WORST_OTD_SQL = f"""
 SELECT * FROM ({SUPPLIER_OTD_SQL}) o
 ORDER BY otd_rank_worst_first, supplier_id, supplier_name, risk_category LIMIT 10
 """
+
+MONTHLY_OTD_SQL = """
+WITH g AS (
+  SELECT s.supplier_id, s.supplier_name, s.risk_category,
+         CAST(date_trunc('month', l.promised_delivery_date) AS DATE) AS promised_month,
+         CAST(count(*) AS BIGINT) AS total_po_lines,
+         CAST(count(*) FILTER (WHERE l.actual_delivery_date <= l.promised_delivery_date)
+              AS BIGINT) AS on_time_lines,
+         CAST(count(*) FILTER (WHERE l.actual_delivery_date IS NULL) AS BIGINT) AS not_delivered
+  FROM purchase_order_line l
+  JOIN purchase_order_header h ON h.po_number = l.po_number
+  JOIN supplier_master s ON s.supplier_id = h.supplier_id
+  WHERE h.status IS NULL OR h.status <> 'CANCELLED'
+  GROUP BY ALL)
+SELECT *, CASE WHEN total_po_lines - not_delivered > 0 THEN
+         CAST(CAST(((2000 * on_time_lines + (total_po_lines - not_delivered))
+               // (2 * (total_po_lines - not_delivered))) AS DECIMAL(5,0)) / 10 AS DECIMAL(4,1))
+       END AS otd_pct
+FROM g
+"""

@@ -291,6 +291,13 @@ def supplier_worst_otd(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.worst_suppliers(_otd(spark, data_dir), 10)
 
 
+def supplier_otd_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On-time delivery per supplier and month of the promised date."""
+    header, line, sups = _tables(spark, data_dir, "purchase_order_header",
+                                 "purchase_order_line", "supplier_master")
+    return delivery.monthly_otd(header, line, sups)
+
+
 def supplier_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per supplier: rule violations, on-time delivery and duplicate status."""
     sups = read_table(spark, data_dir, "supplier_master")
