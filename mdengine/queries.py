@@ -506,7 +506,7 @@ def curated_material_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def material_dq_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single-row material rules applied to material_master read as a stream;
     returns every exception committed to the sink."""
-    base = scoped_dir(spark, "material_dq_stream", data_dir)
+    base = scoped_dir(spark, "material_dq_stream", data_dir, streaming.definition_key())
     streaming.start_material_dq_stream(spark, table_path(data_dir, "material_master"),
                                        f"{base}/exceptions", f"{base}/_checkpoint", AS_OF)
     return streaming.read_exception_sink(spark, f"{base}/exceptions")
@@ -516,7 +516,8 @@ def otd_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Supplier on-time delivery kept current from order lines read as a
     stream; returns the published per-supplier table."""
     header, sups = _tables(spark, data_dir, "purchase_order_header", "supplier_master")
-    base = scoped_dir(spark, "otd_stream", data_dir)
+    base = scoped_dir(spark, "otd_stream", data_dir,
+                      streaming.definition_key((), delivery.OTD_COLUMNS))
     streaming.start_otd_stream(spark, table_path(data_dir, "purchase_order_line"), header, sups,
                                f"{base}/otd", f"{base}/_checkpoint")
     if not storage.exists(spark, f"{base}/otd"):

@@ -29,6 +29,16 @@ EXCEPTION_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True)
                                  for c in quality.EXCEPTION_COLUMNS])
 
 
+def definition_key(rule_set: Sequence[quality.Rule] = MATERIAL_STREAM_RULES,
+                   columns: Sequence[str] = ()) -> str:
+    """Text that changes whenever a stream's rules or output columns change.
+    Keying checkpoint folders on it makes a changed job start from fresh
+    state instead of resuming state written by an older definition."""
+    parts = [f"{r.rule_id}/{r.rule_name}/{r.severity}/{r.domain}/{r.business_impact}"
+             for r in rule_set]
+    return "|".join(parts + list(columns))
+
+
 def _stream_path(spark: SparkSession, path: str) -> str:
     """A file source watches a folder.  An extract that is a single file is
     watched through a glob that matches exactly that file name."""
