@@ -3,5 +3,5 @@
 from .jobs import (MATERIAL_STREAM_RULES, definition_key, read_exception_sink,
                    start_material_dq_stream, start_otd_stream)
 
-__all__ = ["MATERIAL_STREAM_RULES", "definition_key", "read_exception_sink", "start_material_dq_stream",
-           "start_otd_stream"]
+__all__ = ["MATERIAL_STREAM_RULES", "definition_key", "read_exception_sink",
+           "start_material_dq_stream", "start_otd_stream"]
