@@ -11,6 +11,11 @@ suppliers, purchase orders and stock) into analysis-ready outputs:
 * ``operators.curation``   plant coverage, completeness, inventory totals, curated materials
 * ``operators.inventory``  aging mart, bucket summary, excess and obsolete stock
 * ``operators.history``    keyed upsert and type 2 history of material records
+* ``operators.lateness``   a late-delivery model over order lines
+* ``operators.ranking``    skew-safe row numbers and ranks over bounded domains
+* ``operators.graph``      connected components by label propagation
+* ``sources``              declared schemas, schema-checked scans and sinks
+* ``functions``            shared column expressions
 * ``plans``                end-to-end batch jobs that write their outputs
 * ``streaming``            the same logic as Structured Streaming jobs
 * ``queries``              every named report as a function of (spark, data_dir)
