@@ -7,7 +7,7 @@ suppliers, purchase orders and stock) into analysis-ready outputs:
 * ``operators.quality``    a rule framework that emits one exception table and scorecards
 * ``operators.standardize`` conformed names, flags, code labels and change fingerprints
 * ``operators.suppliers``  supplier match keys, duplicate ranking, clusters and fuzzy groups
-* ``operators.delivery``   on-time delivery scoring and a late-delivery model
+* ``operators.delivery``   on-time delivery scoring, overall and by month
 * ``operators.curation``   plant coverage, completeness, inventory totals, curated materials
 * ``operators.inventory``  aging mart, bucket summary, excess and obsolete stock
 * ``operators.history``    keyed upsert and type 2 history of material records
