@@ -54,42 +54,29 @@ def stamp_lineage(df: DataFrame, load_ts: _dt.datetime,
 def standardize_materials(raw: DataFrame, load_ts: _dt.datetime) -> DataFrame:
     """Material records with conformed names, boolean hazmat and batch flags,
     type and procurement labels, unit validity, lineage and ``record_hash``
-    over (id, description, status, cost, unit)."""
-    return raw.select(
-        F.col("material_id").alias("mat_id"), F.col("material_type").alias("mat_type"),
-        "description", "uom", F.col("lifecycle_status").alias("status"),
-        "lead_time_days", "lot_size", "safety_stock", "reorder_point",
-        F.col("standard_cost_usd").alias("std_cost"),
-        F.col("procurement_type").alias("proc_type"),
-        F.col("mrp_controller").alias("planner"),
-        flag_to_boolean("hazmat_flag", "Y").alias("is_hazmat"),
-        F.col("country_of_origin").alias("origin_country"),
-        flag_to_boolean("batch_tracking", "X").alias("batch_flag"),
-        "created_date", "last_changed_date",
-        map_codes("material_type", MATERIAL_TYPE_LABELS).alias("mat_type_label"),
-        map_codes("procurement_type", PROCUREMENT_TYPE_LABELS).alias("proc_type_label"),
-        in_values("uom", VALID_UOMS).alias("uom_is_valid"),
-        F.lit(SOURCE_SYSTEM).alias("src_system"),
-        F.lit(load_ts).cast("timestamp").alias("load_ts"),
-        record_hash("material_id", "description", "lifecycle_status", "standard_cost_usd",
-                    "uom").alias("record_hash"),
-    )
+    over (id, description, status, cost, unit).  One projection, no shuffle."""
+    df = conform_names(raw.select(*MATERIAL_NAMES), MATERIAL_NAMES)
+    df = df.withColumns({"is_hazmat": flag_to_boolean("is_hazmat", "Y"),
+                         "batch_flag": flag_to_boolean("batch_flag", "X")})
+    df = df.withColumns({
+        "mat_type_label": map_codes("mat_type", MATERIAL_TYPE_LABELS),
+        "proc_type_label": map_codes("proc_type", PROCUREMENT_TYPE_LABELS),
+        "uom_is_valid": in_values("uom", VALID_UOMS)})
+    df = stamp_lineage(df, load_ts)
+    return df.withColumn("record_hash",
+                         record_hash("mat_id", "description", "status", "std_cost", "uom"))
 
 
 def standardize_suppliers(raw: DataFrame, load_ts: _dt.datetime) -> DataFrame:
     """Supplier records with conformed names, boolean flags and lineage.
-    Text is not trimmed or re-cased."""
-    return raw.select(
-        F.col("supplier_id").alias("sup_id"), F.col("supplier_name").alias("sup_name"),
-        F.col("supplier_site").alias("site"), "country", "tax_id", "payment_terms",
-        "currency", F.col("risk_category").alias("risk_cat"), "certified",
-        flag_to_boolean("single_source_flag", "Y").alias("is_single_source"),
-        "active", "created_date",
-        flag_to_boolean("certified", "Y").alias("is_certified"),
-        flag_to_boolean("active", "Y").alias("is_active"),
-        F.lit(SOURCE_SYSTEM).alias("src_system"),
-        F.lit(load_ts).cast("timestamp").alias("load_ts"),
-    )
+    ``is_single_source`` replaces the raw flag in place; ``is_certified`` and
+    ``is_active`` sit beside the raw text.  Text is not trimmed or re-cased."""
+    df = conform_names(raw.select(*SUPPLIER_NAMES), SUPPLIER_NAMES)
+    df = df.withColumns({
+        "is_single_source": flag_to_boolean("is_single_source", "Y"),
+        "is_certified": flag_to_boolean("certified", "Y"),
+        "is_active": flag_to_boolean("active", "Y")})
+    return stamp_lineage(df, load_ts)
 
 
 # Reference SQL (DuckDB dialect) over views named after the raw tables.
