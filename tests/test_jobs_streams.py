@@ -168,3 +168,22 @@ def test_lateness_model_is_calibrated_on_held_out_lines(spark):
     open_lines = lines.filter(F.col("actual_delivery_date").isNull()).count()
     assert preds.count() == open_lines
     assert preds.filter((F.col("late_probability") < 0) | (F.col("late_probability") > 1)).count() == 0
+
+
+def test_command_line_jobs(spark, small_dir, scratch):
+    from mdengine.plans import cli
+    out = tempfile.mkdtemp(prefix="cli-", dir=scratch)
+    card = cli.main(["quality", "--data-dir", small_dir, "--out-dir", out + "/q",
+                     "--as-of", "2024-12-31"], spark)
+    assert set(card) == {"Material", "BOM", "Supplier", "Inventory", "TOTAL"}
+    assert card["TOTAL"] == spark.read.parquet(out + "/q/dq_exceptions").count()
+    bom_report = cli.main(["bom", "--data-dir", small_dir, "--out-dir", out + "/b",
+                           "--as-of", "2024-12-31"], spark)
+    assert len(bom_report["top_cost"]) == 10
+    audit = cli.main(["curation", "--data-dir", small_dir, "--out-dir", out + "/c",
+                      "--as-of", "2024-12-31", "--load-ts", "2025-01-01T02:00:00+00:00"], spark)
+    assert audit["raw_material_count"] == audit["curated_material_count"]
+    landed = cli.main(["ingest", "--data-dir", small_dir, "--out-dir", out + "/raw"], spark)
+    assert len(landed) == 8 and all(n > 0 for n in landed.values())
+    with pytest.raises(SystemExit):
+        cli.main(["bom", "--data-dir", small_dir, "--out-dir", out + "/x"], spark)
