@@ -187,3 +187,32 @@ def test_command_line_jobs(spark, small_dir, scratch):
     assert len(landed) == 8 and all(n > 0 for n in landed.values())
     with pytest.raises(SystemExit):
         cli.main(["bom", "--data-dir", small_dir, "--out-dir", out + "/x"], spark)
+
+
+def test_hot_component_join_is_split_at_run_time(spark):
+    """With skew thresholds scaled down to the test data, adaptive execution
+    splits the partition of the raw part used by a large share of BOM items
+    when paths meet the material master."""
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.shuffle.partitions": "32"}
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        df = q.bom_costed_explosion(spark, data)
+        df.collect()
+        final = _plan(df)
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "isFinalPlan=true" in final
+    assert "SortMergeJoin(skew=true) LeftOuter" in final
