@@ -99,8 +99,12 @@ def _extend(frontier: DataFrame, edges: DataFrame) -> DataFrame:
                     "is_phantom", "has_children"))
 
 
+STORE_LEVELS_FROM_EDGES = 2_000_000
+
+
 def explode(edges: DataFrame, max_depth: int = 5, qty: Column | None = None,
-            keep_flag: bool = False) -> DataFrame:
+            keep_flag: bool = False,
+            store_levels_from: int = STORE_LEVELS_FROM_EDGES) -> DataFrame:
     """Multi-level explosion of at most ``max_depth`` levels.
 
     Every edge is a level-1 path rooted at its parent -- every BOM parent is a
@@ -113,12 +117,15 @@ def explode(edges: DataFrame, max_depth: int = 5, qty: Column | None = None,
     ``qty`` overrides the per-edge quantity (for example scrap-adjusted);
     ``keep_flag`` keeps ``has_children`` for leaf analysis.
 
-    The flagged edges and the intermediate levels are materialized in the
-    checkpoint folder (:func:`mdengine.session.materialize_counted`): level L
-    is one join of the stored level L-1 with the stored edges, so the work
-    grows linearly with depth, and a lost executor never recomputes earlier
-    levels.  Each write also counts the paths that can extend further, and
-    the loop stops as soon as none is left.
+    The flagged edges are materialized in the checkpoint folder
+    (:func:`mdengine.session.materialize_counted`), which also counts them.
+    From ``store_levels_from`` edges up, every intermediate level is stored
+    too: level L is then one join of the stored level L-1 with the stored
+    edges, the work grows linearly with depth, a lost executor never
+    recomputes earlier levels, and each write counts the paths that can
+    still extend so the loop stops as soon as none is left.  Below that size
+    the levels stay lazy -- recomputing a small prefix costs less than a
+    write job -- and Catalyst plans the whole explosion as one query.
     """
     if max_depth < 1:
         raise ValueError("max_depth must be at least 1")
@@ -129,6 +136,7 @@ def explode(edges: DataFrame, max_depth: int = 5, qty: Column | None = None,
             "bom_number", "parent_material", "component_material",
             edge_qty.alias("_edge_qty"), "is_phantom", "has_children"),
         "bom-edges", extendable)
+    store = seen["rows"] >= store_levels_from
     # Level 1 is a projection of the stored edges and the last level is read
     # once, so neither needs storing.
     level = _level_one(flagged)
@@ -137,7 +145,7 @@ def explode(edges: DataFrame, max_depth: int = 5, qty: Column | None = None,
         if not seen["extendable"]:
             break
         level = _extend(level, flagged)
-        if depth < max_depth:
+        if store and depth < max_depth:
             level, seen = materialize_counted(level, f"bom-level{depth}", extendable)
         levels.append(level)
     paths = levels[0]
