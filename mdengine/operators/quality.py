@@ -18,6 +18,7 @@ them with the rule's metadata.  Counting and scorecards work on the result.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -83,6 +84,31 @@ class SqlRule(Rule):
         return self.reads
 
 
+RULE_FIELDS = ("rule_id", "rule_name", "severity", "domain", "business_impact", "reads", "sql")
+
+
+def sql_rules_from_json(text: str) -> list[SqlRule]:
+    """SQL rules kept as configuration: a JSON list of objects with
+    ``rule_id``, ``rule_name``, ``severity``, ``domain``, ``business_impact``,
+    ``reads`` (the tables the SQL names) and ``sql`` (Spark SQL returning
+    ``entity_id`` and ``detail``, with tables written as ``{table_name}``).
+    Unknown or missing fields and unknown severities are rejected."""
+    items = json.loads(text)
+    if not isinstance(items, list):
+        raise ValueError("rule file must hold a JSON list")
+    out = []
+    for item in items:
+        missing = [f for f in RULE_FIELDS if f not in item]
+        extra = [f for f in item if f not in RULE_FIELDS]
+        if missing or extra:
+            raise ValueError(f"rule {item.get('rule_id')}: missing {missing}, unknown {extra}")
+        if item["severity"] not in SEVERITIES:
+            raise ValueError(f"rule {item['rule_id']}: severity must be one of {SEVERITIES}")
+        out.append(SqlRule(item["rule_id"], item["rule_name"], item["severity"], item["domain"],
+                           item["business_impact"], reads=tuple(item["reads"]), sql=item["sql"]))
+    return out
+
+
 def _meta_columns(rule: Rule) -> list[Column]:
     return [F.lit(rule.rule_id).alias("rule_id"), F.lit(rule.rule_name).alias("rule_name"),
             F.lit(rule.severity).alias("severity"), F.lit(rule.domain).alias("domain"),

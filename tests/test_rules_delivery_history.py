@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from mdengine.operators import delivery, history, quality, rules, standardize
@@ -162,3 +163,24 @@ def test_record_hash_tells_null_from_empty(spark):
     hashes = [r.record_hash for r in std.collect()]
     assert hashes[0] == hashes[2] != hashes[1]
     assert std.filter(F.length("record_hash") != 64).count() == 0
+
+
+def test_sql_rules_from_configuration(spark):
+    config = """[{"rule_id": "MAT-900", "rule_name": "Cost without unit", "severity": "MEDIUM",
+                  "domain": "Material", "business_impact": "Costs cannot be compared.",
+                  "reads": ["material_master"],
+                  "sql": "SELECT material_id AS entity_id, concat('Cost: ', standard_cost_usd) AS detail FROM {material_master} WHERE uom IS NULL AND standard_cost_usd IS NOT NULL"}]"""
+    loaded = quality.sql_rules_from_json(config)
+    mats = spark.createDataFrame([material("M1", uom=None, cost="2.50"), material("M2"),
+                                  material("M3", uom=None, cost=None)],
+                                 TABLE_SCHEMAS["material_master"])
+    exc = quality.run_rules({"material_master": mats}, AS_OF, [*loaded, rules.MAT_002])
+    got = sorted((r.rule_id, r.entity_id, r.detail, r.domain) for r in exc.collect())
+    assert got == [("MAT-002", "M1", "UOM value: ", "Material"),
+                   ("MAT-002", "M3", "UOM value: ", "Material"),
+                   ("MAT-900", "M1", "Cost: 2.50", "Material")]
+    counts = {r.rule_id: r.violations for r in quality.rule_counts(exc, [*loaded, rules.MAT_002])
+              .collect()}
+    assert counts == {"MAT-900": 1, "MAT-002": 2}
+    with pytest.raises(ValueError):
+        quality.sql_rules_from_json('[{"rule_id": "X", "severity": "LOW"}]')
