@@ -141,6 +141,13 @@ def test_filters_reach_the_parquet_scan(spark, small_dir):
            "valid_to:date,bom_status:string>" in text
 
 
+def test_scans_read_only_the_columns_a_report_uses(spark, small_dir):
+    text = _plan(q.inventory_age_quantiles(spark, small_dir))
+    assert "ReadSchema: struct<plant:string,last_movement_date:date>" in text
+    text = _plan(q.plant_coverage(spark, small_dir))
+    assert "ReadSchema: struct<material_id:string,plant:string,plant_status:string>" in text
+
+
 def test_results_survive_repartitioning(spark, small_dir):
     from mdengine.operators import bom
     t = read_tables(spark, small_dir, ["bom_header", "bom_item", "material_master"])
