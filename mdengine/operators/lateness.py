@@ -69,7 +69,7 @@ def _features(lines: DataFrame, sup_rate: DataFrame, mat_rate: DataFrame, prior:
 
 @dataclass
 class LatenessModel:
-    pipeline: PipelineModel
+    pipeline: PipelineModel | None
     supplier_rates: DataFrame
     material_rates: DataFrame
     prior: float
@@ -79,11 +79,15 @@ class LatenessModel:
     holdout_mean_probability: float | None
 
     def score(self, lines: DataFrame, threshold: float = 0.5) -> DataFrame:
-        feats = _features(lines, self.supplier_rates, self.material_rates, self.prior)
-        out = self.pipeline.transform(feats)
-        prob = vector_to_array("probability")[1]
-        return out.select(*[c for c in lines.columns], prob.alias("late_probability")) \
-            .withColumn("predicted_late", F.col("late_probability") >= threshold)
+        if self.pipeline is None:
+            # Nothing to learn from (no delivered lines, or a single outcome):
+            # every line gets the observed late rate.
+            out = lines.withColumn("late_probability", F.lit(self.prior).cast("double"))
+        else:
+            feats = _features(lines, self.supplier_rates, self.material_rates, self.prior)
+            out = self.pipeline.transform(feats).select(
+                *lines.columns, vector_to_array("probability")[1].alias("late_probability"))
+        return out.withColumn("predicted_late", F.col("late_probability") >= threshold)
 
 
 def fit_lateness_model(lines: DataFrame, holdout_from: _dt.date, smoothing: float = 20.0,
@@ -93,8 +97,8 @@ def fit_lateness_model(lines: DataFrame, holdout_from: _dt.date, smoothing: floa
     delivered = lines.filter(F.col("late").isNotNull())
     train = delivered.filter(F.col("promised_delivery_date") < F.lit(holdout_from))
     test = delivered.filter(F.col("promised_delivery_date") >= F.lit(holdout_from))
-    prior = train.agg(F.avg("late")).first()[0]
-    prior = 0.0 if prior is None else float(prior)
+    seen = train.agg(F.count(F.lit(1)).alias("n"), F.avg("late").alias("rate")).first()
+    prior = 0.0 if seen["rate"] is None else float(seen["rate"])
     # One row per supplier and per material, stored once and reused by every
     # scoring pass.
     sup_rate = materialize(_rate(train, "supplier_id", prior, smoothing), "lateness-suppliers")
@@ -107,13 +111,15 @@ def fit_lateness_model(lines: DataFrame, holdout_from: _dt.date, smoothing: floa
                               outputCol="features", handleInvalid="keep"),
               LogisticRegression(featuresCol="features", labelCol="late", maxIter=max_iter,
                                  regParam=0.01)]
-    fitted = Pipeline(stages=stages).fit(_features(train, sup_rate, mat_rate, prior))
-    # Store the fitted model in the checkpoint folder and score with the
-    # stored copy: it survives the session, and it carries no training
-    # summary (which holds the session and cannot be shipped to executors).
-    path = scratch_path(lines.sparkSession, "lateness-model")
-    fitted.write().overwrite().save(path)
-    pipeline = PipelineModel.load(path)
+    pipeline = None
+    if seen["n"] and 0.0 < prior < 1.0:
+        fitted = Pipeline(stages=stages).fit(_features(train, sup_rate, mat_rate, prior))
+        # Store the fitted model in the checkpoint folder and score with the
+        # stored copy: it survives the session, and it carries no training
+        # summary (which holds the session and cannot be shipped to executors).
+        path = scratch_path(lines.sparkSession, "lateness-model")
+        fitted.write().overwrite().save(path)
+        pipeline = PipelineModel.load(path)
     model = LatenessModel(pipeline, sup_rate, mat_rate, prior, None, 0, None, None)
     scored = model.score(test)
     stats = scored.agg(F.count(F.lit(1)).alias("n"), F.avg("late").alias("rate"),

@@ -25,3 +25,20 @@ def test_report_runs_on_odd_rows(spark, odd_dir, name):
     df = getattr(q, name)(spark, odd_dir)
     df.write.format("noop").mode("overwrite").save()
     assert getattr(q, name)(spark, odd_dir).schema == df.schema
+
+
+@pytest.fixture(scope="module")
+def empty_dir(spark, scratch):
+    import tempfile
+
+    from mdengine.sources.tables import RAW_TABLES, TABLE_SCHEMAS
+    folder = tempfile.mkdtemp(prefix="empty-", dir=scratch)
+    for name in RAW_TABLES:
+        spark.createDataFrame([], TABLE_SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_report_runs_on_empty_extracts(spark, empty_dir, name):
+    df = getattr(q, name)(spark, empty_dir)
+    df.write.format("noop").mode("overwrite").save()

@@ -223,3 +223,17 @@ def test_hot_component_join_is_split_at_run_time(spark):
                 spark.conf.set(k, v)
     assert "isFinalPlan=true" in final
     assert "SortMergeJoin(skew=true) LeftOuter" in final
+
+
+def test_lateness_model_without_anything_to_learn(spark, small_dir):
+    t = read_tables(spark, small_dir, ["purchase_order_header", "purchase_order_line",
+                                       "supplier_master"])
+    lines = lateness.delivery_lines(t["purchase_order_header"],
+                                    t["purchase_order_line"].limit(0), t["supplier_master"])
+    model = lateness.fit_lateness_model(lines, dt.date(2025, 7, 1))
+    assert model.pipeline is None and model.holdout_rows == 0
+    open_lines = lateness.delivery_lines(t["purchase_order_header"], t["purchase_order_line"],
+                                         t["supplier_master"])
+    preds = lateness.predict_open_lines(model, open_lines)
+    assert preds.count() == open_lines.filter(F.col("actual_delivery_date").isNull()).count()
+    assert preds.filter(F.col("late_probability") != 0.0).count() == 0
