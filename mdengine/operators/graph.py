@@ -1,48 +1,75 @@
-"""Connected components over a bipartite node-token graph.
-
-Records (nodes) are linked when they share a token -- a match key, a tax id,
-a spelling variant.  Rather than emitting every pair of records that share a
-token (quadratic in the size of a token's group), labels travel through the
-tokens: each round, a token takes the smallest label of its nodes, and each
-node takes the smallest label of its tokens.  Both steps are ``groupBy ... min``
-aggregations, which combine map-side, so a token shared by a third of all
-records costs no more than any other.  Labels only decrease, and the loop
-stops when a round changes none.
+"""Connected components of large graphs.
+
+Links are rewritten round by round until every node points straight at the
+smallest node of its component.  A round has two halves: each node hands its
+larger neighbours to its smallest one, then does the same with the smaller
+ones and itself.  Long chains shorten by half or more each time, so the number
+of rounds grows with the logarithm of a component's size.
+
+A node's smallest neighbour is found by an aggregation that combines before
+the shuffle, and stored before it is joined back, so that adaptive execution
+can split the links of a node that has a large share of them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize, materialize_counted
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def _star(links: DataFrame, tag: str) -> DataFrame:
+    """Point the neighbours in ``links`` (``u``, ``v``) at each node's smallest one, itself included."""
+    smallest = materialize(links.groupBy("u").agg(F.min("v").alias("m"))
+                           .select("u", F.least("u", "m").alias("m")), tag)
+    return (links.join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+            .union(smallest.select("u", F.col("m").alias("v"))).filter("u != v").distinct())
+
+
+def _sum_of(column: Column) -> Column:
+    """An order-free digest of a table's rows."""
+    return F.sum(column.cast("decimal(38,0)"))
+
+
+def components(links: DataFrame) -> DataFrame:
+    """Label each node of ``links`` (numeric ``a``, ``b``) with the smallest node it is connected to.
+
+    Returns ``node, component`` for the nodes that occur in a link to another
+    node.  Links with a null end are skipped."""
+    down = (links.filter("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
+    digest = {"digest": _sum_of(F.xxhash64("u", "v"))}
+    down, seen = materialize_counted(down, "cc-links", digest)
+    while seen["rows"]:
+        both = down.union(down.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        smallest = materialize(both.groupBy("u").agg(F.min("v").alias("m"))
+                               .select("u", F.least("u", "m").alias("m")), "cc-smallest")
+        large = (both.filter("v > u").join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+                 .filter("u != v").distinct())
+        large = materialize(large, "cc-large")
+        before = seen
+        down, seen = materialize_counted(_star(large, "cc-smaller"), "cc-small", digest)
+        if seen == before:
+            break
+    return down.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
+        down.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
+
+
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
-    ``nodes`` has one column ``node`` (distinct ids); ``links`` has columns
-    ``node`` and ``token``.  Returns ``node, component``.  A node without
-    links is its own component.  Each round's labels are materialized in the
-    checkpoint folder, so the plan does not grow with the number of rounds.
-    ``max_rounds`` guards against a runaway job and raises rather than
-    returning a partial answer.
+    Nodes are connected when they share a token -- a match key, a tax id, a
+    spelling variant.  ``nodes`` has one column ``node`` (distinct ids of any
+    ordered type); ``links`` has columns ``node`` and ``token``.  Returns
+    ``node, component``.  A node without links is its own component.  Each
+    token joins its nodes to the first of them, never every pair.
     """
-    links = materialize(links.select("node", "token").filter(
-        F.col("node").isNotNull() & F.col("token").isNotNull()).distinct(), "cc-links")
-    labels = materialize(nodes.select("node", F.col("node").alias("label")), "cc-labels0")
-    for round_no in range(1, max_rounds + 1):
-        token_min = (links.join(labels, "node")
-                     .groupBy("token").agg(F.min("label").alias("token_label")))
-        node_min = (links.join(token_min, "token")
-                    .groupBy("node").agg(F.min("token_label").alias("new_label")))
-        step = (labels.join(node_min, "node", "left")
-                .select("node", "label",
-                        F.least("label", F.coalesce("new_label", "label")).alias("new_label")))
-        step, seen = materialize_counted(
-            step, f"cc-labels{round_no}",
-            {"changed": F.count_if(F.col("new_label") < F.col("label"))})
-        labels = step.select("node", F.col("new_label").alias("label"))
-        if not seen["changed"]:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    numbered = materialize(nodes.select("node").withColumn("id", F.monotonically_increasing_id()), "cc-nodes")
+    held = materialize(links.filter("node is not null and token is not null").join(numbered, "node")
+                       .select("id", "token").distinct(), "cc-tokens")
+    first = materialize(held.groupBy("token").agg(F.min("id").alias("first")), "cc-first")
+    labels = materialize(components(held.join(first, "token").select(F.col("id").alias("a"), F.col("first").alias("b")))
+                         .withColumnRenamed("node", "id"), "cc-labels")
+    grouped = numbered.join(labels, "id", "left").select("node", F.coalesce("component", "id").alias("group"))
+    names = materialize(grouped.groupBy("group").agg(F.min("node").alias("component")), "cc-names")
+    return grouped.join(names, "group").select("node", "component")

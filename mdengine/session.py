@@ -81,20 +81,23 @@ def scratch_path(spark: SparkSession, tag: str) -> str:
     return f"{checkpoint_dir(spark)}/mdengine-stage/{uuid.uuid4().hex}-{tag}"
 
 
-def materialize(df: DataFrame, tag: str) -> DataFrame:
+def materialize(df: DataFrame, tag: str, codec: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet to the shared checkpoint folder and read it back.
 
+    ``codec`` names a Parquet compression other than the session's.
+
     This cuts the lineage of iterative jobs (each step's plan stays one join
     deep, however many steps ran before), a lost executor never forces earlier
     steps to rerun, and adaptive execution sees the real size of the table
     when it chooses join strategies.  The folders are left for the cluster's
     checkpoint cleanup, since the returned DataFrame reads from them.
     """
-    return materialize_counted(df, tag)[0]
+    return materialize_counted(df, tag, codec=codec)[0]
 
 
 def materialize_counted(df: DataFrame, tag: str,
-                        metrics: dict[str, Column] | None = None) -> tuple[DataFrame, dict]:
+                        metrics: dict[str, Column] | None = None,
+                        codec: str | None = None) -> tuple[DataFrame, dict]:
     """:func:`materialize`, also returning aggregates observed while writing.
 
     ``metrics`` maps names to aggregate columns (``rows`` -- the row count --
@@ -106,5 +109,5 @@ def materialize_counted(df: DataFrame, tag: str,
     observation = Observation(f"materialize-{tag}-{uuid.uuid4().hex[:8]}")
     observed = df.observe(observation, F.count(F.lit(1)).alias("rows"),
                           *[c.alias(name) for name, c in (metrics or {}).items()])
-    observed.write.mode("overwrite").parquet(path)
+    observed.write.mode("overwrite").parquet(path, compression=codec)
     return spark.read.schema(df.schema).parquet(path), observation.get
