@@ -39,12 +39,15 @@ LOOKALIKES = {
 DIGIT_WORDS = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6",
                "seven": "7", "eight": "8", "nine": "9"}
 
+# Endings of spoken addresses; other words after "dot" are taken for prose.
+TOP_DOMAINS = ("com", "org", "net", "edu", "gov", "info", "io", "co", "uk", "de", "fr", "es", "it", "nl", "eu", "ch", "at")
+
 _NAME = r"[A-Za-z0-9-]+"
 _DIGIT_WORD = "(?:" + "|".join(DIGIT_WORDS) + ")"
 _DIGIT_RUN = re.compile(rf"(?i)(?<![a-z])(?:{_DIGIT_WORD}|[0-9])(?:[ ,.-]{{1,2}}(?:{_DIGIT_WORD}|[0-9])(?![a-z]))+")
 _DIGIT_ITEM = re.compile(rf"(?i){_DIGIT_WORD}|[0-9]|\W+")
 _BRACKETED = re.compile(r"(?i) ?[\[({<] ?(at|dot|@|\.) ?[\])}>] ?")
-_SPOKEN_ADDRESS = re.compile(rf"(?i)(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{{1,64}} at (?:{_NAME} dot ){{1,4}}[a-z]{{2,24}}\b")
+_SPOKEN_ADDRESS = re.compile(rf"(?i)(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{{1,64}} at (?:{_NAME} dot ){{1,4}}(?:{'|'.join(TOP_DOMAINS)})\b")
 _HINT = re.compile(rf"[\[({{<] ?(?:at|dot|@|\.) ?[\])}}>]| dot |[ ,.-]{_DIGIT_WORD}(?![a-z])")
 
 
