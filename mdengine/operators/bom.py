@@ -99,12 +99,8 @@ def _extend(frontier: DataFrame, edges: DataFrame) -> DataFrame:
                     "is_phantom", "has_children"))
 
 
-STORE_LEVELS_FROM_EDGES = 2_000_000
-
-
 def explode(edges: DataFrame, max_depth: int = 5, qty: Column | None = None,
-            keep_flag: bool = False,
-            store_levels_from: int = STORE_LEVELS_FROM_EDGES) -> DataFrame:
+            keep_flag: bool = False) -> DataFrame:
     """Multi-level explosion of at most ``max_depth`` levels.
 
     Every edge is a level-1 path rooted at its parent -- every BOM parent is a
@@ -117,15 +113,10 @@ def explode(edges: DataFrame, max_depth: int = 5, qty: Column | None = None,
     ``qty`` overrides the per-edge quantity (for example scrap-adjusted);
     ``keep_flag`` keeps ``has_children`` for leaf analysis.
 
-    The flagged edges are materialized in the checkpoint folder
-    (:func:`mdengine.session.materialize_counted`), which also counts them.
-    From ``store_levels_from`` edges up, every intermediate level is stored
-    too: level L is then one join of the stored level L-1 with the stored
-    edges, the work grows linearly with depth, a lost executor never
-    recomputes earlier levels, and each write counts the paths that can
-    still extend so the loop stops as soon as none is left.  Below that size
-    the levels stay lazy -- recomputing a small prefix costs less than a
-    write job -- and Catalyst plans the whole explosion as one query.
+    The flagged edges and every intermediate level are stored in the checkpoint
+    folder: level L is one join of the stored level L-1 with the stored edges,
+    a lost executor never recomputes earlier levels, and each write counts the
+    paths that can still extend, so the loop stops as soon as none is left.
     """
     if max_depth < 1:
         raise ValueError("max_depth must be at least 1")
@@ -136,7 +127,6 @@ def explode(edges: DataFrame, max_depth: int = 5, qty: Column | None = None,
             "bom_number", "parent_material", "component_material",
             edge_qty.alias("_edge_qty"), "is_phantom", "has_children"),
         "bom-edges", extendable)
-    store = seen["rows"] >= store_levels_from
     # Level 1 is a projection of the stored edges and the last level is read
     # once, so neither needs storing.
     level = _level_one(flagged)
@@ -145,7 +135,7 @@ def explode(edges: DataFrame, max_depth: int = 5, qty: Column | None = None,
         if not seen["extendable"]:
             break
         level = _extend(level, flagged)
-        if store and depth < max_depth:
+        if depth < max_depth:
             level, seen = materialize_counted(level, f"bom-level{depth}", extendable)
         levels.append(level)
     paths = levels[0]
@@ -206,6 +196,31 @@ def _problem_roots(costed: DataFrame, statuses) -> DataFrame:
             .select(*keys, "root_material").distinct())
 
 
+def where_used(edges: DataFrame, materials: DataFrame, max_depth: int = 5,
+               statuses=PROBLEM_STATUSES) -> DataFrame:
+    """Each problem component with every root that contains it within ``max_depth`` levels.
+
+    Walks upwards from the components, keeping distinct (component, ancestor)
+    pairs per level, so the many paths between the two are never listed.
+    Returns the columns that :func:`impact` and :func:`impact_counts` read."""
+    problems = (materials.filter(F.col("lifecycle_status").isin(list(statuses)))
+                .select(F.col("material_id").alias("component_material"),
+                        F.col("description").alias("component_description"), "lifecycle_status")
+                .distinct())
+    steps = materialize(edges.select(F.col("component_material").alias("below"),
+                                     F.col("parent_material").alias("above")).distinct(), "used-edges")
+    level = materialize(problems.select("component_material").distinct()
+                        .join(steps, F.col("component_material") == F.col("below"))
+                        .select("component_material", F.col("above").alias("root_material")), "used1")
+    pairs = level
+    for depth in range(2, max_depth + 1):
+        level = materialize(level.join(steps, F.col("root_material") == F.col("below"))
+                            .select("component_material", F.col("above").alias("root_material"))
+                            .distinct(), f"used{depth}")
+        pairs = pairs.union(level)
+    return problems.join(pairs.distinct(), "component_material")
+
+
 def impact(costed: DataFrame, statuses=PROBLEM_STATUSES) -> DataFrame:
     """Where-used impact of problem components: per component, description and
     status, the number of distinct roots containing it and their sorted list.
@@ -249,6 +264,17 @@ def _ranked(top: DataFrame, order, name: str) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias(name), *top.columns)
 
 
+def top_impact_of_roots(roots: DataFrame, k: int = 5) -> DataFrame:
+    """:func:`top_impact` from the pairs of :func:`where_used`; only the winners' roots are listed."""
+    order = [F.desc("affected_finished_goods"), F.asc("component_material"),
+             F.asc("lifecycle_status"), F.asc_nulls_first("component_description")]
+    roots = materialize(roots, "used-roots")
+    winners = materialize(impact_counts(roots).orderBy(*order).limit(k), "used-winners")
+    same = [roots[c].eqNullSafe(winners[c]) for c in
+            ("component_material", "component_description", "lifecycle_status")]
+    return top_impact(impact(roots.join(winners, same, "left_semi")), k)
+
+
 def cycle_report(paths: DataFrame) -> DataFrame:
     """Materials that reach themselves: the shortest such level and the number
     of such path rows."""
@@ -305,25 +331,61 @@ def scrap_adjusted_cost(costed: DataFrame) -> DataFrame:
         .alias("scrap_adjusted_cost_usd"))
 
 
-def where_used_approx(paths: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct roots per component with HyperLogLog++ sketches,
-    which merge map-side and keep a fixed-size state per component however
-    many paths reach it."""
-    return (paths.filter(F.col("component_material").isNotNull())
+def where_used_approx(paths: DataFrame, lg_size: int = 12) -> DataFrame:
+    """Approximate distinct roots per component with HyperLogLog sketches of at
+    most ``2**lg_size`` cells.  They merge map-side, stay small for components
+    with few roots, and never outgrow a fixed size."""
+    return (paths.filter(F.col("component_material").isNotNull() & F.col("root_material").isNotNull())
             .groupBy("component_material")
-            .agg(F.approx_count_distinct("root_material", rsd).cast("double")
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("root_material", lg_size)).cast("double")
                  .alias("approx_roots")))
 
 
-def explode_unbounded(edges: DataFrame, max_levels: int = 10_000) -> DataFrame:
+def explode_through_phantoms(edges: DataFrame, max_depth: int = 5) -> DataFrame:
+    """The paths of :func:`explode`, with phantom assemblies left out.
+
+    A phantom (``is_phantom`` exactly ``Y``) with components of its own gives no
+    row; its components count as the next higher part's, with its quantity
+    included.  At the last level, where nothing follows, and without components,
+    it stays as a row."""
+    flagged, seen = materialize_counted(
+        with_assembly_flag(edges).select(
+            F.col("parent_material").alias("_from"), "component_material", "quantity", "is_phantom", "has_children",
+            (F.col("has_children") & is_exactly("is_phantom", "Y")).alias("passed")),
+        "phantom-edges", {"extendable": F.count_if(F.col("has_children"))})
+    level = flagged.select(
+        F.col("_from").alias("root_material"), (~F.col("passed")).cast("int").alias("bom_level"),
+        F.col("_from").alias("parent_material"), "component_material",
+        F.col("quantity").cast(QTY_TYPE).alias("extended_qty"), "is_phantom", "has_children", "passed")
+    paths = level.filter(~F.col("passed") if max_depth > 1 else F.lit(True))
+    for depth in range(2, max_depth + 1):
+        if not seen["extendable"]:
+            break
+        last = depth == max_depth
+        above = level.filter("has_children").select(
+            "root_material", F.col("bom_level").alias("_level"), F.col("component_material").alias("_via"),
+            F.when(F.col("passed"), F.col("parent_material")).otherwise(F.col("component_material"))
+            .alias("parent_material"), F.col("extended_qty").alias("_qty"))
+        passed = F.lit(False) if last else F.col("passed")
+        level = above.join(flagged, F.col("_via") == F.col("_from")).select(
+            "root_material", (F.col("_level") + (~passed).cast("int")).alias("bom_level"), "parent_material",
+            "component_material", F.round(F.col("_qty") * F.col("quantity"), 6).cast(QTY_TYPE).alias("extended_qty"),
+            "is_phantom", "has_children", passed.alias("passed"))
+        if not last:
+            level, seen = materialize_counted(level, f"phantom-level{depth}",
+                                              {"extendable": F.count_if(F.col("has_children"))})
+        paths = paths.unionByName(level.filter(~F.col("passed")))
+    return paths.select("root_material", "bom_level", "parent_material", "component_material", "extended_qty",
+                        "is_phantom")
+
+
+def explode_unbounded(edges: DataFrame) -> DataFrame:
     """Full-depth explosion that never revisits a material on the same path.
 
     ``path`` lists the root and every component so far.  Each level is
     materialized in the checkpoint folder, which keeps the plan one join deep
     and makes the loop's emptiness test cheap.  The loop ends when no path can
     extend; since a path holds distinct materials, it always ends.
-    ``max_levels`` only guards against a runaway job and raises rather than
-    truncating.
     """
     flagged = materialize(with_assembly_flag(edges).select(
         "parent_material", "component_material", "has_children"), "bom-edges")
@@ -337,8 +399,6 @@ def explode_unbounded(edges: DataFrame, max_levels: int = 10_000) -> DataFrame:
     depth = 1
     while seen["extendable"]:
         depth += 1
-        if depth > max_levels:
-            raise RuntimeError(f"explosion deeper than {max_levels} levels")
         f = level.filter("has_children").select(
             "root_material", "bom_level", F.col("component_material").alias("_via"), "path")
         nxt = (f.join(flagged, f["_via"] == flagged["parent_material"])

@@ -32,6 +32,26 @@ def latest_versions(standardized: DataFrame, key: str = "mat_id",
     return picked.select(key, *[F.col("_row")[c].alias(c) for c in cols])
 
 
+def versions_as_of(materials: DataFrame, day: _dt.date, key: str = "material_id",
+                   changed: str = "last_changed_date", created: str = "created_date") -> DataFrame:
+    """The rows of each material that existed on ``day``: those of its latest
+    change up to then, or else of its earliest known one."""
+    existed = materials.filter(F.col(created) <= F.lit(day))
+    chosen = existed.groupBy(F.col(key).alias("_key")).agg(F.coalesce(
+        F.max(F.when(F.col(changed) <= F.lit(day), F.col(changed))), F.min(changed)).alias("_changed"))
+    return existed.join(chosen, (F.col(key) == F.col("_key")) & F.col(changed).eqNullSafe(F.col("_changed")),
+                        "left_semi")
+
+
+def newer_rows(current: DataFrame, extract: DataFrame, key: str = "mat_id",
+               changed: str = "last_changed_date", tie_break: str = "record_hash") -> DataFrame:
+    """Rows of ``extract`` that :func:`merge_latest` would insert or put in place of a current one."""
+    have = current.select(F.col(key).alias("_key"), F.struct(changed, tie_break).alias("_have"))
+    found = latest_versions(extract, key, changed, tie_break).join(have, F.col(key) == F.col("_key"), "left")
+    newer = (F.struct(changed, tie_break) > F.col("_have")) & ~F.col(tie_break).eqNullSafe(F.col(f"_have.{tie_break}"))
+    return found.filter(F.col("_key").isNull() | newer).drop("_key", "_have")
+
+
 def merge_latest(current: DataFrame | None, extract: DataFrame, key: str = "mat_id",
                  changed: str = "last_changed_date", tie_break: str = "record_hash") -> DataFrame:
     """Merge an extract into a curated table keyed by ``key``.

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import PROBLEM_STATUSES, aging_bucket, days_between
+from .purchasing import latest_values
 
 EXCESS_DAYS = 365
 IDLE_DAYS = 180
@@ -50,6 +51,26 @@ def aging_mart(inventory: DataFrame, scored_materials: DataFrame, as_of: _dt.dat
         .alias("high_value_no_move"))
 
 
+def revalue_stock(inventory: DataFrame, materials: DataFrame, as_of: _dt.date) -> DataFrame:
+    """Stock value at standard cost, beside the carried and the recorded value.
+
+    Per plant, lifecycle status and aging bucket.  Every stock row counts once,
+    as a material's latest version alone gives its status and cost; nulls count
+    as 0.  ``unpriced_rows`` are stock rows without a standard cost.
+    """
+    latest = latest_values(materials, "lifecycle_status", "standard_cost_usd")
+    value = lambda price: F.coalesce(F.round(F.col("qty_on_hand") * F.col(price), 2), F.lit(0))
+    total = lambda column, kind, name: F.sum(column).cast(kind).alias(name)
+    return (inventory.join(latest, "material_id", "left")
+            .withColumn("aging_bucket", aging_bucket(days_between("last_movement_date", as_of)))
+            .groupBy("plant", "lifecycle_status", "aging_bucket").agg(
+                F.count(F.lit(1)).alias("stock_rows"),
+                total(F.coalesce("total_value_usd", F.lit(0)), "decimal(28,2)", "recorded_value_usd"),
+                total(value("unit_value_usd"), "decimal(38,2)", "carried_value_usd"),
+                total(value("standard_cost_usd"), "decimal(38,2)", "standard_value_usd"),
+                F.count_if(F.col("standard_cost_usd").isNull()).alias("unpriced_rows")))
+
+
 def aging_summary(mart: DataFrame) -> DataFrame:
     """Per bucket that occurs: stock rows with a material id and their value."""
     return mart.groupBy("aging_bucket").agg(

@@ -2,8 +2,8 @@
 are likely to arrive after their promised date.
 
 Features are built with DataFrame expressions; the supplier's and the
-material's historical late rates are target encodings computed on the
-training lines only (smoothed towards the overall rate, so a supplier with
+material's historical late rates are target encodings computed on older
+lines than those it learns from (smoothed towards the overall rate, so a supplier with
 few lines borrows from the mean).  A logistic regression from Spark ML is
 fitted on executors.  Lines delivered on or after ``holdout_from`` (by
 promised date) are held out to measure the model before it scores open lines.
@@ -77,6 +77,7 @@ class LatenessModel:
     holdout_rows: int
     holdout_late_rate: float | None
     holdout_mean_probability: float | None
+    holdout_log_loss: float | None = None
 
     def score(self, lines: DataFrame, threshold: float = 0.5) -> DataFrame:
         if self.pipeline is None:
@@ -90,19 +91,23 @@ class LatenessModel:
         return out.withColumn("predicted_late", F.col("late_probability") >= threshold)
 
 
-def fit_lateness_model(lines: DataFrame, holdout_from: _dt.date, smoothing: float = 20.0,
-                       max_iter: int = 50) -> LatenessModel:
-    """Fit on delivered lines promised before ``holdout_from``; measure AUC
-    and calibration on delivered lines promised on or after it."""
+def fit_lateness_model(lines: DataFrame, fit_from: _dt.date, holdout_from: _dt.date,
+                       smoothing: float = 20.0, max_iter: int = 50) -> LatenessModel:
+    """Fit on delivered lines promised from ``fit_from`` up to ``holdout_from``;
+    measure AUC, calibration and log loss on those promised later.  Late rates
+    of suppliers and materials come from lines promised before ``fit_from``, so
+    no line's own outcome is among its features."""
     delivered = lines.filter(F.col("late").isNotNull())
-    train = delivered.filter(F.col("promised_delivery_date") < F.lit(holdout_from))
+    older = delivered.filter(F.col("promised_delivery_date") < F.lit(fit_from))
+    train = delivered.filter((F.col("promised_delivery_date") >= F.lit(fit_from))
+                             & (F.col("promised_delivery_date") < F.lit(holdout_from)))
     test = delivered.filter(F.col("promised_delivery_date") >= F.lit(holdout_from))
     seen = train.agg(F.count(F.lit(1)).alias("n"), F.avg("late").alias("rate")).first()
     prior = 0.0 if seen["rate"] is None else float(seen["rate"])
     # One row per supplier and per material, stored once and reused by every
     # scoring pass.
-    sup_rate = materialize(_rate(train, "supplier_id", prior, smoothing), "lateness-suppliers")
-    mat_rate = materialize(_rate(train, "material_id", prior, smoothing), "lateness-materials")
+    sup_rate = materialize(_rate(older, "supplier_id", prior, smoothing), "lateness-suppliers")
+    mat_rate = materialize(_rate(older, "material_id", prior, smoothing), "lateness-materials")
     stages = [StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_idx" for c in CATEGORICAL],
                             handleInvalid="keep"),
               OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
@@ -123,11 +128,14 @@ def fit_lateness_model(lines: DataFrame, holdout_from: _dt.date, smoothing: floa
     model = LatenessModel(pipeline, sup_rate, mat_rate, prior, None, 0, None, None)
     scored = model.score(test)
     stats = scored.agg(F.count(F.lit(1)).alias("n"), F.avg("late").alias("rate"),
-                       F.avg("late_probability").alias("mean_p")).first()
+                       F.avg("late_probability").alias("mean_p"),
+                       F.avg(-F.log(F.when(F.col("late") == 1, F.col("late_probability"))
+                                    .otherwise(1 - F.col("late_probability")))).alias("loss")).first()
     model.holdout_rows = int(stats["n"])
     if model.holdout_rows:
         model.holdout_late_rate = float(stats["rate"])
         model.holdout_mean_probability = float(stats["mean_p"])
+        model.holdout_log_loss = stats["loss"]
         labels = scored.select(F.col("late").alias("label"),
                                F.col("late_probability").alias("rawPrediction"))
         if labels.select("label").distinct().count() > 1:

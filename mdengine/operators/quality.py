@@ -276,3 +276,11 @@ def compare_runs(current: DataFrame, previous: DataFrame, rules: Sequence[Rule])
     return (catalog.join(per_rule, "rule_id", "left")
             .select("rule_id", "rule_name", "severity", "domain", *counts)
             .withColumn("change", F.col("current_violations") - F.col("previous_violations")))
+
+
+def with_scorecard(compared: DataFrame) -> DataFrame:
+    """Rows of :func:`compare_runs`, followed by their sums by domain and severity."""
+    sums = [c for c in compared.columns if c not in ("rule_id", "rule_name", "severity", "domain")]
+    cells = compared.groupBy("domain", "severity").agg(*[F.sum(c).cast("long").alias(c) for c in sums])
+    return (compared.withColumn("level", F.lit("rule"))
+            .unionByName(cells.withColumn("level", F.lit("scorecard")), allowMissingColumns=True))

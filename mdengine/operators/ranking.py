@@ -63,8 +63,7 @@ def rank_by_value(df: DataFrame, value: str, name: str = "rank",
     values with a running sum -- a table of one row per value -- and joins the
     ranks back.  Ties share a rank and leave gaps, as ``rank()`` does.  Use it
     where the value domain is bounded, such as a percentage with one decimal
-    (at most 1,002 values with null), so the single-partition window and the
-    broadcast of the rank table are bounded too.
+    (at most 1,002 values with null), so the single-partition window is bounded too.
     """
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     v = F.col(value)
@@ -75,5 +74,5 @@ def rank_by_value(df: DataFrame, value: str, name: str = "rank",
     w = Window.orderBy(ordering).rowsBetween(Window.unboundedPreceding, -1)
     ranks = counts.select(F.col(value).alias("_v"),
                           (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("int").alias(name))
-    return (df.join(F.broadcast(ranks), df[value].eqNullSafe(ranks["_v"]))
+    return (df.join(ranks, df[value].eqNullSafe(ranks["_v"]))
             .drop("_v"))

@@ -1,5 +1,5 @@
 """Supplier deduplication: match keys, duplicate ranking, golden records,
-duplicate clusters and fuzzy name groups.
+duplicate clusters and pairs of similar names.
 
 A supplier registered twice differs in case, spacing or the words
 Corporation/Supplies; normalizing the name and pairing it with the country
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import blank, match_key, normalize_name
 from .graph import connected_components
+from ..session import materialize
 from .ranking import row_number_within
 
 DUPLICATE_RULE_ID = "SUP-DUP-001"
@@ -70,51 +71,61 @@ def duplicate_clusters(keyed: DataFrame, node: str = "sup_id", key: str = "dedup
                     "cluster_size"))
 
 
-def _spelling_tokens(name: F.Column, country: F.Column, min_length: int) -> F.Column:
+def _spelling_tokens(name: F.Column, country: F.Column) -> F.Column:
     """Tokens shared by names one edit apart or with the same words reordered:
-    the sorted word list, the name itself, and the name with each single
-    character deleted (names of at least ``min_length`` characters).  Two
-    names share a deletion token exactly when they are one insertion,
-    deletion, substitution or neighbour swap apart."""
+    the sorted words, the name, and the name without each single character.
+
+    The name's digits and the country are part of every token: other digits
+    mean another company, not a typo.  So a token is shared by few names, as
+    they differ in one letter at one place."""
     words = F.array_join(F.array_sort(F.split(name, " ")), " ")
     deletions = F.transform(
         F.sequence(F.lit(1), F.length(name)),
         lambda i: F.concat(F.substring(name, F.lit(1), i - 1), F.substring(name, i + 1, F.length(name))))
-    suffix = F.concat(F.lit("|"), F.coalesce(country, F.lit("")))
-    # Deletion variants travel as 64-bit hashes: a name of length L has L
-    # variants of length L, and hashing keeps what is shuffled linear in L.
-    hashed = F.transform(deletions, lambda v: F.concat(
-        F.lit("H:"), F.xxhash64(v, suffix).cast("string")))
-    own = F.concat(F.lit("H:"), F.xxhash64(name, suffix).cast("string"))
-    variants = F.when(F.length(name) >= min_length,
-                      F.array_union(F.array(own), hashed)).otherwise(F.array(own))
-    return F.array_union(F.array(F.concat(F.lit("W:"), words, suffix)), variants)
-
-
-def fuzzy_name_groups(keyed: DataFrame, min_length: int = 6) -> DataFrame:
-    """Group suppliers whose normalized names are similar but not equal.
-
-    Two distinct names in the same country are linked when they are one edit
-    apart (an insertion, deletion or substitution of one character, or a swap
-    of neighbours) or hold the same words in another order.  Candidates come
-    from shared tokens (:func:`_spelling_tokens`), so every such pair is found
-    without comparing all pairs, and linked names are grouped transitively.
-    Returns the supplier rows whose group holds at least two distinct names,
-    with ``fuzzy_group_id`` (the smallest match key in the group) and
-    ``names_in_group``.
-    """
-    names = (keyed.filter(F.col("dedup_key").isNotNull())
-             .select("dedup_key", "name_normalized", "country").distinct())
-    links = names.select(F.col("dedup_key").alias("node"), F.explode(
-        _spelling_tokens(F.col("name_normalized"), F.col("country"), min_length)).alias("token"))
-    comp = connected_components(names.select(F.col("dedup_key").alias("node")), links)
-    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("names_in_group"))
-    groups = (comp.join(sizes.filter(F.col("names_in_group") >= 2), "component")
-              .select(F.col("node").alias("dedup_key"), F.col("component").alias("fuzzy_group_id"),
-                      "names_in_group"))
-    return (keyed.join(groups, "dedup_key")
-            .select("sup_id", "sup_name", "country", "name_normalized", "dedup_key",
-                    "fuzzy_group_id", "names_in_group"))
+    digits, place = F.regexp_replace(name, "[^0-9]", ""), F.coalesce(country, F.lit(""))
+    return F.array_distinct(F.concat(
+        F.array(F.xxhash64(F.lit("words"), words, digits, place), F.xxhash64(F.lit("name"), name, digits, place)),
+        F.transform(deletions, lambda d: F.xxhash64(F.lit("name"), d, digits, place))))
+
+
+def _one_edit_apart(a: F.Column, b: F.Column) -> F.Column:
+    """One insertion, deletion or substitution, or a swap of neighbours."""
+    places = F.sequence(F.lit(1), F.length(a) - 1)
+    swapped = F.exists(places, lambda i: F.concat(
+        F.substring(a, F.lit(1), i - 1), F.substring(a, i + 1, F.lit(1)), F.substring(a, i, F.lit(1)),
+        F.substring(a, i + 2, F.length(a))) == b)
+    return (F.levenshtein(a, b) <= 1) | ((F.length(a) == F.length(b)) & (F.length(a) > 1) & swapped)
+
+
+def fuzzy_name_pairs(keyed: DataFrame) -> DataFrame:
+    """Pairs of supplier names in one country that are similar but not equal.
+
+    ``kind`` is ``typo`` (one edit apart, with the same digits) or ``reordered``
+    (the same words in another order).  Candidates share a token
+    (:func:`_spelling_tokens`) and each pair is then checked.  ``same_tax_id``
+    tells whether suppliers of the two names also share a tax id, which makes
+    a duplicate much likelier.  ``suppliers_a`` and ``suppliers_b`` count the records."""
+    keyed = keyed.filter(F.col("dedup_key").isNotNull())
+    names = materialize(keyed.groupBy("dedup_key", "name_normalized", "country")
+                        .agg(F.count_distinct("sup_id").alias("suppliers")), "fuzzy-names")
+    tokens = names.select("dedup_key", "name_normalized", "country", "suppliers", F.explode(
+        _spelling_tokens(F.col("name_normalized"), F.col("country"))).alias("token"))
+    a, b = (tokens.select("token", *[F.col(c).alias(f"{c}_{side}") for c in tokens.columns if c != "token"])
+            for side in "ab")
+    name_a, name_b = F.col("name_normalized_a"), F.col("name_normalized_b")
+    kind = (F.when(_one_edit_apart(name_a, name_b), "typo")
+            .when(F.array_sort(F.split(name_a, " ")) == F.array_sort(F.split(name_b, " ")), "reordered"))
+    pairs = (a.join(b, "token").filter("dedup_key_a < dedup_key_b").drop("token").distinct()
+             .withColumn("kind", kind).filter("kind is not null"))
+    taxed = keyed.filter(~blank("tax_id")).select("dedup_key", "tax_id").distinct()
+    proof = (pairs.select("dedup_key_a", "dedup_key_b")
+             .join(taxed.withColumnRenamed("dedup_key", "dedup_key_a"), "dedup_key_a")
+             .join(taxed.withColumnRenamed("dedup_key", "dedup_key_b"), ["dedup_key_b", "tax_id"])
+             .select("dedup_key_a", "dedup_key_b").distinct().withColumn("same_tax_id", F.lit(True)))
+    return pairs.join(proof, ["dedup_key_a", "dedup_key_b"], "left").select(
+        "dedup_key_a", "dedup_key_b", F.col("country_a").alias("country"), name_a.alias("name_a"),
+        name_b.alias("name_b"), "kind", F.coalesce("same_tax_id", F.lit(False)).alias("same_tax_id"),
+        "suppliers_a", "suppliers_b")
 
 
 # Reference SQL (DuckDB dialect): match keys and ranks as a window states them.

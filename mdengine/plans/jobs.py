@@ -28,14 +28,14 @@ from ..sources.tables import RAW_TABLES, conform, read_tables
 log = logging.getLogger(__name__)
 
 
-def _save(df: DataFrame, path: str, csv: bool = False) -> DataFrame:
+def save_table(df: DataFrame, path: str, csv: bool = False) -> DataFrame:
     """Write Parquet (and optionally CSV beside it) and return the Parquet
     read back."""
     return _save_counted(df, path, csv)[0]
 
 
 def _save_counted(df: DataFrame, path: str, csv: bool = False) -> tuple[DataFrame, int]:
-    """:func:`_save`, also returning the row count, observed while the
+    """:func:`save_table`, also returning the row count, observed while the
     Parquet is written (no extra job)."""
     observation = Observation(f"rows-{uuid.uuid4().hex[:8]}")
     write_parquet(df.observe(observation, F.count(F.lit(1)).alias("rows")), path)
@@ -61,11 +61,11 @@ def run_bom_analysis(materials: DataFrame, header: DataFrame, item: DataFrame, o
     ``bom_explosion`` (Parquet and CSV), ``bom_cost_rollup`` and
     ``bom_impact``, and report the costliest roots and widest impacts."""
     paths = bom.explode(bom.effective_edges(header, item, as_of), max_depth)
-    explosion = _save(bom.cost_paths(paths, materials), f"{out_dir}/bom_explosion", csv=True)
-    rollup = _save(bom.cost_rollup(explosion), f"{out_dir}/bom_cost_rollup")
-    impact = _save(bom.impact(explosion), f"{out_dir}/bom_impact")
-    top_cost = _save(bom.top_cost(rollup, top_costs), f"{out_dir}/bom_top_cost")
-    top_impact = _save(bom.top_impact(impact, top_impacts), f"{out_dir}/bom_top_impact")
+    explosion = save_table(bom.cost_paths(paths, materials), f"{out_dir}/bom_explosion", csv=True)
+    rollup = save_table(bom.cost_rollup(explosion), f"{out_dir}/bom_cost_rollup")
+    impact = save_table(bom.impact(explosion), f"{out_dir}/bom_impact")
+    top_cost = save_table(bom.top_cost(rollup, top_costs), f"{out_dir}/bom_top_cost")
+    top_impact = save_table(bom.top_impact(impact, top_impacts), f"{out_dir}/bom_top_impact")
     report = BomRun(explosion, rollup, impact,
                     top_cost.orderBy("cost_rank").collect(),
                     top_impact.orderBy("impact_rank").collect())
@@ -87,12 +87,12 @@ def run_quality_scorecard(tables: Mapping[str, DataFrame], out_dir: str, as_of:
                           worst: int = 10) -> QualityRun:
     """Run every rule, write the exception table (Parquet and CSV), then the
     per-rule counts, the scorecard and the worst on-time suppliers."""
-    exc = _save(quality.run_rules(tables, as_of, rule_set), f"{out_dir}/dq_exceptions", csv=True)
-    counts = _save(quality.rule_counts(exc, rule_set), f"{out_dir}/dq_rule_counts")
-    card = _save(quality.scorecard(counts), f"{out_dir}/dq_scorecard")
+    exc = save_table(quality.run_rules(tables, as_of, rule_set), f"{out_dir}/dq_exceptions", csv=True)
+    counts = save_table(quality.rule_counts(exc, rule_set), f"{out_dir}/dq_rule_counts")
+    card = save_table(quality.scorecard(counts), f"{out_dir}/dq_scorecard")
     otd = delivery.supplier_otd(tables["purchase_order_header"], tables["purchase_order_line"],
                                 tables["supplier_master"])
-    worst_df = _save(delivery.worst_suppliers(otd, worst), f"{out_dir}/supplier_worst_otd")
+    worst_df = save_table(delivery.worst_suppliers(otd, worst), f"{out_dir}/supplier_worst_otd")
     return QualityRun(exc, counts, card, worst_df)
 
 
@@ -160,7 +160,7 @@ def run_material_curation(materials: DataFrame, plant_view: DataFrame,
                             as_of, load_ts)
     curated, n_curated = _save_counted(lazy["curated_materials"],
                                        f"{out_dir}/curated/material_master", csv=True)
-    ranked = _save(lazy["ranked_suppliers"], f"{out_dir}/staging/supplier_ranked")
+    ranked = save_table(lazy["ranked_suppliers"], f"{out_dir}/staging/supplier_ranked")
     golden, n_golden = _save_counted(suppliers.golden_records(ranked),
                                      f"{out_dir}/curated/supplier_master", csv=True)
     dups, n_dups = _save_counted(suppliers.duplicate_exceptions(ranked),
@@ -176,7 +176,7 @@ def run_material_curation(materials: DataFrame, plant_view: DataFrame,
               "pipeline_exceptions": n_exc, "inventory_mart_rows": n_mart}
     spark = materials.sparkSession
     audit = spark.createDataFrame([(*counts.values(), load_ts)], AUDIT_SCHEMA)
-    audit = _save(audit, f"{out_dir}/curated/pipeline_audit_table")
+    audit = save_table(audit, f"{out_dir}/curated/pipeline_audit_table")
     write_json(audit.coalesce(1), f"{out_dir}/curated/pipeline_audit")
     return CurationRun(audit, curated, golden, dups, exc, mart)
 
@@ -186,10 +186,11 @@ def ingest_raw_zone(tables: Mapping[str, DataFrame], raw_dir: str) -> DataFrame:
     in ``raw_dir/<table>``.  Every schema is checked before anything is
     written, so a bad extract fails the run without partial output.  Returns
     one row per table with the landed row count."""
-    checked = {name: conform(df, name) for name, df in tables.items()}
+    for name, df in tables.items():
+        conform(df, name)
     counts = None
-    for name, df in checked.items():
-        landed = _save(df, f"{raw_dir}/{name}")
+    for name, df in tables.items():
+        landed = save_table(df, f"{raw_dir}/{name}")
         one = landed.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count")
         counts = one if counts is None else counts.unionByName(one)

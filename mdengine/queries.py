@@ -4,8 +4,9 @@
 :mod:`mdengine.sources.tables`).  Parameters that the reports fix -- the as-of
 date, the run timestamp, depth limits -- are module constants here and plain
 arguments of the operators underneath, so other runs can choose their own.
-Each function returns a lazy DataFrame; only the end-to-end jobs and the
-streaming jobs write outputs as they run.
+Most functions return a lazy DataFrame.  BOM and supplier reports store
+intermediate tables in the checkpoint folder while they are built; curated
+tables, end-to-end jobs and streaming jobs also write their outputs.
 """
 
 from __future__ import annotations
@@ -17,10 +18,10 @@ from pyspark.sql import functions as F
 
 from .functions.columns import completeness_fields, completeness_score
 from . import streaming
-from .operators import (bom, curation, delivery, history, inventory, lateness, quality, rules,
+from .operators import (bom, curation, delivery, history, inventory, lateness, purchasing, quality, rules,
                         standardize, suppliers)
 from .plans import jobs, storage
-from .session import scoped_dir
+from .session import materialize, scoped_dir
 from .sources.tables import RAW_TABLES, read_table, table_path
 
 AS_OF = _dt.date(2024, 12, 31)
@@ -45,6 +46,10 @@ def _costed(spark, data_dir, keep_flag=False):
     return bom.cost_paths(paths, materials)
 
 
+def _where_used(spark, data_dir):
+    return bom.where_used(_edges(spark, data_dir), read_table(spark, data_dir, "material_master"), MAX_DEPTH)
+
+
 def bom_effective_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edges of BOMs active and valid on the as-of date."""
     return _edges(spark, data_dir)
@@ -72,12 +77,12 @@ def bom_cost_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bom_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roots reached by each obsolete, blocked or discontinued component."""
-    return bom.impact(_costed(spark, data_dir))
+    return bom.impact(_where_used(spark, data_dir))
 
 
 def bom_impact_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of roots reached by each problem component, without lists."""
-    return bom.impact_counts(_costed(spark, data_dir))
+    return bom.impact_counts(_where_used(spark, data_dir))
 
 
 def bom_top_cost(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +92,7 @@ def bom_top_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bom_top_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five problem components that reach the most roots."""
-    return bom.top_impact(bom.impact(_costed(spark, data_dir)), 5)
+    return bom.top_impact_of_roots(_where_used(spark, data_dir), 5)
 
 
 def bom_cycle_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,6 +124,11 @@ def bom_explode_unbounded(spark: SparkSession, data_dir: str) -> DataFrame:
     return bom.explode_unbounded(_edges(spark, data_dir))
 
 
+def bom_phantom_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explosion in which phantom assemblies pass their components on to the parent."""
+    return bom.explode_through_phantoms(_edges(spark, data_dir), MAX_DEPTH)
+
+
 def bom_where_used_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate number of distinct roots using each component."""
     return bom.where_used_approx(bom.explode(_edges(spark, data_dir), MAX_DEPTH))
@@ -194,21 +204,25 @@ PREVIOUS_AS_OF = _dt.date(2023, 12, 31)
 
 
 def dq_period_over_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """This run's rule counts against those of the run a year earlier.
-
-    The earlier run sees the extract as it stood then: material versions
-    changed by that date, suppliers created by then, and the earlier as-of
-    date for stock aging.
+    """The rule counts as of this run's date against those of a year earlier.
+
+    Either side sees the extract as it stood then: each material that existed,
+    in its latest version of that date or else its earliest known one,
+    suppliers created by then, and that date for stock aging.  So a violation
+    that a later version mends counts as resolved, while :func:`dq_rule_counts`
+    still lists the old version's.
+    ``level`` is ``rule`` for the rows of single rules and ``scorecard`` for the
+    totals by domain and severity.
     """
-    now = _rule_tables(spark, data_dir)
-    then = dict(now)
-    then["material_master"] = now["material_master"].filter(
-        F.col("last_changed_date") <= F.lit(PREVIOUS_AS_OF))
-    then["supplier_master"] = now["supplier_master"].filter(
-        F.col("created_date") <= F.lit(PREVIOUS_AS_OF))
-    current = quality.run_rules(now, AS_OF, rules.DEFAULT_RULES)
-    previous = quality.run_rules(then, PREVIOUS_AS_OF, rules.DEFAULT_RULES)
-    return quality.compare_runs(current, previous, rules.DEFAULT_RULES)
+    tables = _rule_tables(spark, data_dir)
+
+    def run(day: _dt.date) -> DataFrame:
+        created = F.coalesce(F.col("created_date") <= F.lit(day), F.lit(True))
+        return quality.run_rules(tables | {
+            "material_master": materialize(history.versions_as_of(tables["material_master"], day), "dq-materials"),
+            "supplier_master": tables["supplier_master"].filter(created)}, day, rules.DEFAULT_RULES)
+    current, previous = run(AS_OF), run(PREVIOUS_AS_OF)
+    return quality.with_scorecard(quality.compare_runs(current, previous, rules.DEFAULT_RULES))
 
 
 # -------------------------------------------------------------- standardization
@@ -246,8 +260,10 @@ def supplier_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def supplier_golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The oldest record of each match key, with its key and rank."""
-    return suppliers.golden_records(_ranked_suppliers(spark, data_dir))
+    """The oldest record of each match key, with its key and rank; written as
+    Parquet in place of the previous table and read back."""
+    return jobs.save_table(suppliers.golden_records(_ranked_suppliers(spark, data_dir)),
+                           scoped_dir(spark, "supplier_golden_records", data_dir) + "/suppliers")
 
 
 def supplier_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,12 +276,12 @@ def supplier_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def supplier_fuzzy_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suppliers whose normalized names are one edit apart or reordered."""
+    """Pairs of supplier names that are one typo apart or reordered."""
     keyed = suppliers.with_match_keys(
         read_table(spark, data_dir, "supplier_master")
         .select(F.col("supplier_id").alias("sup_id"), F.col("supplier_name").alias("sup_name"),
-                "country"))
-    return suppliers.fuzzy_name_groups(keyed)
+                "country", "tax_id"))
+    return suppliers.fuzzy_name_pairs(keyed)
 
 
 # --------------------------------------------------------------------- delivery
@@ -345,8 +361,10 @@ def _curated(spark, data_dir):
 
 
 def curate_materials(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Curated materials with coverage, completeness and inventory totals."""
-    return _curated(spark, data_dir)
+    """Curated materials with coverage, completeness and inventory totals;
+    written as Parquet and CSV in place of earlier output and read back."""
+    return jobs.save_table(_curated(spark, data_dir),
+                           scoped_dir(spark, "curate_materials", data_dir) + "/materials", csv=True)
 
 
 def dq_pipe_mat_001(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -422,6 +440,20 @@ def obsolete_stock_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.obsolete_exposure(inv, mats)
 
 
+def stock_revaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock at each material's latest standard cost, beside its carried and
+    recorded values, by plant, lifecycle status and age."""
+    inv, mats = _tables(spark, data_dir, "inventory_balance", "material_master")
+    return inventory.revalue_stock(inv, mats, AS_OF)
+
+
+def purchase_price_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each supplier's order lines cost against the materials' standard cost."""
+    header, line, mats = _tables(spark, data_dir, "purchase_order_header", "purchase_order_line",
+                                 "material_master")
+    return purchasing.price_variance(header, line, mats)
+
+
 # ---------------------------------------------------------------------- history
 
 def material_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -481,23 +513,18 @@ def raw_zone_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.ingest_raw_zone(raw, scoped_dir(spark, "raw_zone", data_dir))
 
 
-UPSERT_CUTOFF = _dt.date(2023, 12, 31)
-
-
 def curated_material_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the material extract into a curated table keyed by material id.
 
-    The table is versioned under the job folder.  The extract is merged in
-    two deliveries -- rows changed by the cutoff, then the whole extract --
-    and each merge commits a new version; a rerun merges into the table it
-    finds, which leaves it unchanged.
+    The table is versioned under the job folder.  A merge that changes nothing
+    commits no new version.
     """
     std = standardize.standardize_materials(read_table(spark, data_dir, "material_master"),
                                             LOAD_TS)
     table_dir = scoped_dir(spark, "curated_material_upsert", data_dir)
-    for delivery_rows in (std.filter(F.col("last_changed_date") <= F.lit(UPSERT_CUTOFF)), std):
-        current = storage.read_latest(spark, table_dir)
-        storage.write_next(history.merge_latest(current, delivery_rows), table_dir)
+    current = storage.read_latest(spark, table_dir)
+    if current is None or not history.newer_rows(current, std).isEmpty():
+        storage.write_next(history.merge_latest(current, std), table_dir)
     return storage.read_latest(spark, table_dir).select(*history.UPSERT_COLUMNS)
 
 
@@ -506,7 +533,7 @@ def curated_material_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def material_dq_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single-row material rules applied to material_master read as a stream;
     returns every exception committed to the sink."""
-    base = scoped_dir(spark, "material_dq_stream", data_dir, streaming.definition_key())
+    base = scoped_dir(spark, "material_dq_stream", data_dir, streaming.definition_key(as_of=AS_OF))
     streaming.start_material_dq_stream(spark, table_path(data_dir, "material_master"),
                                        f"{base}/exceptions", f"{base}/_checkpoint", AS_OF)
     return streaming.read_exception_sink(spark, f"{base}/exceptions")
@@ -520,27 +547,28 @@ def otd_stream(spark: SparkSession, data_dir: str) -> DataFrame:
                       streaming.definition_key((), delivery.OTD_COLUMNS))
     streaming.start_otd_stream(spark, table_path(data_dir, "purchase_order_line"), header, sups,
                                f"{base}/otd", f"{base}/_checkpoint")
-    if not storage.exists(spark, f"{base}/otd"):
+    if storage.read_latest(spark, f"{base}/otd") is None:
         # No line has arrived yet: publish the empty table with its columns.
         empty = delivery.supplier_line_counts(
             delivery.scored_lines(header, read_table(spark, data_dir, "purchase_order_line")
                                   .limit(0)))
-        delivery.score_suppliers(empty, sups).write.mode("overwrite").parquet(f"{base}/otd")
-    return spark.read.parquet(f"{base}/otd")
+        storage.write_next(delivery.score_suppliers(empty, sups), f"{base}/otd")
+    return storage.read_latest(spark, f"{base}/otd")
 
 
 # ---------------------------------------------------------------------- model
 
+FIT_FROM = _dt.date(2024, 1, 1)
 HOLDOUT_FROM = _dt.date(2025, 7, 1)
 
 
 def late_delivery_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Late-arrival probability of every open order line, from a model fitted
-    on delivered lines (later deliveries held out to measure it)."""
+    """Late-arrival probability of every open order line.  Late rates come from
+    the oldest deliveries, the model is fitted on later ones and measured on the last."""
     header, line, sups = _tables(spark, data_dir, "purchase_order_header",
                                  "purchase_order_line", "supplier_master")
-    lines = lateness.delivery_lines(header, line, sups)
-    model = lateness.fit_lateness_model(lines, HOLDOUT_FROM)
+    lines = materialize(lateness.delivery_lines(header, line, sups), "lateness-lines")
+    model = lateness.fit_lateness_model(lines, FIT_FROM, HOLDOUT_FROM)
     return lateness.predict_open_lines(model, lines)
 
 

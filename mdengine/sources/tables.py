@@ -135,11 +135,14 @@ def conform(df: DataFrame, name: str, schema: T.StructType | None = None) -> Dat
 def coerce_types(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Text columns to declared types.  An empty cell is null, and a value that
     does not parse as its type becomes null rather than failing the job (the
-    text is kept as is for string columns, so ``NA`` stays ``NA``)."""
+    text is kept as is for string columns, so ``NA`` stays ``NA``).  Dates are
+    ``yyyy-MM-dd`` in full."""
     out = []
     for field in schema.fields:
         c = F.col(field.name)
         cell = F.when(c == "", F.lit(None)).otherwise(c)
+        if isinstance(field.dataType, T.DateType):
+            cell = F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}$"), c)
         out.append((cell if isinstance(field.dataType, T.StringType)
                     else cell.try_cast(field.dataType)).alias(field.name))
     return df.select(out)
@@ -149,14 +152,15 @@ def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{data_dir.rstrip('/')}/{name}.{fmt}"
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, name: str, multi_line: bool = False) -> DataFrame:
     """Scan a headered CSV extract as text and coerce it to the declared schema.
 
-    Quotes are escaped by doubling, quoted fields may span lines, and the
-    header must name every declared column.  No schema is inferred, so the
+    Quotes are escaped by doubling, and the header must name every declared
+    column.  ``multi_line`` allows quoted fields to span lines; each file is
+    then read by one task, while other files are split.  No schema is inferred, so the
     scan is a single pass.
     """
-    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
            .option("mode", "FAILFAST").option("enforceSchema", False)
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .schema(T.StructType([T.StructField(f.name, T.StringType(), True)
@@ -165,44 +169,13 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return coerce_types(raw, TABLE_SCHEMAS[name])
 
 
-# Conformed scans of this session, keyed by path and by a stamp of the files
-# underneath, so repeated reports over unchanged data skip the listing and the
-# schema check while changed data is scanned afresh.
-_SCANS: dict[tuple, DataFrame] = {}
-
-
-def _stamp(spark: SparkSession, path: str) -> tuple | None:
-    """Modification times and sizes of a file or of a folder's entries."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return None
-    status = fs.getFileStatus(p)
-    if status.isFile():
-        return (status.getModificationTime(), status.getLen())
-    entries = fs.listStatus(p)
-    return tuple(sorted((e.getPath().getName(), e.getModificationTime(), e.getLen())
-                        for e in entries))
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Scan one extract (``parquet`` or ``csv``) and conform it to its
     declared schema."""
     path = table_path(data_dir, name, fmt)
-    stamp = _stamp(spark, path)
-    key = (id(spark), spark.sparkContext.applicationId, path, fmt, stamp)
-    if stamp is not None and key in _SCANS:
-        return _SCANS[key]
     if fmt == "csv":
-        df = read_csv_table(spark, path, name)
-    else:
-        df = conform(spark.read.parquet(path), name)
-    if stamp is not None:
-        if len(_SCANS) >= 256:
-            _SCANS.clear()
-        _SCANS[key] = df
-    return df
+        return read_csv_table(spark, path, name)
+    return conform(spark.read.parquet(path), name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str] = RAW_TABLES,

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import delivery, quality, rules
+from ..plans import storage
 from ..sources.tables import TABLE_SCHEMAS, conform
 
 MATERIAL_STREAM_RULES: tuple[quality.RowRule, ...] = tuple(
@@ -30,13 +31,14 @@ EXCEPTION_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True)
 
 
 def definition_key(rule_set: Sequence[quality.Rule] = MATERIAL_STREAM_RULES,
-                   columns: Sequence[str] = ()) -> str:
-    """Text that changes whenever a stream's rules or output columns change.
+                   columns: Sequence[str] = (), as_of: _dt.date | None = None) -> str:
+    """Text that changes whenever a stream's rules, their conditions, its date or output columns change.
     Keying checkpoint folders on it makes a changed job start from fresh
     state instead of resuming state written by an older definition."""
     parts = [f"{r.rule_id}/{r.rule_name}/{r.severity}/{r.domain}/{r.business_impact}"
              for r in rule_set]
-    return "|".join(parts + list(columns))
+    conditions = [str(r.condition(as_of)) for r in rule_set if isinstance(r, quality.RowRule)]
+    return "|".join([*parts, *conditions, str(as_of), *columns])
 
 
 def _stream_path(spark: SparkSession, path: str) -> str:
@@ -105,7 +107,8 @@ def start_otd_stream(spark: SparkSession, lines_path: str, po_header: DataFrame,
 
     Lines are joined with the (static) order headers and counted per supplier
     in the state store; after each micro-batch the counts are scored and
-    ranked against the supplier master and the result table is replaced.
+    ranked against the supplier master and published as the next version of
+    the table, so readers always find a whole one (:mod:`mdengine.plans.storage`).
     The state holds one row per supplier, however many lines arrive.
     """
     lines = _source(spark, lines_path, "purchase_order_line", max_files_per_trigger)
@@ -113,7 +116,7 @@ def start_otd_stream(spark: SparkSession, lines_path: str, po_header: DataFrame,
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
         scored = delivery.score_suppliers(batch, supplier_master, min_lines)
-        scored.write.mode("overwrite").parquet(table_path)
+        storage.write_next(scored, table_path)
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint_path))

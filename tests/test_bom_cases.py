@@ -159,20 +159,3 @@ def test_shallower_explosion_is_a_prefix(spark, small_dir):
     cut = bom.explode(edges, 2)
     assert sorted(map(tuple, plain.filter("bom_level <= 2").collect())) == \
         sorted(map(tuple, cut.collect()))
-    cut = plain
-    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, cut.collect()))
-
-
-def test_stored_and_lazy_levels_agree(spark, odd_dir):
-    from mdengine.sources.tables import read_table
-    edges = bom.effective_edges(read_table(spark, odd_dir, "bom_header"),
-                                read_table(spark, odd_dir, "bom_item"), AS_OF)
-    lazy = bom.explode(edges, 5, keep_flag=True)
-    stored = bom.explode(edges, 5, keep_flag=True, store_levels_from=0)
-    assert Counter(map(tuple, lazy.collect())) == Counter(map(tuple, stored.collect()))
-    h = header(spark, [("B1", "X", dt.date(2020, 1, 1), OPEN, "ACTIVE"),
-                       ("B2", "Y", dt.date(2020, 1, 1), OPEN, "ACTIVE")])
-    i = items(spark, [("B1", 10, "Y", "2.000", None, "N"), ("B2", 10, "X", "1.500", None, "N")])
-    cyc = bom.effective_edges(h, i, AS_OF)
-    assert (Counter(map(tuple, bom.explode(cyc, 7, store_levels_from=0).collect()))
-            == Counter(map(tuple, bom.explode(cyc, 7).collect())))

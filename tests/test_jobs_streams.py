@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import math
 import os
 import re
 import shutil
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from mdengine import queries as q
 from mdengine.operators import delivery, lateness, quality
-from mdengine.plans import jobs
+from mdengine.plans import jobs, storage
 from mdengine.sources.tables import SchemaMismatch, read_table, read_tables
 from mdengine.streaming import jobs as streams
 
@@ -66,7 +67,7 @@ def test_otd_stream_restart_matches_batch(spark, small_dir, scratch):
     streams.start_otd_stream(spark, source, header, sups, table, ck, max_files_per_trigger=1)
     _deliver(second, source)
     streams.start_otd_stream(spark, source, header, sups, table, ck, max_files_per_trigger=1)
-    got = sorted(map(tuple, spark.read.parquet(table).collect()))
+    got = sorted(map(tuple, storage.read_latest(spark, table).collect()))
     want = sorted(map(tuple, delivery.supplier_otd(header, line, sups).collect()))
     assert got == want and got
 
@@ -165,18 +166,34 @@ def test_lateness_model_is_calibrated_on_held_out_lines(spark):
                                   "supplier_master"])
     lines = lateness.delivery_lines(t["purchase_order_header"], t["purchase_order_line"],
                                     t["supplier_master"])
-    model = lateness.fit_lateness_model(lines, dt.date(2025, 7, 1))
+    model = lateness.fit_lateness_model(lines, dt.date(2024, 1, 1), dt.date(2025, 7, 1))
     assert model.holdout_rows > 1000
     # Held-out lines: the mean predicted probability tracks the observed rate,
-    # and ranking is no worse than chance.
+    # and the log loss is no worse than that of the rate itself.
     assert abs(model.holdout_mean_probability - model.holdout_late_rate) < 0.05
-    assert model.holdout_auc is not None and model.holdout_auc > 0.45
+    rate = model.holdout_late_rate
+    assert model.holdout_log_loss < -(rate * math.log(rate) + (1 - rate) * math.log(1 - rate)) + 0.01
     preds = lateness.predict_open_lines(model, lines)
     open_lines = lines.filter(F.col("actual_delivery_date").isNull()).count()
     assert preds.count() == open_lines
     assert preds.filter((F.col("late_probability") < 0) | (F.col("late_probability") > 1)).count() == 0
 
 
+def test_lateness_model_finds_a_late_supplier(spark):
+    # Made-up lines: supplier S0 is late nine times in ten, the others once in ten.
+    lines = spark.range(12_000).select(
+        F.col("id").alias("po_number"), F.lit(10).alias("line_number"), F.lit("M").alias("material_id"),
+        F.lit(1).alias("quantity_ordered"), F.lit(1.0).alias("unit_price_usd"),
+        F.concat(F.lit("S"), (F.col("id") % 4).cast("string")).alias("supplier_id"),
+        F.expr("date_add(date '2023-01-01', int(id % 1000))").alias("promised_delivery_date"),
+        F.lit(dt.date(2022, 1, 1)).alias("po_date"), F.lit("P").alias("plant"), F.lit("LOW").alias("risk_category"))
+    draw = F.pmod(F.xxhash64("po_number"), F.lit(10))
+    late = F.when(F.col("supplier_id") == "S0", draw < 9).otherwise(draw < 1)
+    lines = lines.withColumn("late", late.cast("double")).withColumn("actual_delivery_date", F.col("promised_delivery_date"))
+    model = lateness.fit_lateness_model(lines, dt.date(2024, 1, 1), dt.date(2025, 1, 1))
+    assert model.holdout_auc > 0.8
+
+
 def test_command_line_jobs(spark, small_dir, scratch):
     from mdengine.plans import cli
     out = tempfile.mkdtemp(prefix="cli-", dir=scratch)
@@ -230,7 +247,7 @@ def test_lateness_model_without_anything_to_learn(spark, small_dir):
                                        "supplier_master"])
     lines = lateness.delivery_lines(t["purchase_order_header"],
                                     t["purchase_order_line"].limit(0), t["supplier_master"])
-    model = lateness.fit_lateness_model(lines, dt.date(2025, 7, 1))
+    model = lateness.fit_lateness_model(lines, dt.date(2024, 1, 1), dt.date(2025, 7, 1))
     assert model.pipeline is None and model.holdout_rows == 0
     open_lines = lateness.delivery_lines(t["purchase_order_header"], t["purchase_order_line"],
                                          t["supplier_master"])

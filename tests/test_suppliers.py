@@ -103,26 +103,23 @@ def _one_edit(a: str, b: str) -> bool:
     return any(long_[:i] + long_[i + 1:] == short for i in range(len(long_)))
 
 
-def test_fuzzy_groups_find_every_near_pair(spark):
+def test_fuzzy_pairs_are_exactly_the_near_ones(spark):
     # Made-up supplier names with typos, swaps and reordered words.
-    names = ["ACME METALS", "ACME METLAS", "ACME METAL", "METALS ACME", "BOLT WORKS",
-             "BOLT WORKZ", "ZEBRA PLASTICS", "ZEBRA PLASTIC CO", "ACME METALS"]
-    rows = [(f"S{i}", n, "US", dt.date(2020, 1, 1)) for i, n in enumerate(names)]
-    rows.append(("S99", "ACME METLAS", "DE", dt.date(2020, 1, 1)))
-    df = spark.createDataFrame(rows, "sup_id string, sup_name string, country string, "
+    names = ["ACME METALS", "ACME METLAS", "ACME METAL", "METALS ACME", "BOLT WORKS", "BOLT WORKZ", "XACME METALS",
+             "ACME METALSX", "ZEBRA PLASTICS", "ZEBRA PLASTIC CO", "ACME METALS", "IBM A", "IBM B", "BRAVIA LTD 494",
+             "BRAVIA LTD 949", "DELTA CO 100", "DELTA CO 101", "A", "B"]
+    rows = [(f"S{i}", n, "US", f"T{i // 2}", dt.date(2020, 1, 1)) for i, n in enumerate(names)]
+    rows.append(("S99", "ACME METLAS", "DE", None, dt.date(2020, 1, 1)))
+    df = spark.createDataFrame(rows, "sup_id string, sup_name string, country string, tax_id string, "
                                      "created_date date")
-    out = suppliers.fuzzy_name_groups(suppliers.with_match_keys(df)).collect()
-    group = {r.sup_id: r.fuzzy_group_id for r in out}
-    distinct = sorted({(n, c) for _, n, c, _ in rows})
-    for (a, ca), (b, cb) in itertools.combinations(distinct, 2):
-        similar = ca == cb and (_one_edit(a, b) or sorted(a.split()) == sorted(b.split()))
-        if similar:
-            ids_a = [s for s, n, c, _ in rows if (n, c) == (a, ca)]
-            ids_b = [s for s, n, c, _ in rows if (n, c) == (b, cb)]
-            assert group[ids_a[0]] == group[ids_b[0]], (a, b)
-    assert "S99" not in group  # alone in its country
-    assert "S6" not in group   # ZEBRA PLASTICS is two edits from ZEBRA PLASTIC CO
-    assert group["S0"] == group["S8"]
+    out = suppliers.fuzzy_name_pairs(suppliers.with_match_keys(df)).collect()
+    digits = lambda n: [c for c in n if c.isdigit()]
+    want = {tuple(sorted((a, b))) for a, b in itertools.combinations(sorted(set(names)), 2)
+            if digits(a) == digits(b) and (_one_edit(a, b) or sorted(a.split()) == sorted(b.split()))}
+    assert {tuple(sorted((r.name_a, r.name_b))) for r in out} == want
+    assert len(out) == len(want)
+    proven = {tuple(sorted((r.name_a, r.name_b))) for r in out if r.same_tax_id}
+    assert proven == {("ACME METALS", "ACME METLAS"), ("ACME METAL", "METALS ACME"), ("BOLT WORKS", "BOLT WORKZ")} & want
 
 
 def test_connected_components_isolated_and_chained(spark):
