@@ -169,12 +169,13 @@ def read_csv_table(spark: SparkSession, path: str, name: str, multi_line: bool =
     return coerce_types(raw, TABLE_SCHEMAS[name])
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet",
+               multi_line: bool = False) -> DataFrame:
     """Scan one extract (``parquet`` or ``csv``) and conform it to its
-    declared schema."""
+    declared schema.  ``multi_line`` is for CSV whose fields span lines."""
     path = table_path(data_dir, name, fmt)
     if fmt == "csv":
-        return read_csv_table(spark, path, name)
+        return read_csv_table(spark, path, name, multi_line)
     return conform(spark.read.parquet(path), name)
 
 
