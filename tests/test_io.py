@@ -40,7 +40,7 @@ def test_quotes_newlines_and_empty_tables(spark, scratch):
             ("S2", "Line one\nline two", "", None, "NA", None, "USD", "HIGH", "N", "Y", "N", None)]
     df = spark.createDataFrame(rows, TABLE_SCHEMAS["supplier_master"])
     sinks.write_csv(df, os.path.join(out, "supplier_master.csv"))
-    got = {r.supplier_id: r for r in read_table(spark, out, "supplier_master", "csv").collect()}
+    got = {r.supplier_id: r for r in read_table(spark, out, "supplier_master", "csv", multi_line=True).collect()}
     assert got["S1"].supplier_name == 'Acme "Best" Parts' and got["S1"].supplier_site == "a,b"
     assert got["S2"].supplier_name == "Line one\nline two"
     assert got["S2"].tax_id == "NA" and got["S2"].created_date is None
