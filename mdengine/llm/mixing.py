@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
 STEP = 8.0
 """Largest mean that is inverted at once; a larger one is a sum of smaller draws."""
 TERMS = 48
@@ -72,10 +74,11 @@ def mix_sources(docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", tex
                         F.col("_have").eqNullSafe(F.col("source"))).drop("source")
     totals = listed.agg(F.sum("_size").alias("size"),
                         F.sum(F.when(F.col("_size") > 0, F.col("_weight"))).alias("weight")).first()
-    rates = listed.select("_have", F.when(
+    # Stored, so that Spark knows its size and need not shuffle the texts to join a small table.
+    rates = materialize(listed.select("_have", F.when(
         F.col("_size") > 0,
         F.col("_weight") / F.lit(totals["weight"] or 1.0) * F.lit(epochs * (totals["size"] or 0))
-        / F.col("_size")).otherwise(F.lit(epochs)).alias("_rate"))
+        / F.col("_size")).otherwise(F.lit(epochs)).alias("_rate")), "mix-rates")
     copies = poisson(F.col("_rate"), F.col(id_col), F.xxhash64(text_col), F.lit(seed))
     order = F.xxhash64(F.lit(seed), F.col(id_col), F.xxhash64(text_col), F.col("mix_copy"))
     return (docs.drop("mix_copy").join(rates, F.col(source_col).eqNullSafe(F.col("_have")))
