@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 DIMENSIONS = 1024
 NO_LANGUAGE = "und"
 _BATCH_CHARS = 400_000
+_GRAMS_AT_ONCE = 2048
 _SPACE = 32
 
 
@@ -66,10 +67,15 @@ def profiles(texts: list[str]) -> np.ndarray:
     inside = owner[2:] == owner[:-2]
     distinct, index = np.unique(grams[inside], return_inverse=True)
     counts = np.bincount(owner[2:][inside] * len(distinct) + index, minlength=len(texts) * len(distinct))
-    vectors = np.stack([letter_vector(int(c)) for c in alphabet])
-    bound = (np.roll(vectors, 2, axis=1)[distinct // (base * base)]
-             * np.roll(vectors, 1, axis=1)[distinct // base % base] * vectors[distinct % base])
-    return counts.reshape(len(texts), len(distinct)).astype(np.float32) @ bound.astype(np.float32)
+    counts = counts.reshape(len(texts), len(distinct))
+    third = np.stack([letter_vector(int(c)) for c in alphabet])
+    first, second = np.roll(third, 2, axis=1), np.roll(third, 1, axis=1)
+    found = np.zeros((len(texts), DIMENSIONS), np.float32)
+    for start in range(0, len(distinct), _GRAMS_AT_ONCE):
+        part = distinct[start:start + _GRAMS_AT_ONCE]
+        bound = first[part // (base * base)] * second[part // base % base] * third[part % base]
+        found += counts[:, start:start + len(part)].astype(np.float32) @ bound.astype(np.float32)
+    return found
 
 
 def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str]]]:

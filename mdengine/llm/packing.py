@@ -26,7 +26,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 GROUP_ROWS = 4096
 """Documents in a group, on average."""
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 400_000
 
 
 def _fit(available: int, room: int) -> int:
