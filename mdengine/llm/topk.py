@@ -24,7 +24,8 @@ from pyspark.sql.window import Window
 
 QUERY_BLOCK = 8192
 CANDIDATE_BLOCK = 4096
-TILE = 256
+TILE = 64
+PAIRS = 32_768
 SEGMENTS = (4, 16)
 EXACT = float(1 << 53)
 
@@ -42,6 +43,12 @@ def _order(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     return np.lexsort((ids, -scores))[:k]
 
 
+def _products(a: np.ndarray, i: np.ndarray, b: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Inner products of rows ``i`` of ``a`` with rows ``j`` of ``b``, some at a time."""
+    parts = [np.einsum("nd,nd->n", a[i[k:k + PAIRS]], b[j[k:k + PAIRS]]) for k in range(0, len(i), PAIRS)]
+    return np.concatenate([np.empty(0, a.dtype), *parts])
+
+
 def search_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
                  k: int) -> list[tuple[int, np.ndarray, np.ndarray]]:
     """For each query, the ids and scores of its ``k`` best candidates of this block, itself apart."""
@@ -65,14 +72,15 @@ def search_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ve
         beat[np.isneginf(np.take_along_axis(bound, lead, axis=1))] = -np.inf
         beat = beat.min(axis=1) if count == k else np.full(len(beat), -np.inf)
         slack = 1e-9 * (1 + np.abs(coarse[0][rows]).max() * np.abs(fine[0]).max() * fine[0].shape[1])
-        q, c = np.nonzero((bound >= beat[:, None] - slack) & ~np.isneginf(bound))
+        possible = (bound >= beat[:, None] - slack) & ~np.isneginf(bound)
         for level in range(1, len(SEGMENTS)):
-            keep = np.einsum("nf,nf->n", coarse[level][rows][q], fine[level][c]) >= beat[q] - slack
-            q, c = q[keep], c[keep]
+            left = np.flatnonzero(possible.any(axis=0))
+            possible[:, left] &= coarse[level][rows] @ fine[level][left].T >= beat[:, None] - slack
+        q, c = np.nonzero(possible)
         if small:
-            scores = np.einsum("nd,nd->n", wanted[rows][q], floats[c]).astype(np.int64)
+            scores = _products(wanted[rows], q, floats, c).astype(np.int64)
         else:
-            scores = np.einsum("nd,nd->n", queries[rows][q], vectors[c])
+            scores = _products(queries[rows], q, vectors, c)
         cuts = np.searchsorted(q, np.arange(len(beat) + 1))
         for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
             if a < b:
