@@ -26,7 +26,7 @@ QUERY_BLOCK = 8192
 CANDIDATE_BLOCK = 4096
 TILE = 64
 PAIRS = 32_768
-SEGMENTS = (4, 16)
+SEGMENTS = (4, 16, 32)
 EXACT = float(1 << 53)
 
 
