@@ -36,7 +36,9 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     groups = near_duplicates(docs, shingle=4, radius=4)
     ids = materialize(groups.groupBy("doc_id").agg(F.min("component_id").alias("first"), F.count(F.lit(1)).alias("rows")),
                       "pipeline-groups")
-    kept = docs.join(ids.filter("first < doc_id").select("doc_id"), "doc_id", "left_anti")
+    # Stored alone: where few are dropped, the texts need no shuffle.
+    dropped = materialize(ids.filter("first < doc_id").select("doc_id"), "pipeline-dropped")
+    kept = docs.join(dropped, "doc_id", "left_anti")
     repeated = ids.filter("first = doc_id and rows > 1").select("doc_id")
     if not repeated.isEmpty():
         kept = kept.join(repeated, "doc_id", "left_anti").unionByName(
