@@ -3,7 +3,9 @@
 Every document is thinned out to seeds: runs of five words whose hash is the
 smallest within a window, so that any two documents that share a stretch
 longer than the window share a seed.  Each seed is joined to the first
-document that has it, never to every other one.  Per pair of documents, seeds
+document that has it, never to every other one.  That document may hold only a
+few of the words, such as a common phrase, so runs of 32 words are seeds too:
+they lead to a document that shares most of the passage.  Per pair of documents, seeds
 that follow in the same order are chained; a gap costs in proportion to its
 length, and a Fenwick tree finds the best chain to continue.  Chains are then
 aligned word by word, and count if four fifths of their words match.
@@ -25,6 +27,8 @@ from ..session import materialize
 from .words import mix, word_hashes
 
 SEED_WORDS = 5
+LONG_SEED_WORDS = 32
+"""A power of two; with the window it stays below the shortest passage."""
 WINDOW = 16
 GAP_COST = 0.05
 """Cost of a skipped word on either side, in matched words: a gap of 50 on both outweighs a seed."""
@@ -54,8 +58,16 @@ def _sliding(values: np.ndarray, size: int, best: np.ufunc) -> np.ndarray:
     return best(values[:len(values) - (size - width)], values[size - width:]) if size > width else values
 
 
+def _thin_out(grams: np.ndarray) -> np.ndarray:
+    """Where the hash is the smallest of a window."""
+    size = min(WINDOW, len(grams))
+    edge = np.zeros(size - 1, _U64)
+    lowest = _sliding(grams, size, np.minimum)
+    return np.flatnonzero(_sliding(np.concatenate([edge, lowest, edge]), size, np.maximum) == grams)
+
+
 def find_seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The seeds of a text and where each first begins."""
+    """The seeds of a text, short and long, and where each first begins."""
     count = len(words) - SEED_WORDS + 1
     if count < 1:
         return np.empty(0, _U64), np.empty(0, np.int64)
@@ -63,11 +75,16 @@ def find_seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for i in range(SEED_WORDS):
         grams = grams * _U64(0xD6E8FEB86659FD93) + words[i:i + count]
     grams = mix(grams)
-    size = min(WINDOW, count)
-    lowest = _sliding(grams, size, np.minimum)
-    edge = np.zeros(size - 1, _U64)
-    places = np.flatnonzero(_sliding(np.concatenate([edge, lowest, edge]), size, np.maximum) == grams)
-    seeds, first = np.unique(grams[places], return_index=True)
+    places = _thin_out(grams)
+    seeds = grams[places]
+    if len(words) >= LONG_SEED_WORDS:
+        grams, size = words.astype(_U64), 1
+        while size < LONG_SEED_WORDS:
+            grams = mix(grams[:-size] * _U64(0xD6E8FEB86659FD93) + grams[size:])
+            size *= 2
+        far = _thin_out(grams)
+        seeds, places = np.concatenate([seeds, grams[far]]), np.concatenate([places, far])
+    seeds, first = np.unique(seeds, return_index=True)
     return seeds, places[first]
 
 
@@ -84,7 +101,8 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def chain_seeds(at: list[int], other_at: list[int]) -> list[list[int]]:
     """Chains of seeds that follow each other in both texts, best first, as positions in the lists.
 
-    ``at`` ascends.  A Fenwick tree over the other text's places holds the best
+    ``at`` ascends; where it is equal, ``other_at`` descends, so that no chain holds
+    two seeds of one place.  A Fenwick tree over the other text's places holds the best
     score of a chain that ends there, with the gap cost up to its end added
     back, so that the best chain to continue is a maximum over a prefix."""
     places = {p: i + 1 for i, p in enumerate(sorted(set(other_at)))}
@@ -119,7 +137,8 @@ def chain_seeds(at: list[int], other_at: list[int]) -> list[list[int]]:
 
 def _chains(table: pa.Table) -> pa.Table:
     """Chain the seeds of each pair of rows."""
-    table = table.sort_by([("row", "ascending"), ("other", "ascending"), ("at", "ascending")])
+    table = table.sort_by([("row", "ascending"), ("other", "ascending"), ("at", "ascending"),
+                           ("other_at", "descending")])
     row, other, at, other_at = (table.column(n).to_numpy() for n in ("row", "other", "at", "other_at"))
     cuts = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (other[1:] != other[:-1]), [True]]))
     found = []

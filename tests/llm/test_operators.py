@@ -316,3 +316,13 @@ def test_alignment_length_is_exact():
             for j, y in enumerate(b):
                 table[i + 1][j + 1] = table[i][j] + 1 if x == y else max(table[i][j + 1], table[i + 1][j])
         assert passages.common_words(np.array(a, int), np.array(b, int)) == table[-1][-1]
+
+
+def test_passage_of_lines_that_were_all_seen_before(spark):
+    """Each line is common by itself; only the two long texts share them in a row."""
+    lines = [" ".join(f"line{i}word{j}" for j in range(14)) for i in range(5)]
+    rows = [(i, f"intro{i} {line} outro{i}") for i, line in enumerate(lines)]
+    rows += [(10, "first " + " ".join(lines)), (11, "second " + " ".join(lines) + " end")]
+    got = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.id, r.other_id) for r in got} in ({(11, 10)}, {(10, 11)})
+    assert {(r.passage_start, r.passage_end) for r in got} == {(1, 71)}
