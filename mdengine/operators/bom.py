@@ -48,7 +48,7 @@ def effective_headers(header: DataFrame, as_of: _dt.date, plant: str | None = No
         cond = cond & (F.col("plant") == plant)
     if bom_usage is not None:
         cond = cond & (F.col("bom_usage") == bom_usage)
-    return header.filter(cond).select("bom_number", "parent_material")
+    return header.filter(cond)
 
 
 def effective_edges(header: DataFrame, item: DataFrame, as_of: _dt.date,
@@ -60,7 +60,7 @@ def effective_edges(header: DataFrame, item: DataFrame, as_of: _dt.date,
     Item dates, usage, plant, base quantity and scrap are carried or ignored,
     never applied.
     """
-    heads = effective_headers(header, as_of, plant, bom_usage)
+    heads = effective_headers(header, as_of, plant, bom_usage).select("bom_number", "parent_material")
     items = item.select("bom_number", "component_material", "item_number", "quantity",
                         "is_phantom", F.col("valid_from").alias("item_valid_from"),
                         F.col("valid_to").alias("item_valid_to"))
@@ -196,29 +196,34 @@ def _problem_roots(costed: DataFrame, statuses) -> DataFrame:
             .select(*keys, "root_material").distinct())
 
 
+def containing_roots(starts: DataFrame, edges: DataFrame, max_depth: int = 5) -> DataFrame:
+    """The roots that contain a material within ``max_depth`` levels.
+
+    ``starts`` has ``origin`` and ``material``; returns distinct ``origin,
+    root_material``.  Walks upwards, keeping distinct pairs per level, so the
+    many paths between the two are never listed."""
+    steps = materialize(edges.select(F.col("component_material").alias("below"),
+                                     F.col("parent_material").alias("above")).distinct(), "used-edges")
+    level, pairs = starts.select("origin", F.col("material").alias("root_material")).distinct(), None
+    for depth in range(1, max_depth + 1):
+        level = materialize(level.join(steps, F.col("root_material") == F.col("below"))
+                            .select("origin", F.col("above").alias("root_material")).distinct(), f"used{depth}")
+        pairs = level if pairs is None else pairs.union(level)
+    return pairs.distinct()
+
+
 def where_used(edges: DataFrame, materials: DataFrame, max_depth: int = 5,
                statuses=PROBLEM_STATUSES) -> DataFrame:
     """Each problem component with every root that contains it within ``max_depth`` levels.
 
-    Walks upwards from the components, keeping distinct (component, ancestor)
-    pairs per level, so the many paths between the two are never listed.
     Returns the columns that :func:`impact` and :func:`impact_counts` read."""
     problems = (materials.filter(F.col("lifecycle_status").isin(list(statuses)))
                 .select(F.col("material_id").alias("component_material"),
                         F.col("description").alias("component_description"), "lifecycle_status")
                 .distinct())
-    steps = materialize(edges.select(F.col("component_material").alias("below"),
-                                     F.col("parent_material").alias("above")).distinct(), "used-edges")
-    level = materialize(problems.select("component_material").distinct()
-                        .join(steps, F.col("component_material") == F.col("below"))
-                        .select("component_material", F.col("above").alias("root_material")), "used1")
-    pairs = level
-    for depth in range(2, max_depth + 1):
-        level = materialize(level.join(steps, F.col("root_material") == F.col("below"))
-                            .select("component_material", F.col("above").alias("root_material"))
-                            .distinct(), f"used{depth}")
-        pairs = pairs.union(level)
-    return problems.join(pairs.distinct(), "component_material")
+    starts = problems.select(F.col("component_material").alias("origin"), F.col("component_material").alias("material"))
+    roots = containing_roots(starts, edges, max_depth)
+    return problems.join(roots.withColumnRenamed("origin", "component_material"), "component_material")
 
 
 def impact(costed: DataFrame, statuses=PROBLEM_STATUSES) -> DataFrame:
@@ -316,7 +321,7 @@ def scrap_adjusted_quantity() -> Column:
 
 def scrap_edges(header: DataFrame, item: DataFrame, as_of: _dt.date) -> DataFrame:
     """Effective edges whose quantity already includes the scrap allowance."""
-    heads = effective_headers(header, as_of)
+    heads = effective_headers(header, as_of).select("bom_number", "parent_material")
     items = item.select("bom_number", "component_material", "item_number",
                         scrap_adjusted_quantity().cast("decimal(20,6)").alias("quantity"),
                         "is_phantom", F.col("valid_from").alias("item_valid_from"),

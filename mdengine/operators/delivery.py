@@ -97,6 +97,32 @@ def worst_suppliers(otd: DataFrame, k: int = 10) -> DataFrame:
             .limit(k))
 
 
+def in_full_on_time(po_header: DataFrame, po_line: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Per supplier: order lines delivered in full and on time, in full but late, in
+    part, or not at all, by their goods receipts less reversals.
+
+    Repeated lines and receipts count once; cancelled orders are left out.
+    ``otif_pct`` is the share of the delivered lines that came in full and on time."""
+    orders = po_header.filter(~is_exactly("status", "CANCELLED")).select("po_number", "supplier_id").distinct()
+    lines = po_line.groupBy("po_number", "line_number").agg(
+        F.max("quantity_ordered").alias("ordered"), F.max("promised_delivery_date").alias("promised"))
+    moved = F.when(F.col("movement_type") == "101", F.col("quantity")).when(
+        F.col("movement_type") == "102", -F.col("quantity"))
+    posted = receipts.dropDuplicates(["receipt_number"]).select("po_number", "line_number", "posting_date",
+                                                                moved.cast("long").alias("moved"))
+    total = lambda quantity: F.coalesce(F.sum(quantity), F.lit(0))
+    received = (lines.join(posted, ["po_number", "line_number"], "left").groupBy("po_number", "line_number").agg(
+        F.first("ordered").alias("ordered"), total("moved").alias("received"),
+        total(F.when(F.col("posting_date") <= F.col("promised"), F.col("moved"))).alias("in_time")))
+    kind = (F.when((F.col("received") >= F.col("ordered")) & (F.col("in_time") >= F.col("ordered")), "full_on_time")
+            .when(F.col("received") >= F.col("ordered"), "full_late")
+            .when(F.col("received") > 0, "partial").otherwise("not_received"))
+    kinds = ("full_on_time", "full_late", "partial", "not_received")
+    counted = received.withColumn("kind", kind).join(orders, "po_number").groupBy("supplier_id").agg(
+        F.count(F.lit(1)).alias("total_lines"), *[F.count_if(F.col("kind") == k).alias(k) for k in kinds])
+    return counted.withColumn("otif_pct", pct_tenths("full_on_time", F.col("total_lines") - F.col("not_received")))
+
+
 # Reference SQL (DuckDB dialect) for the scored suppliers.  Percentages are
 # computed in integers: round-half-up(1000 * a / b) / 10 = (2000a + b) // 2b / 10.
 _OTD_SQL_TEMPLATE = """

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from .functions.columns import completeness_fields, completeness_score
 from . import streaming
-from .operators import (bom, curation, delivery, history, inventory, lateness, purchasing, quality, rules,
-                        standardize, suppliers)
+from .operators import (bom, curation, delivery, golden_materials, history, inventory, lateness, ownership, purchasing,
+                        quality, rules, standard_cost, standardize, suppliers)
 from .plans import jobs, storage
 from .session import materialize, scoped_dir
 from .sources.tables import RAW_TABLES, read_table, table_path
@@ -454,6 +454,54 @@ def purchase_price_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchasing.price_variance(header, line, mats)
 
 
+def replenishment_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders to place for active materials below their reorder point."""
+    mats, inv, header, line = _tables(spark, data_dir, "material_master", "inventory_balance",
+                                      "purchase_order_header", "purchase_order_line")
+    return purchasing.replenishment_proposals(mats, inv, header, line, AS_OF)
+
+
+def supplier_disruption_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Materials and BOM roots that depend on one supplier alone."""
+    header, line, sups = _tables(spark, data_dir, "purchase_order_header", "purchase_order_line", "supplier_master")
+    return purchasing.disruption_impact(header, line, sups, _edges(spark, data_dir), AS_OF, MAX_DEPTH)
+
+
+def supplier_in_full_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines delivered in full and on time per supplier, by goods receipts."""
+    return delivery.in_full_on_time(*_tables(spark, data_dir, "purchase_order_header", "purchase_order_line",
+                                             "goods_receipt"))
+
+
+def supplier_group_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase spend per corporate group."""
+    return ownership.group_spend(*_tables(spark, data_dir, "supplier_ownership", "purchase_order_header",
+                                          "purchase_order_line"))
+
+
+def supplier_cluster_ownership_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether known owners confirm or contradict each cluster of duplicate suppliers."""
+    return ownership.check_clusters(supplier_duplicate_clusters(spark, data_dir),
+                                    read_table(spark, data_dir, "supplier_ownership"))
+
+
+def bom_standard_cost_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost of every assembly from its components' latest costs; written in place
+    of earlier output and read back."""
+    costs = standard_cost.standard_costs(*_tables(spark, data_dir, "bom_header", "bom_item", "material_master"), AS_OF)
+    return jobs.save_table(costs, scoped_dir(spark, "bom_standard_cost", data_dir) + "/costs")
+
+
+def material_golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per material from all source systems; written with its
+    cross-reference and the records that name no material, and read back."""
+    records = golden_materials.conform_records(*_tables(spark, data_dir, "material_master", "source_material"))
+    out = scoped_dir(spark, "material_golden_records", data_dir)
+    jobs.save_table(golden_materials.cross_reference(records), out + "/cross_reference")
+    jobs.save_table(golden_materials.quarantined(records), out + "/quarantine")
+    return jobs.save_table(golden_materials.golden_records(records), out + "/materials")
+
+
 # ---------------------------------------------------------------------- history
 
 def material_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,8 +79,24 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# The extracts that land in the raw zone together.
 RAW_TABLES: tuple[str, ...] = tuple(TABLE_SCHEMAS)
 
+TABLE_SCHEMAS |= {
+    "goods_receipt": _schema(
+        ("receipt_number", T.LongType()), ("po_number", T.LongType()), ("line_number", T.IntegerType()),
+        ("movement_type", T.StringType()), ("quantity", T.IntegerType()), ("posting_date", D),
+    ),
+    "supplier_ownership": _schema(
+        ("company_id", T.StringType()), ("parent_company_id", T.StringType()), ("company_name", T.StringType()),
+    ),
+    "source_material": _schema(
+        ("source_system", T.StringType()), ("part_number", T.StringType()), ("erp_material_id", T.StringType()),
+        ("title", T.StringType()), ("unit", T.StringType()), ("state", T.StringType()),
+        ("unit_cost_usd", MONEY), ("modified_on", D),
+    ),
+}
+
 
 class SchemaMismatch(ValueError):
     """An extract lacks a declared column or carries an incompatible type."""

@@ -31,10 +31,10 @@ def test_report_runs_on_odd_rows(spark, odd_dir, name):
 def empty_dir(spark, scratch):
     import tempfile
 
-    from mdengine.sources.tables import RAW_TABLES, TABLE_SCHEMAS
+    from mdengine.sources.tables import TABLE_SCHEMAS
     folder = tempfile.mkdtemp(prefix="empty-", dir=scratch)
-    for name in RAW_TABLES:
-        spark.createDataFrame([], TABLE_SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
+    for name, schema in TABLE_SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(f"{folder}/{name}.parquet")
     return folder
 
 
