@@ -2,7 +2,7 @@
 
 What is odd in one language or source is normal in another.  So the values of
 each measure are summed up per language and source in quantile sketches, which
-merge without loss of accuracy, and a text fails if it lies far outside the
+merge without loss of accuracy, and a text fails if it lies far above the
 middle half of its own group.  Groups with few texts take the merged sketch of
 their language.
 """
@@ -18,15 +18,17 @@ WHITE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 
-# Measures and the least value that can fail a text, however even its group is.
+# Measures and the least distance from the middle half to the cutoff, for groups whose texts are all alike.
 MEASURES = {
-    "symbol_share": 0.05,
-    "duplicate_line_share": 0.4,
-    "repeat_share": 0.3,
-    "capital_share": 0.5,
+    "symbol_share": 0.02,
+    "duplicate_line_share": 0.05,
+    "repeat_share": 0.05,
+    "capital_share": 0.03,
 }
 SPREADS = 6.0
 """Cutoffs lie this many times the width of the middle half above it."""
+FREE_LINES, FREE_WORDS = 2, 30
+"""Duplicate lines and repeated words that the shares leave out: a line said again is a large part of a short text."""
 LEAST_TEXTS = 200
 
 
@@ -85,13 +87,19 @@ def measure_texts(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def _shares() -> dict[str, Column]:
-    share = lambda part, whole: F.when(F.col(whole) > 0, F.col(part) / F.col(whole)).otherwise(F.lit(0.0))
-    return {"symbol_share": share("n_symbols", "word_chars"), "duplicate_line_share": share("n_dup_lines", "n_lines"),
-            "repeat_share": share("n_repeat_words", "n_words"), "capital_share": share("n_capitals", "word_chars")}
+    share = lambda part, whole, free=0: F.when(
+        F.col(part) > free, (F.col(part) - free) / F.col(whole)).otherwise(F.lit(0.0))
+    return {"symbol_share": share("n_symbols", "word_chars"),
+            "duplicate_line_share": share("n_dup_lines", "n_lines", FREE_LINES),
+            "repeat_share": share("n_repeat_words", "n_words", FREE_WORDS),
+            "capital_share": share("n_capitals", "word_chars")}
 
 
 def learn_cutoffs(measured: DataFrame, lang_col: str, source_col: str) -> DataFrame:
-    """One row per language and source with a cutoff for every measure."""
+    """One row per language and source with a cutoff for every measure.
+
+    A cutoff lies above the middle half of the group by a multiple of its width, but
+    at most half way to 1, so that a text of nothing else fails in uneven groups too."""
     names = list(MEASURES)
     groups = measured.groupBy(F.col(lang_col).alias("_lang"), F.col(source_col).alias("_source")).agg(
         F.count(F.lit(1)).alias("_texts"), *[F.kll_sketch_agg_double(n).alias(n) for n in names])
@@ -102,7 +110,8 @@ def learn_cutoffs(measured: DataFrame, lang_col: str, source_col: str) -> DataFr
     def cutoff(name: str) -> Column:
         sketch = F.when(F.col("_texts") >= LEAST_TEXTS, F.col(name)).otherwise(F.col(f"{name}_all"))
         low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        return F.greatest(F.lit(MEASURES[name]), high + SPREADS * (high - low)).alias(f"_{name}_cutoff")
+        spread = F.greatest(F.lit(MEASURES[name]), SPREADS * (high - low))
+        return F.least(high + spread, (1 + high) / 2).alias(f"_{name}_cutoff")
     return groups.join(langs, F.col("_lang").eqNullSafe(F.col("_whole"))).select(
         "_lang", "_source", *map(cutoff, names))
 

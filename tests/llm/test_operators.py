@@ -296,6 +296,18 @@ def test_cutoffs_follow_the_source(spark):
     assert [r.doc_id for r in got.filter("not kept").collect()] == [1000]
 
 
+def test_cutoffs_lie_close_to_even_groups_and_below_one_in_uneven_ones(spark):
+    """Made-up texts: a few signs or capitals stand out among plain prose, signs alone even among tables."""
+    rows = [(i, prose(i, 60), "en", "prose") for i in range(300)]
+    rows += [(i, prose(i, 40).replace(" ", " " + "|" * (i % 3 * 3)), "en", "tables") for i in range(300, 600)]
+    rows += [(1000, prose(1000, 60) + " #" * 12, "en", "prose"), (1001, prose(1001, 50) + prose(1, 10).upper(), "en", "prose"),
+             (1002, prose(1002, 60) + (" " + prose(3, 40)) * 2 + prose(1003, 200), "en", "prose"),
+             (1003, " ".join("|#$%&*<>"[i % 8] * (i % 7 + i % 11 + 1) for i in range(70)), "en", "tables")]
+    got = quality_rules.judge_quality(spark.createDataFrame(rows, SCHEMA))
+    assert got.filter("base_failed").count() == 0
+    assert sorted(r.doc_id for r in got.filter("not kept").collect()) == [1000, 1001, 1002, 1003]
+
+
 def test_fuzzy_passages(spark):
     shared = prose(0, 80).split()
     edited = [*shared[:30], "new", *shared[31:55], *shared[57:]]
