@@ -8,7 +8,8 @@ few of the words, such as a common phrase, so runs of 32 words are seeds too:
 they lead to a document that shares most of the passage.  Per pair of documents, seeds
 that follow in the same order are chained; a gap costs in proportion to its
 length, and a Fenwick tree finds the best chain to continue.  Chains are then
-aligned word by word, and count if four fifths of their words match.
+aligned word by word, and count if four fifths of their words match; others are
+cut at their widest gap, and each part is aligned by itself.
 """
 
 from __future__ import annotations
@@ -144,11 +145,10 @@ def _chains(table: pa.Table) -> pa.Table:
     found = []
     for a, b in zip(cuts.tolist(), cuts[1:].tolist()):
         for chain in chain_seeds(at[a:b].tolist(), other_at[a:b].tolist()) if b - a > 1 else [[0]]:
-            first, last = a + chain[0], a + chain[-1]
-            found.append((row[a], other[a], at[first], at[last] + SEED_WORDS, other_at[first],
-                          other_at[last] + SEED_WORDS))
-    columns = np.array(found, np.int64).reshape(-1, 6).T
-    return pa.table(dict(zip(("row", "other", "start", "end", "other_start", "other_end"), columns)))
+            places = a + np.array(chain)
+            found.append((row[a], other[a], at[places].tolist(), other_at[places].tolist()))
+    kinds = {"row": pa.int64(), "other": pa.int64(), "at": pa.list_(pa.int32()), "other_at": pa.list_(pa.int32())}
+    return pa.table({n: pa.array([f[i] for f in found], kind) for i, (n, kind) in enumerate(kinds.items())})
 
 
 def common_words(a: np.ndarray, b: np.ndarray) -> int:
@@ -174,6 +174,32 @@ def _run(a: np.ndarray, b: np.ndarray) -> int:
     return int(apart[0]) if len(apart) else size
 
 
+def align_chain(a: np.ndarray, b: np.ndarray, at: list[int], other_at: list[int],
+                least_match: float) -> list[tuple[int, int, int, int, float]]:
+    """The stretches along a chain of seeds that match well enough: start and end in both texts, and the match.
+
+    A chain that falls short as a whole is cut at its widest gap, of several the one
+    nearest to the middle, until each part matches or is too short."""
+    found, parts = [], [(0, len(at))]
+    gaps = np.maximum(np.diff(at), np.diff(other_at))
+    while parts:
+        first, last = parts.pop()
+        a0, a1, b0, b1 = at[first], at[last - 1] + SEED_WORDS, other_at[first], other_at[last - 1] + SEED_WORDS
+        left, right = _run(a[:a0][::-1], b[:b0][::-1]), _run(a[a1:], b[b1:])
+        a0, b0, a1, b1 = a0 - left, b0 - left, a1 + right, b1 + right
+        if a1 - a0 < WINDOW + SEED_WORDS:
+            continue  # so short a match can be chance
+        match = common_words(a[a0:a1], b[b0:b1]) / max(a1 - a0, b1 - b0)
+        if match >= least_match:
+            found.append((a0, a1, b0, b1, match))
+        elif last - first > 1:
+            inside = gaps[first:last - 1]
+            widest = np.flatnonzero(inside == inside.max())
+            cut = first + 1 + int(widest[np.abs(2 * widest - len(inside) + 1).argmin()])
+            parts += [(first, cut), (cut, last)]
+    return found
+
+
 def _align(least_words: int, least_match: float):
     def run(table: pa.Table) -> pa.Table:
         sides = defaultdict(dict)
@@ -182,14 +208,9 @@ def _align(least_words: int, least_match: float):
         pieces = defaultdict(list)
         for pair in sides.values():
             mine, theirs = pair[0], pair[1]
-            (a, a0, a1), (b, b0, b1) = ((np.frombuffer(p["words"], np.uint32), p["start"] - p["first"],
-                                         p["end"] - p["first"]) for p in (mine, theirs))
-            left, right = _run(a[:a0][::-1], b[:b0][::-1]), _run(a[a1:], b[b1:])
-            a0, b0, a1, b1 = a0 - left, b0 - left, a1 + right, b1 + right
-            if a1 - a0 < WINDOW + SEED_WORDS:
-                continue  # so short a match can be chance
-            match = common_words(a[a0:a1], b[b0:b1]) / max(a1 - a0, b1 - b0)
-            if match >= least_match:
+            a, b = (np.frombuffer(p["words"], np.uint32) for p in (mine, theirs))
+            at, other_at = ([place - p["first"] for place in p["at"]] for p in (mine, theirs))
+            for a0, a1, b0, b1, match in align_chain(a, b, at, other_at, least_match):
                 pieces[mine["row"]].append((mine["first"] + a0, mine["first"] + a1, theirs["first"] + b0,
                                             theirs["first"] + b1, match, mine["id"], theirs["id"]))
         found = []
@@ -241,18 +262,17 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     chains = materialize(
         grouped(pairs, pairs.count()).groupBy("group").applyInArrow(
-            _chains, "row long, other long, start long, end long, other_start long, other_end long")
+            _chains, "row long, other long, at array<int>, other_at array<int>")
         .withColumn("chain", F.monotonically_increasing_id()), "passage-chains")
-    side = lambda number, row, start, end: F.struct(
-        F.lit(number).alias("side"), F.col(row).alias("text"), F.col(start).alias("start"), F.col(end).alias("end"))
+    side = lambda number, row, at: F.struct(F.lit(number).alias("side"), F.col(row).alias("text"), F.col(at).alias("at"))
     parts = (grouped(chains, 2 * chains.count())
-             .select("group", "chain", "row", F.inline(F.array(side(0, "row", "start", "end"),
-                                                              side(1, "other", "other_start", "other_end")))))
+             .select("group", "chain", "row", F.inline(F.array(side(0, "row", "at"), side(1, "other", "other_at")))))
     margin = max(least_words, WINDOW + SEED_WORDS)
-    first = F.greatest(F.col("start") - margin, F.lit(0))
-    cut = F.substring("words", (4 * first + 1).cast("int"), (4 * (F.col("end") + margin - first)).cast("int"))
+    first = F.greatest(F.get("at", F.lit(0)) - margin, F.lit(0))
+    end = F.element_at("at", -1) + SEED_WORDS + margin
+    cut = F.substring("words", 4 * first + 1, 4 * (end - first))
     parts = parts.join(texts.withColumnRenamed("row", "text"), "text").select(
-        "group", "chain", "row", "side", "id", "start", "end", first.alias("first"), cut.alias("words"))
+        "group", "chain", "row", "side", "id", "at", first.alias("first"), cut.alias("words"))
     schema = T.StructType()
     for name in ("passage_start", "passage_end", "start", "end", "other_start", "other_end"):
         schema.add(name, T.LongType())

@@ -338,3 +338,12 @@ def test_passage_of_lines_that_were_all_seen_before(spark):
     got = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r.id, r.other_id) for r in got} in ({(11, 10)}, {(10, 11)})
     assert {(r.passage_start, r.passage_end) for r in got} == {(1, 71)}
+
+
+def test_copied_part_of_a_loose_chain_is_kept(spark):
+    """52 words are copied, 28 written anew, and 20 copied again: too few match on the whole."""
+    text = prose(0, 100).split()
+    edited = [*text[:52], *prose(1, 28).split(), *text[80:]]
+    rows = [(1, f"{prose(2, 60)} {' '.join(text)} {prose(3, 60)}"), (2, f"{prose(4, 60)} {' '.join(edited)} {prose(5, 60)}")]
+    got = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert [(r.id, r.passage_start, r.passage_end, r.match) for r in got] == [(2, 60, 112, 1.0)]
