@@ -35,6 +35,8 @@ GAP_COST = 0.05
 """Cost of a skipped word on either side, in matched words: a gap of 50 on both outweighs a seed."""
 LONGEST_GAP = 50
 """Chains are cut where more words than this lie between two seeds."""
+SHORTEST = WINDOW + SEED_WORDS
+"""Shorter matches can be chance."""
 GROUP_ROWS = 20_000
 
 _U64 = np.uint64
@@ -68,7 +70,10 @@ def _thin_out(grams: np.ndarray) -> np.ndarray:
 
 
 def find_seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The seeds of a text, short and long, and where each first begins."""
+    """The seeds of a text, short and long, and every place where one begins.
+
+    Of places less than ``SHORTEST`` words apart, as in a run of one repeated word,
+    some are left out; aligning covers what lies between the others."""
     count = len(words) - SEED_WORDS + 1
     if count < 1:
         return np.empty(0, _U64), np.empty(0, np.int64)
@@ -85,8 +90,12 @@ def find_seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             size *= 2
         far = _thin_out(grams)
         seeds, places = np.concatenate([seeds, grams[far]]), np.concatenate([places, far])
-    seeds, first = np.unique(seeds, return_index=True)
-    return seeds, places[first]
+    order = np.lexsort((places, seeds))
+    seeds, places = seeds[order], places[order]
+    begins = np.concatenate([[True], (seeds[1:] != seeds[:-1]) | (np.diff(places) >= SHORTEST)])
+    part = (places - places[begins][np.cumsum(begins) - 1]) // SHORTEST
+    kept = begins | np.concatenate([[True], part[1:] != part[:-1]])
+    return seeds[kept], places[kept]
 
 
 def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,9 +147,11 @@ def chain_seeds(at: list[int], other_at: list[int]) -> list[list[int]]:
 
 def _chains(table: pa.Table) -> pa.Table:
     """Chain the seeds of each pair of rows."""
-    table = table.sort_by([("row", "ascending"), ("other", "ascending"), ("at", "ascending"),
-                           ("other_at", "descending")])
     row, other, at, other_at = (table.column(n).to_numpy() for n in ("row", "other", "at", "other_at"))
+    order = np.lexsort((-other_at, at, other, row))
+    row, other, at, other_at = (x[order] for x in (row, other, at, other_at))
+    new = np.concatenate([[True], np.any([x[1:] != x[:-1] for x in (row, other, at, other_at)], axis=0)])
+    row, other, at, other_at = (x[new] for x in (row, other, at, other_at))
     cuts = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (other[1:] != other[:-1]), [True]]))
     found = []
     for a, b in zip(cuts.tolist(), cuts[1:].tolist()):
@@ -187,8 +198,8 @@ def align_chain(a: np.ndarray, b: np.ndarray, at: list[int], other_at: list[int]
         a0, a1, b0, b1 = at[first], at[last - 1] + SEED_WORDS, other_at[first], other_at[last - 1] + SEED_WORDS
         left, right = _run(a[:a0][::-1], b[:b0][::-1]), _run(a[a1:], b[b1:])
         a0, b0, a1, b1 = a0 - left, b0 - left, a1 + right, b1 + right
-        if a1 - a0 < WINDOW + SEED_WORDS:
-            continue  # so short a match can be chance
+        if a1 - a0 < SHORTEST:
+            continue
         match = common_words(a[a0:a1], b[b0:b1]) / max(a1 - a0, b1 - b0)
         if match >= least_match:
             found.append((a0, a1, b0, b1, match))
@@ -216,8 +227,8 @@ def _align(least_words: int, least_match: float):
         found = []
         for own in pieces.values():
             # Pieces that touch make up one passage, whichever documents they were first seen in.
-            own.sort(key=lambda p: p[:4])
-            passage, start, end = [], 0, -1
+            own.sort(key=lambda p: (p[0], -p[1], *p[2:4]))
+            passage, start, end, reached = [], 0, -1, defaultdict(int)
             for piece in [*own, None]:
                 if piece is None or piece[0] > end:
                     if end - start >= least_words:
@@ -225,7 +236,9 @@ def _align(least_words: int, least_match: float):
                     if piece is None:
                         break
                     passage, start, end = [], piece[0], piece[1]
-                passage.append(piece)
+                if piece[1] > reached[piece[-1]]:  # else it lies within another piece from the same document
+                    passage.append(piece)
+                    reached[piece[-1]] = piece[1]
                 end = max(end, piece[1])
         names = ("passage_start", "passage_end", "start", "end", "other_start", "other_end", "match", "id", "other_id")
         kinds = [pa.int64()] * 6 + [pa.float64()] + [table.schema.field("id").type] * 2
@@ -251,9 +264,9 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                         .withColumn("row", F.monotonically_increasing_id()), "passage-texts", codec="zstd")
     seeds = texts.select("row", "words").mapInArrow(_seeds, "seed long, row long, at int")
     shared = materialize(
-        seeds.groupBy("seed").agg(F.min("row").alias("other"), F.min_by("at", "row").alias("other_at"),
-                                  F.max("row").alias("last"))
-        .filter("last > other").drop("last"), "passage-seeds")
+        seeds.groupBy("seed").agg(F.min(F.struct("row", "at")).alias("first"), F.max("row").alias("last"))
+        .filter("last > first.row").select("seed", F.col("first.row").alias("other"), F.col("first.at").alias("other_at")),
+        "passage-seeds")
     pairs = materialize(seeds.join(shared, "seed").filter("row != other").drop("seed"), "passage-pairs")
 
     def grouped(df: DataFrame, count: int) -> DataFrame:
@@ -267,7 +280,7 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     side = lambda number, row, at: F.struct(F.lit(number).alias("side"), F.col(row).alias("text"), F.col(at).alias("at"))
     parts = (grouped(chains, 2 * chains.count())
              .select("group", "chain", "row", F.inline(F.array(side(0, "row", "at"), side(1, "other", "other_at")))))
-    margin = max(least_words, WINDOW + SEED_WORDS)
+    margin = max(least_words, SHORTEST)
     first = F.greatest(F.get("at", F.lit(0)) - margin, F.lit(0))
     end = F.element_at("at", -1) + SEED_WORDS + margin
     cut = F.substring("words", 4 * first + 1, 4 * (end - first))

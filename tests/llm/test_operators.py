@@ -347,3 +347,11 @@ def test_copied_part_of_a_loose_chain_is_kept(spark):
     rows = [(1, f"{prose(2, 60)} {' '.join(text)} {prose(3, 60)}"), (2, f"{prose(4, 60)} {' '.join(edited)} {prose(5, 60)}")]
     got = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
     assert [(r.id, r.passage_start, r.passage_end, r.match) for r in got] == [(2, 60, 112, 1.0)]
+
+
+def test_every_copy_within_a_document_is_listed(spark):
+    text, run = prose(0, 140), "la " * 150
+    rows = [(1, f"{prose(1, 60)} {text} {prose(2, 60)} {run}"),
+            (2, f"{prose(3, 30)} {text} {prose(4, 200)} {text} {prose(5, 40)} {run}")]
+    got = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert {(r.id, r.passage_start, r.passage_end) for r in got} == {(2, 30, 170), (2, 370, 510), (2, 550, 700)}
