@@ -4,7 +4,8 @@ Every document is thinned out to seeds: runs of five words whose hash is the
 smallest within a window, so that any two documents that share a stretch
 longer than the window share a seed.  Each seed is joined to the first
 document that has it, never to every other one.  That document may hold only a
-few of the words, such as a common phrase, so runs of 32 words are seeds too:
+few of the words, such as a common phrase, so runs of 32 words are seeds too, and
+pairs of short seeds that follow each other, which survive edits between the two:
 they lead to a document that shares most of the passage.  Per pair of documents, seeds
 that follow in the same order are chained; a gap costs in proportion to its
 length, and a Fenwick tree finds the best chain to continue.  Chains are then
@@ -40,6 +41,7 @@ SHORTEST = WINDOW + SEED_WORDS
 GROUP_ROWS = 20_000
 
 _U64 = np.uint64
+_SKIPS = sorted(((i, j) for i in range(4) for j in range(4) if i or j), key=lambda s: (max(s), -min(s)))
 
 
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,20 +71,28 @@ def _thin_out(grams: np.ndarray) -> np.ndarray:
     return np.flatnonzero(_sliding(np.concatenate([edge, lowest, edge]), size, np.maximum) == grams)
 
 
-def find_seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The seeds of a text, short and long, and every place where one begins.
+def find_seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The seeds of a text, every place where one begins, and for pairs how far on the second one is.
+
+    A pair is made of a short seed and the next one or the next but one, so that it
+    is found again if an edit between them adds or removes a seed.
 
     Of places less than ``SHORTEST`` words apart, as in a run of one repeated word,
     some are left out; aligning covers what lies between the others."""
     count = len(words) - SEED_WORDS + 1
     if count < 1:
-        return np.empty(0, _U64), np.empty(0, np.int64)
+        return np.empty(0, _U64), np.empty(0, np.int64), np.empty(0, np.int64)
     grams = np.zeros(count, _U64)
     for i in range(SEED_WORDS):
         grams = grams * _U64(0xD6E8FEB86659FD93) + words[i:i + count]
     grams = mix(grams)
     places = _thin_out(grams)
-    seeds = grams[places]
+    short, near = grams[places], places
+    seeds, spans = short, np.zeros(len(places), np.int64)
+    for step in (1, 2):
+        seeds = np.concatenate([seeds, mix(short[:-step] * _U64(0xD6E8FEB86659FD93) + short[step:])])
+        spans = np.concatenate([spans, near[step:] - near[:-step]])
+        places = np.concatenate([places, near[:-step]])
     if len(words) >= LONG_SEED_WORDS:
         grams, size = words.astype(_U64), 1
         while size < LONG_SEED_WORDS:
@@ -90,22 +100,24 @@ def find_seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             size *= 2
         far = _thin_out(grams)
         seeds, places = np.concatenate([seeds, grams[far]]), np.concatenate([places, far])
+        spans = np.concatenate([spans, np.zeros(len(far), np.int64)])
     order = np.lexsort((places, seeds))
-    seeds, places = seeds[order], places[order]
+    seeds, places, spans = seeds[order], places[order], spans[order]
     begins = np.concatenate([[True], (seeds[1:] != seeds[:-1]) | (np.diff(places) >= SHORTEST)])
     part = (places - places[begins][np.cumsum(begins) - 1]) // SHORTEST
     kept = begins | np.concatenate([[True], part[1:] != part[:-1]])
-    return seeds[kept], places[kept]
+    return seeds[kept], places[kept], spans[kept]
 
 
 def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [find_seeds(np.frombuffer(w, np.uint32)) for w in batch.column("words").to_pylist()]
-        rows = np.repeat(batch.column("row").to_numpy(), [len(s) for s, _ in found])
+        rows = np.repeat(batch.column("row").to_numpy(), [len(f[0]) for f in found])
+        seeds, places, spans = (np.concatenate([np.empty(0, kind), *(f[i] for f in found)])
+                                for i, kind in enumerate((_U64, np.int64, np.int64)))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate([np.empty(0, _U64), *(s for s, _ in found)]).view(np.int64)), pa.array(rows),
-             pa.array(np.concatenate([np.empty(0, np.int64), *(p for _, p in found)]).astype(np.int32))],
-            names=["seed", "row", "at"])
+            [pa.array(seeds.view(np.int64)), pa.array(rows), pa.array(places.astype(np.int32)),
+             pa.array(spans.astype(np.int32))], names=["seed", "row", "at", "span"])
 
 
 def chain_seeds(at: list[int], other_at: list[int]) -> list[list[int]]:
@@ -147,7 +159,11 @@ def chain_seeds(at: list[int], other_at: list[int]) -> list[list[int]]:
 
 def _chains(table: pa.Table) -> pa.Table:
     """Chain the seeds of each pair of rows."""
-    row, other, at, other_at = (table.column(n).to_numpy() for n in ("row", "other", "at", "other_at"))
+    row, other, at, other_at, span, other_span = (
+        table.column(n).to_numpy() for n in ("row", "other", "at", "other_at", "span", "other_span"))
+    pair = span > 0
+    row, other, at, other_at = (np.concatenate([x, x[pair] + more]) for x, more in (
+        (row, 0), (other, 0), (at, span[pair]), (other_at, other_span[pair])))
     order = np.lexsort((-other_at, at, other, row))
     row, other, at, other_at = (x[order] for x in (row, other, at, other_at))
     new = np.concatenate([[True], np.any([x[1:] != x[:-1] for x in (row, other, at, other_at)], axis=0)])
@@ -185,6 +201,21 @@ def _run(a: np.ndarray, b: np.ndarray) -> int:
     return int(apart[0]) if len(apart) else size
 
 
+def _reach(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
+    """How far two texts go on alike, over edits of up to three words that four times as many equal ones follow."""
+    i = j = _run(a, b)
+    while True:
+        for skip, other_skip in _SKIPS:
+            x, y = a[i + skip:], b[j + other_skip:]
+            if len(x) and len(y) and x[0] == y[0]:
+                run = _run(x, y)
+                if run >= max(SEED_WORDS, 4 * max(skip, other_skip)):
+                    i, j = i + skip + run, j + other_skip + run
+                    break
+        else:
+            return i, j
+
+
 def align_chain(a: np.ndarray, b: np.ndarray, at: list[int], other_at: list[int],
                 least_match: float) -> list[tuple[int, int, int, int, float]]:
     """The stretches along a chain of seeds that match well enough: start and end in both texts, and the match.
@@ -196,8 +227,8 @@ def align_chain(a: np.ndarray, b: np.ndarray, at: list[int], other_at: list[int]
     while parts:
         first, last = parts.pop()
         a0, a1, b0, b1 = at[first], at[last - 1] + SEED_WORDS, other_at[first], other_at[last - 1] + SEED_WORDS
-        left, right = _run(a[:a0][::-1], b[:b0][::-1]), _run(a[a1:], b[b1:])
-        a0, b0, a1, b1 = a0 - left, b0 - left, a1 + right, b1 + right
+        left, right = _reach(a[:a0][::-1], b[:b0][::-1]), _reach(a[a1:], b[b1:])
+        a0, b0, a1, b1 = a0 - left[0], b0 - left[1], a1 + right[0], b1 + right[1]
         if a1 - a0 < SHORTEST:
             continue
         match = common_words(a[a0:a1], b[b0:b1]) / max(a1 - a0, b1 - b0)
@@ -262,11 +293,12 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     texts = materialize(rows.mapInArrow(_encode, T.StructType().add("id", id_type).add("words", T.BinaryType()))
                         .withColumn("row", F.monotonically_increasing_id()), "passage-texts", codec="zstd")
-    seeds = texts.select("row", "words").mapInArrow(_seeds, "seed long, row long, at int")
+    seeds = texts.select("row", "words").mapInArrow(_seeds, "seed long, row long, at int, span int")
     shared = materialize(
-        seeds.groupBy("seed").agg(F.min(F.struct("row", "at")).alias("first"), F.max("row").alias("last"))
-        .filter("last > first.row").select("seed", F.col("first.row").alias("other"), F.col("first.at").alias("other_at")),
-        "passage-seeds")
+        seeds.groupBy("seed").agg(F.min(F.struct("row", "at", "span")).alias("first"), F.max("row").alias("last"))
+        .filter("last > first.row").select(
+            "seed", *[F.col(f"first.{old}").alias(new) for old, new in
+                      (("row", "other"), ("at", "other_at"), ("span", "other_span"))]), "passage-seeds")
     pairs = materialize(seeds.join(shared, "seed").filter("row != other").drop("seed"), "passage-pairs")
 
     def grouped(df: DataFrame, count: int) -> DataFrame:

@@ -355,3 +355,19 @@ def test_every_copy_within_a_document_is_listed(spark):
             (2, f"{prose(3, 30)} {text} {prose(4, 200)} {text} {prose(5, 40)} {run}")]
     got = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
     assert {(r.id, r.passage_start, r.passage_end) for r in got} == {(2, 30, 170), (2, 370, 510), (2, 550, 700)}
+
+
+def test_edited_passages_of_common_phrases(spark):
+    """Every twentieth word is changed, and each phrase in between was seen in a document of its own before."""
+    rows, first, second = [], [], []
+    for i in range(30):
+        text = prose(i, 120).split()
+        rows += [(len(rows), f"{prose(1000 + 10 * i + k, 9)} {' '.join(text[20 * k + 1:20 * k + 20][part])} {prose(2000 + 10 * i + k, 9)}")
+                 for k in range(6) for part in (slice(0, 11), slice(8, 19))]
+        first.append((1000 + i, f"{prose(3000 + i, 40)} {' '.join(text)} {prose(4000 + i, 40)}"))
+        edited = [f"new{j}" if j % 20 == 0 else word for j, word in enumerate(text)]
+        second.append((2000 + i, f"{prose(5000 + i, 40)} {' '.join(edited)} {prose(6000 + i, 40)}"))
+    docs = spark.createDataFrame([*rows, *first, *second], "doc_id long, text string").coalesce(1)
+    found = {r.id for r in passages.shared_passages(docs).collect() if r.other_id == r.id - 1000 and
+             r.passage_end - r.passage_start >= 100}
+    assert len(found) >= 29
