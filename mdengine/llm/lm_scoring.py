@@ -220,7 +220,7 @@ def _score(order: int, strength: float, seen: int, distinct: int, result: pa.Sch
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text",
-                order: int = 2, strength: float = 80.0) -> DataFrame:
+                order: int = 3, strength: float = 80.0) -> DataFrame:
     """Score every text with a model of the texts for which ``training`` holds.
 
     Returns one row per input row: the id, ``training``, ``n_tokens`` (words and

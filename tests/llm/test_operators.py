@@ -89,6 +89,13 @@ def test_scores_equal_a_walk_through_dictionaries(spark):
         assert got[i].n_known == sum(counts[(w,)] > 0 for w in doc)
 
 
+def test_the_model_looks_two_words_back(spark):
+    texts = ["a b c", "x b d"] * 20 + ["a b c", "a b d"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.score for r in lm_scoring.score_texts(docs, F.col("doc_id") < 40).collect()}
+    assert got[40] > got[41] + 0.1
+
+
 def test_draws_follow_the_poisson_distribution(spark):
     for mean in (0.4, 6.0, 40.0):
         row = spark.range(20_000).select(mixing.poisson(F.lit(mean), F.col("id")).alias("n")).agg(
