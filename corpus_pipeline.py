@@ -24,8 +24,13 @@ END_ID = 1
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognizable language: null texts and those without a letter."""
-    found = predict_language(docs, learn_prototypes(docs))
+    """Drop documents without a recognizable language: null texts and those without a letter.
+
+    Where no document names its language there is nothing to compare with, and all others stay."""
+    prototypes = learn_prototypes(docs)
+    if not prototypes:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = predict_language(docs, prototypes)
     return found.filter(F.col("lang_pred") != NO_LANGUAGE).select(*docs.columns)
 
 
