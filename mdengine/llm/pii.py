@@ -47,7 +47,10 @@ _DIGIT_WORD = "(?:" + "|".join(DIGIT_WORDS) + ")"
 _DIGIT_RUN = re.compile(rf"(?i)(?<![a-z])(?:{_DIGIT_WORD}|[0-9])(?:[ ,.-]{{1,2}}(?:{_DIGIT_WORD}|[0-9])(?![a-z]))+")
 _DIGIT_ITEM = re.compile(rf"(?i){_DIGIT_WORD}|[0-9]|\W+")
 _BRACKETED = re.compile(r"(?i) ?[\[({<] ?(at|dot|@|\.) ?[\])}>] ?")
-_SPOKEN_ADDRESS = re.compile(rf"(?i)(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{{1,64}} at (?:{_NAME} dot ){{1,4}}(?:{'|'.join(TOP_DOMAINS)})\b")
+_USER = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}(?: dot [A-Za-z0-9._%+-]{1,64}){0,4}"
+# After an "@", any ending counts.
+_SPOKEN_ADDRESS = re.compile(rf"(?i){_USER}(?:@{_NAME}(?:(?: dot |\.){_NAME})+| at (?:{_NAME} dot ){{1,4}}(?:{'|'.join(TOP_DOMAINS)})\b)")
+_SPOKEN_POINT = re.compile(r"(?i)(?<=[0-9]) dot (?=[0-9])")
 _HINT = re.compile(rf"[\[({{<] ?(?:at|dot|@|\.) ?[\])}}>]| dot |[ ,.-]{_DIGIT_WORD}(?![a-z])")
 
 
@@ -124,9 +127,15 @@ def _spelled_digits(text: str) -> list[tuple[int, int, str]]:
     return edits
 
 
+def _bracketed(text: str) -> list[tuple[int, int, str]]:
+    """Signs in brackets: ``@``, and points as the word, which is then read like a spoken one."""
+    return [(*m.span(), "@" if m[1].lower() in ("at", "@") else " dot ") for m in _BRACKETED.finditer(text)]
+
+
 def _at_and_dot(text: str) -> list[tuple[int, int, str]]:
+    """Spoken signs in addresses and between numbers."""
     sign = {"at": "@", "dot": "."}
-    edits = [(*m.span(), sign.get(m[1].lower(), m[1])) for m in _BRACKETED.finditer(text)]
+    edits = [(*m.span(), ".") for m in _SPOKEN_POINT.finditer(text)]
     for address in _SPOKEN_ADDRESS.finditer(text):
         edits += [(address.start() + m.start(), address.start() + m.end(), sign[m[1].lower()])
                   for m in re.finditer(r"(?i) (at|dot) ", address[0])]
@@ -148,6 +157,7 @@ def find_all(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, int
         return plain, []
     new = Rewriter(text.translate(str.maketrans(strange)) if strange else text)
     new.replace(_spelled_digits(new.text))
+    new.replace(_bracketed(new.text))
     new.replace(_at_and_dot(new.text))
     if new.text == text:
         return plain, []

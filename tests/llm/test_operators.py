@@ -141,6 +141,15 @@ def test_disguised_personal_data(text, kind):
         assert text[start:end].strip() == text[start:end] != ""
 
 
+@pytest.mark.parametrize("hidden, kind", [
+    ("jo dot doe at mail dot example dot com", "email"), ("jo (at) example dot com", "email"),
+    ("jo@example dot com", "email"), ("jo [at] example dot ca", "email"), ("jo@mail dot example dot jp", "email"),
+    ("jo at example (dot) com", "email"), ("jo {at} example [dot] museum", "email"),
+    ("10 dot 0 dot 0 dot 1", "ip"), ("10 [dot] 0 [dot] 0 [dot] 1", "ip")])
+def test_disguised_personal_data_is_covered_whole(hidden, kind):
+    assert pii.find_all(f"write to {hidden}, or") == ([], [(kind, 9, 9 + len(hidden))])
+
+
 def test_prose_is_left_alone():
     text = "We met at noon. One, two, three dots; look at the dot on the map at seven. Version 1.2.3 of 2024-01-02."
     assert pii.find_all(text) == ([], [])
