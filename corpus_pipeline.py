@@ -37,17 +37,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates.
 
-    Of rows that repeat an id one stays; rows without an id all stay."""
-    groups = near_duplicates(docs, shingle=4, radius=4)
-    ids = materialize(groups.groupBy("doc_id").agg(F.min("component_id").alias("first"), F.count(F.lit(1)).alias("rows")),
-                      "pipeline-groups")
+    Different texts that share an id are documents of their own; rows without an id all stay."""
+    text_hash = F.xxhash64("text")
+    key = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", text_hash.alias("text_hash")))
+    groups = near_duplicates(docs.select(key.alias("key"), "text"), shingle=4, radius=4, id_col="key")
+    keys = materialize(groups.groupBy("key.doc_id", "key.text_hash").agg(
+        F.first(F.col("component_id") < F.col("key")).alias("later"), F.count(F.lit(1)).alias("rows")), "pipeline-groups")
+    same = lambda other: (docs["doc_id"] == other["doc_id"]) & (text_hash == other["text_hash"])
     # Stored alone: where few are dropped, the texts need no shuffle.
-    dropped = materialize(ids.filter("first < doc_id").select("doc_id"), "pipeline-dropped")
-    kept = docs.join(dropped, "doc_id", "left_anti")
-    repeated = ids.filter("first = doc_id and rows > 1").select("doc_id")
+    dropped = materialize(keys.filter("later").select("doc_id", "text_hash"), "pipeline-dropped")
+    repeated = keys.filter("not later and rows > 1").select("doc_id", "text_hash")
+    kept = docs.join(dropped, same(dropped), "left_anti")
     if not repeated.isEmpty():
-        kept = kept.join(repeated, "doc_id", "left_anti").unionByName(
-            docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+        kept = kept.join(repeated, same(repeated), "left_anti").unionByName(
+            docs.join(repeated, same(repeated), "left_semi").dropDuplicates(["doc_id", "text"]))
     return kept.select(*docs.columns)
 
 

@@ -12,3 +12,12 @@ def test_texts_stay_where_no_language_is_given(spark):
     docs = spark.createDataFrame([(i, t, None, "a", 1) for i, t in enumerate(texts)], SCHEMA)
     kept = corpus_pipeline.keep_known_languages(spark, docs, "")
     assert sorted(r.doc_id for r in kept.collect()) == [0, 4, 5]
+
+
+def test_different_texts_that_share_an_id_are_judged_apart(spark):
+    text, other, third = (" ".join(f"{name}{i}" for i in range(60)) for name in ("word", "other", "third"))
+    rows = [(1, text), (2, text), (2, other), (3, third), (3, third), (4, other), (None, text), (None, text)]
+    docs = spark.createDataFrame([(i, t, "en", "a", 1) for i, t in rows], SCHEMA)
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted(
+        [(1, text), (2, other), (3, third), (0, text), (0, text)])
