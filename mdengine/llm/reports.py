@@ -12,12 +12,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from .language import learn_prototypes, predict_language
 from .lm_scoring import score_texts
 from .mixing import mix_sources, tempered_weights
 from .packing import pack_documents
 from .passages import shared_passages
 from .pii import KINDS, find_personal_data
+from .quality_model import describe_texts, learn_quality, score_quality
 from .quality_rules import judge_quality
 from .simhash import near_duplicates
 from .topk import top_inner_products
@@ -31,6 +33,9 @@ URL_RULES = [
     ("com", "/de/", BLOCK),
 ]
 
+LEAST_QUALITY = 0.3
+"""Texts with this chance of being good, or a higher one, count as good."""
+
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
@@ -127,3 +132,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     found = shared_passages(_read(spark, data_dir, "documents").select("doc_id", "text"))
     return found.withColumnsRenamed({"id": "doc_id", "other_id": "other_doc_id"}).select(
         "doc_id", "passage_start", "passage_end", "start", "end", "other_doc_id", "other_start", "other_end", "match")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good every document is, by trees that learned from four fifths of the labelled ones."""
+    held_out = fold("doc_id", 5) == 0
+    described = materialize(describe_texts(_read(spark, data_dir, "documents").select("doc_id", "text")), "quality-statistics")
+    labels = _read(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    trees = learn_quality(described.filter(~held_out).join(labels, "doc_id"))
+    score = F.col("quality_score")
+    return score_quality(described, trees).select(
+        "doc_id", held_out.alias("held_out"), score.alias("score"), (score >= LEAST_QUALITY).cast("int").alias("predicted"))
