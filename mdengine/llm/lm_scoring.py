@@ -84,6 +84,15 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield block()
 
 
+def pack_sorted(values: np.ndarray) -> bytes:
+    """Sorted numbers as their differences, whose upper bytes are mostly zero."""
+    return pack_numbers(np.diff(values, prepend=values.dtype.type(0)))
+
+
+def unpack_sorted(data: bytes, dtype: type) -> np.ndarray:
+    return np.cumsum(unpack_numbers(data, dtype), dtype=dtype)
+
+
 class BlockNgrams:
     """The n-grams that end at each token of a block, as numbers local to the block.
 
@@ -128,7 +137,7 @@ def _requests(order: int, shards: int):
                         "level": pa.array([level] * len(parts), pa.int32()),
                         "shard": pa.array([i for i, _, _ in parts], pa.int32()),
                         "block": pa.array([row["block"]] * len(parts), pa.int64()),
-                        "hashes": pa.array([pack_numbers(distinct[a:b]) for _, a, b in parts], pa.binary()),
+                        "hashes": pa.array([pack_sorted(distinct[a:b]) for _, a, b in parts], pa.binary()),
                         "counts": pa.array([pack_numbers(counts[a:b]) for _, a, b in parts], pa.binary())})
     return run
 
@@ -138,7 +147,7 @@ def _add_up(table: pa.Table) -> pa.Table:
 
     One more row, with no block, has the number of distinct n-grams and tokens seen."""
     rows = table.to_pylist()
-    hashes = [unpack_numbers(r["hashes"], _U64) for r in rows]
+    hashes = [unpack_sorted(r["hashes"], _U64) for r in rows]
     distinct, index = np.unique(np.concatenate(hashes), return_inverse=True)
     counts = np.concatenate([unpack_numbers(r["counts"], np.uint32) for r in rows])
     totals = np.bincount(index, weights=counts, minlength=len(distinct)).astype(_I64)

@@ -16,6 +16,7 @@ from collections.abc import Iterator
 from functools import cache
 from unicodedata import is_normalized
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -88,7 +89,7 @@ def best_two_fit(lengths: list[int], capacity: int) -> list[list[int]]:
 
 
 class WordIds(dict):
-    """The ids of words as little-endian 32-bit numbers, each word encoded once.
+    """The ids of words as little-endian numbers of ``width`` bytes, each word encoded once.
 
     For byte-level tokenizers that lower-case texts and keep letters apart from
     other signs.  A lower-case word of letters alone then goes straight to the
@@ -97,8 +98,9 @@ class WordIds(dict):
 
     SIGNS = b"!\"#$%&'()*+,-./:;=?@[\\]^_`{|}~"
 
-    def __init__(self, vocabulary: str):
+    def __init__(self, vocabulary: str, width: int):
         super().__init__()
+        self.width = width
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.merges = self.tokenizer.model.tokenize
         self.byte_form = cache(lambda char: ByteLevel(add_prefix_space=False, use_regex=False)
@@ -115,7 +117,7 @@ class WordIds(dict):
                 tokens = [t.id for t in self.merges("".join(map(self.byte_form, lower)))]
             else:
                 tokens = self.tokenizer.encode(text, add_special_tokens=False).ids
-            ids = b"".join(i.to_bytes(4, "little") for i in tokens)
+            ids = b"".join(i.to_bytes(self.width, "little") for i in tokens)
         self[word] = ids
         return ids
 
@@ -128,15 +130,15 @@ class WordIds(dict):
 
 
 @cache
-def _word_ids(vocabulary: str) -> WordIds:
+def _word_ids(vocabulary: str, width: int) -> WordIds:
     """One cache of words for all tasks of a Python worker."""
-    return WordIds(vocabulary)
+    return WordIds(vocabulary, width)
 
 
-def _pieces(vocabulary: str, capacity: int, end_id: int, groups: int):
+def _pieces(vocabulary: str, width: int, capacity: int, end_id: int, groups: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = _word_ids(vocabulary).of
-        end, copies = end_id.to_bytes(4, "little"), defaultdict(int)
+        ids_of = _word_ids(vocabulary, width).of
+        end, copies = end_id.to_bytes(width, "little"), defaultdict(int)
         for batch in batches:
             for first in range(0, batch.num_rows, 256):
                 part = batch.slice(first, 256)
@@ -145,9 +147,9 @@ def _pieces(vocabulary: str, capacity: int, end_id: int, groups: int):
                     ids = ids_of(text or "") + end
                     # Equal rows go to one group after the other; which is which makes no difference.
                     group, copies[key] = (key + copies[key]) % groups, copies[key] + 1
-                    for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
+                    for piece, start in enumerate(range(0, len(ids), width * capacity)):
                         rows.append(row)
-                        pieces.append((group, piece, start // 4, ids[start:start + 4 * capacity]))
+                        pieces.append((group, piece, start // width, ids[start:start + width * capacity]))
                 group, piece, start, ids = zip(*pieces)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id").take(pa.array(rows)), pa.array(group, pa.int64()), pa.array(piece, pa.int32()),
@@ -156,10 +158,11 @@ def _pieces(vocabulary: str, capacity: int, end_id: int, groups: int):
     return run
 
 
-def _pack(capacity: int, result: pa.Schema):
+def _pack(width: int, capacity: int, result: pa.Schema):
     def run(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        lengths = [len(v) // 4 for v in table.column("ids").to_pylist()]
+        ids = [np.frombuffer(v, f"<u{width}").astype("<u4") for v in table.column("ids").to_pylist()]
+        lengths = list(map(len, ids))
         group, sequence, offset = table.column("group")[0].as_py(), [0] * len(lengths), [0] * len(lengths)
         for number, places in enumerate(best_two_fit(lengths, capacity)):
             at = 0
@@ -168,7 +171,7 @@ def _pack(capacity: int, result: pa.Schema):
                 at += lengths[place]
         return pa.Table.from_arrays(
             [table.column("id"), table.column("piece"), table.column("start"), pa.array(lengths, pa.int64()),
-             table.column("ids"), pa.array(sequence, pa.int64()), pa.array(offset, pa.int64())], schema=result)
+             pa.array([v.tobytes() for v in ids], pa.binary()), pa.array(sequence, pa.int64()), pa.array(offset, pa.int64())], schema=result)
     return run
 
 
@@ -185,15 +188,18 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
     no rows.  For the tokenizers that fit, see :class:`WordIds`.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
-        vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
+        text = file.read()
+    vocabulary = docs.sparkSession.sparkContext.broadcast(text)
+    # Two bytes hold a token on its way to its sequence if no id is larger.
+    width = 2 if max(end_id, *Tokenizer.from_str(text).get_vocab().values()) < 1 << 16 else 4
     id_type = docs.schema[id_col].dataType
     groups = max(1, math.ceil(docs.count() / GROUP_ROWS))
     key = F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.length(text_col)), 8)
     rows = docs.select(F.col(id_col).alias("id"), key.alias("key"), F.col(text_col).cast("string").alias("text"))
     pieces = rows.mapInArrow(
-        lambda batches: _pieces(vocabulary.value, capacity, end_id, groups)(batches),
+        lambda batches: _pieces(vocabulary.value, width, capacity, end_id, groups)(batches),
         T.StructType().add("id", id_type).add("group", "long").add("piece", "integer").add("start", "long")
         .add("ids", "binary"))
     schema = (T.StructType().add(id_col, id_type).add("piece", "integer").add("start", "long").add("length", "long")
               .add("ids", "binary").add("sequence_id", "long").add("offset", "long"))
-    return pieces.groupBy("group").applyInArrow(_pack(capacity, to_arrow_schema(schema)), schema)
+    return pieces.groupBy("group").applyInArrow(_pack(width, capacity, to_arrow_schema(schema)), schema)

@@ -17,8 +17,9 @@ from collections.abc import Iterator
 from functools import cache
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -196,18 +197,28 @@ def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return rows.withColumn("_text", F.col(text_col).cast("string")).mapInArrow(_spans, schema)
 
 
-def mask(text: Column, spans: Column) -> Column:
+def mask(text: str, spans: list[tuple[str, int, int]]) -> str:
     """``text`` with every span replaced by its kind in angle brackets, such as ``<email>``.
 
-    Where spans overlap, the first one's kind stands for the part they share."""
-    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
-
-    def step(state: Column, span: Column) -> Column:
-        seen = span["start"] < state["at"]
-        put = F.concat(state["out"], F.substring(text, state["at"] + 1, span["start"] - state["at"]),
-                       F.lit("<"), span["kind"], F.lit(">"))
-        return F.struct(F.when(seen, state["out"]).otherwise(put).alias("out"),
-                        F.greatest(state["at"], span["end"]).alias("at"))
-    masked = F.aggregate(spans, start, step)
-    return F.when(F.size(spans) == 0, text).otherwise(
-        F.concat(masked["out"], F.substring(text, masked["at"] + 1, F.length(text))))
+    Where spans overlap, the first one's kind stands for all they cover together."""
+    parts, at = [], 0
+    for kind, start, end in sorted(spans, key=lambda s: s[1:]):
+        if start >= at:
+            parts += [text[at:start], f"<{kind}>"]
+        at = max(at, end)
+    return "".join([*parts, text[at:]])
+
+
+def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """Put its kind in place of all personal data in every text, disguised forms included.
+
+    Other columns and their order stay.  A null or empty text stays as it is, and so do
+    texts without personal data; repeated rows are each masked; an empty table stays empty."""
+    place = docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [text and mask(text, sum(find_all(text), [])) for text in batch.column(place).to_pylist()]
+            yield batch.set_column(place, batch.schema.names[place], pa.array(texts, pa.string()))
+    return docs.withColumn(text_col, F.col(text_col).cast("string")).mapInArrow(
+        run, T.StructType([T.StructField(f.name, T.StringType()) if f.name == text_col else f for f in docs.schema.fields]))

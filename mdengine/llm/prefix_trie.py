@@ -301,9 +301,9 @@ def prefix_trie(turns: DataFrame, branches: DataFrame | None = None, id_col: str
         F.count_if((top <= depth + 1) & (F.col("length") > depth)).alias("n_children"),
         F.count_if("leaf").alias("n_leaves"), F.sum(distinct).alias("distinct"))
     found = (nodes.drop("leaf").join(below, ["hash0", "hash1"]).join(_ends(rows), ["hash0", "hash1"], "left")
-             .join(chains.select("conv", "top").join(parents.select("conv", "parent"), "conv", "left"), "conv"))
+             .join(parents.select("conv", F.col("top").alias("depth"), "parent"), ["conv", "depth"], "left"))
     return found.select(
         F.col("conv").alias(id_col), F.col("depth"),
-        F.when(F.col("depth") > top, F.col("conv")).otherwise(F.col("parent")).alias("parent_id"),
+        F.when(F.col("depth") > 0, F.coalesce("parent", "conv")).alias("parent_id"),
         "n_convs", "n_children", "n_leaves", (F.col("below") - F.col("distinct")).alias("saved_bytes"),
         F.coalesce("ends_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("ends_sha256"))

@@ -182,8 +182,9 @@ def learn_quality(labelled: DataFrame, label_col: str = "label", sample_rows: in
         rows = rows.filter(F.pmod(F.xxhash64("statistics"), F.lit(1_000_000)) < int(share * 1_000_000))
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        if table.num_rows:
+        batches = [batch for batch in batches if batch.num_rows]
+        if batches:
+            table = pa.Table.from_batches(batches)
             values = table.column("statistics").combine_chunks().flatten().to_numpy()
             order = np.lexsort([*values.reshape(table.num_rows, -1).T, table.column("label").to_numpy()])
             trees = grow_trees(values.reshape(table.num_rows, -1)[order], table.column("label").to_numpy()[order])

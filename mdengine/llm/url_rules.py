@@ -24,60 +24,59 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
 
+_BITS_PER_KEY = 12
+_HASHES = 5
+
+
 @dataclass
 class BloomFilter:
-    """Bits in 64-bit words, and how to look up a key."""
+    """Bits in 64-bit words.  All bits of a key lie in one word, so a lookup reads one place."""
 
     words: list[int]
-    size: int
-    hashes: int
     level: int
 
     def has(self, key: Column) -> Column:
-        words = F.array(*map(F.lit, self.words)).cast("array<bigint>")
-        return reduce(Column.__and__, (F.getbit(F.get(words, (p / 64).cast("int")), (p % 64).cast("int")) == 1
-                                       for p in _positions(key, self.size, self.hashes, self.level)))
+        # One text in the plan, which the optimizer turns into an array once.
+        words = F.split(F.lit(",".join(map(str, self.words))), ",").cast("array<bigint>")
+        place, bits = _place_and_bits(key, len(self.words), self.level)
+        return F.get(words, place).bitwiseAND(bits) == bits
 
 
-def _positions(key: Column, size: int, hashes: int, level: int) -> list[Column]:
-    return [F.pmod(F.xxhash64(key, F.lit(level), F.lit(i)), F.lit(size).cast("long")) for i in range(hashes)]
+def _place_and_bits(key: Column, words: int, level: int) -> tuple[Column, Column]:
+    mixed = F.xxhash64(key, F.lit(level), F.lit(1))
+    return (F.pmod(F.xxhash64(key, F.lit(level), F.lit(0)), F.lit(words).cast("long")).cast("int"),
+            F.get(F.transform(F.array(mixed), lambda m: reduce(Column.bitwiseOR, (
+                F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(m, 6 * i).bitwiseAND(F.lit(63)).cast("int"))
+                for i in range(_HASHES)))), F.lit(0)))
 
 
-def build_filter(keys: DataFrame, count: int, error: float, level: int) -> BloomFilter:
-    """A filter of the ``key`` column that is wrong about other keys with probability ``error``.
+def build_filter(keys: DataFrame, count: int, level: int = 0, most_words: int = 1 << 22) -> BloomFilter:
+    """A filter of the ``key`` column that is seldom wrong about other keys.
 
-    Only its words reach the driver: a few bytes per listed key."""
-    bits = -math.log(error) / math.log(2) ** 2
-    size = max(64, math.ceil(count * bits / 64) * 64)
-    hashes = max(1, round(bits * math.log(2)))
-    places = keys.select(F.explode(F.array(*_positions(F.col("key"), size, hashes, level))).alias("place"))
-    held = places.select((F.col("place") / 64).cast("long").alias("id"),
-                         F.expr("shiftleft(1L, cast(place % 64 as int))").alias("bits"))
-    words = [0] * (size // 64)
-    for row in held.groupBy("id").agg(F.bit_or("bits").alias("bits")).collect():
-        words[row["id"]] = row["bits"]
-    return BloomFilter(words, size, hashes, level)
+    Only its words reach the driver: some bits per listed key, ``most_words`` at most.
+    Beyond that, the filter is wrong more often."""
+    words = [0] * min(most_words, max(1, math.ceil(count * _BITS_PER_KEY / 64)))
+    place, bits = _place_and_bits(F.col("key"), len(words), level)
+    for row in keys.select(place.alias("place"), bits.alias("bits")).groupBy("place").agg(F.bit_or("bits").alias("bits")).collect():
+        words[row["place"]] = row["bits"]
+    return BloomFilter(words, level)
 
 
 class Cascade:
     """Exact membership in a list, for every key in ``universe``."""
 
-    def __init__(self, listed: DataFrame, universe: DataFrame, universe_size: int):
+    def __init__(self, listed: DataFrame, universe: DataFrame):
         inside = materialize(listed.select("key").distinct(), "url-listed")
-        count = inside.count()
+        count, outside = inside.count(), universe
         self.filters: list[BloomFilter] = []
-        if not count:
-            return
-        outside = universe
-        error = min(0.5, count / max(1, universe_size))
         while count:
             level = len(self.filters)
-            self.filters.append(build_filter(inside, count, error, level))
-            passed = outside.filter(self.filters[-1].has(F.col("key"))).distinct()
+            self.filters.append(build_filter(inside, count, level))
+            passed = outside.filter(self.filters[-1].has(F.col("key")))
             if level == 0:
                 passed = passed.join(inside, "key", "left_anti")
             passed = materialize(passed, f"url-passed{level}")
-            inside, outside, count, error = passed, inside, passed.count(), 0.5
+            inside, outside, count = passed, inside, passed.count()
 
     def has(self, key: Column) -> Column:
         answer = F.lit(False)
@@ -120,9 +119,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", otherwi
     host, path = url_parts(F.col(url_col))
     rows = pages.withColumns({"_host": host, "_path": path}).drop("host", "path", "rule", "verdict").withColumnsRenamed(
         {"_host": "host", "_path": "path"})
-    universe = rows.select("host", "path").distinct().select(F.explode(_keys(lengths)).alias("key"))
-    size = universe.count()
-    lists = {v: Cascade(listed.filter(F.col("verdict") == v), universe, size) for v in (BLOCK, ALLOW)}
+    universe = materialize(rows.select(F.explode(_keys(lengths)).alias("key")).distinct(), "url-universe")
+    lists = {v: Cascade(listed.filter(F.col("verdict") == v), universe) for v in (BLOCK, ALLOW)}
 
     def fitting(key: Column) -> Column:
         verdict = F.when(lists[BLOCK].has(key), F.lit(BLOCK)).when(lists[ALLOW].has(key), F.lit(ALLOW))

@@ -160,10 +160,12 @@ def test_long_runs_take_time_in_proportion():
 
 
 def test_mask(spark):
-    docs = spark.createDataFrame([("see 10.0.0.1 or a@b.cd",), ("none",)], "text string")
-    found = pii.find_personal_data(docs)
-    assert [r[0] for r in found.select(pii.mask(F.col("text"), F.col("plain_spans"))).collect()] == [
-        "see <ip> or <email>", "none"]
+    texts = {"see 10.0.0.1 or a@b.cd": "see <ip> or <email>", "none": "none", "": "", None: None,
+             "jo at ex dot com, 10.0.0.1 ": "<email>, <ip> "}
+    docs = spark.createDataFrame([(1, t, t) for t in texts], "n int, text string, before string")
+    masked = pii.mask_personal_data(docs)
+    assert masked.columns == docs.columns and {r.before: r.text for r in masked.collect()} == texts
+    assert pii.mask("abcdef", [("ip", 3, 5), ("email", 1, 4)]) == "a<email>f"
 
 
 def test_search_is_exact_with_ties_and_large_values(spark):
@@ -291,7 +293,7 @@ def test_url_rules_by_hand(spark):
 def test_cascade_has_no_mistakes(spark):
     universe = spark.range(30_000).select(F.col("id").cast("string").alias("key"))
     listed = universe.filter("key % 7 = 0")
-    cascade = url_rules.Cascade(listed, universe, 30_000)
+    cascade = url_rules.Cascade(listed, universe)
     assert len(cascade.filters) > 1
     assert universe.filter(cascade.has(F.col("key")) != (F.col("key") % 7 == 0)).count() == 0
 
