@@ -8,7 +8,9 @@ Scale notes
   assembly (``has_children``), so paths that end in raw materials -- including
   a hot component used by a large share of all items -- never enter the
   shuffle.  Adaptive execution still splits any skewed partition that remains.
-* Paths are never merged: each path carries its own quantity and cost.
+* Listed paths are never merged: each path carries its own quantity and cost.
+  Reports that only add up costs use :func:`merged_paths`, where equal paths
+  are one row with a count, so shared sub-assemblies do not multiply rows.
 * Quantities are exact decimals.  ``decimal(24,6) * decimal(13,3)`` fits the
   38-digit limit, so each step is exact before it is rounded half-up to
   6 places.
@@ -19,6 +21,8 @@ Scale notes
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -100,7 +104,7 @@ def _extend(frontier: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def explode(edges: DataFrame, max_depth: int = 5, qty: Column | None = None,
-            keep_flag: bool = False) -> DataFrame:
+            keep_flag: bool = False, roots: DataFrame | None = None) -> DataFrame:
     """Multi-level explosion of at most ``max_depth`` levels.
 
     Every edge is a level-1 path rooted at its parent -- every BOM parent is a
@@ -111,7 +115,8 @@ def explode(edges: DataFrame, max_depth: int = 5, qty: Column | None = None,
     cycle repeats until ``max_depth``.  A null quantity stays null downstream.
 
     ``qty`` overrides the per-edge quantity (for example scrap-adjusted);
-    ``keep_flag`` keeps ``has_children`` for leaf analysis.
+    ``keep_flag`` keeps ``has_children`` for leaf analysis; ``roots`` (one column
+    ``root_material``) explodes only those parents.
 
     The flagged edges and every intermediate level are stored in the checkpoint
     folder: level L is one join of the stored level L-1 with the stored edges,
@@ -121,28 +126,63 @@ def explode(edges: DataFrame, max_depth: int = 5, qty: Column | None = None,
     if max_depth < 1:
         raise ValueError("max_depth must be at least 1")
     edge_qty = F.col("quantity") if qty is None else qty
-    extendable = {"extendable": F.count_if(F.col("has_children"))}
     flagged, seen = materialize_counted(
         with_assembly_flag(edges).select(
             "bom_number", "parent_material", "component_material",
             edge_qty.alias("_edge_qty"), "is_phantom", "has_children"),
-        "bom-edges", extendable)
-    # Level 1 is a projection of the stored edges and the last level is read
-    # once, so neither needs storing.
-    level = _level_one(flagged)
+        "bom-edges", _extendable())
+    # Level 1 is a projection of the stored edges and needs no storing.
+    first = _level_one(flagged)
+    if roots is not None:
+        first = first.join(roots, "root_material", "left_semi")
+    paths = _all_levels(first, lambda level: _extend(level, flagged), seen, max_depth, "bom-level")
+    cols = PATH_COLUMNS + (["has_children"] if keep_flag else [])
+    return paths.select(*cols)
+
+
+def _extendable() -> dict[str, Column]:
+    return {"extendable": F.count_if(F.col("has_children"))}
+
+
+def _all_levels(level: DataFrame, extend: Callable[[DataFrame], DataFrame], seen: dict, max_depth: int,
+                tag: str) -> DataFrame:
+    """``level`` and all that follow from it, until none can be extended.  The
+    last one is read once, so it is not stored."""
     levels = [level]
     for depth in range(2, max_depth + 1):
         if not seen["extendable"]:
             break
-        level = _extend(level, flagged)
+        level = extend(level)
         if depth < max_depth:
-            level, seen = materialize_counted(level, f"bom-level{depth}", extendable)
+            level, seen = materialize_counted(level, f"{tag}{depth}", _extendable())
         levels.append(level)
-    paths = levels[0]
-    for nxt in levels[1:]:
-        paths = paths.unionByName(nxt)
-    cols = PATH_COLUMNS + (["has_children"] if keep_flag else [])
-    return paths.select(*cols)
+    return reduce(DataFrame.unionByName, levels)
+
+
+def merged_paths(edges: DataFrame, max_depth: int = 5, qty: Column | None = None) -> DataFrame:
+    """The paths of :func:`explode`, equal ones counted instead of listed.
+
+    Paths are equal that have the same root, level, component, quantity and flags;
+    ``paths`` says how many there are.  Where sub-assemblies are shared, the number
+    of paths grows with every level, but that of distinct quantities hardly does."""
+    if max_depth < 1:
+        raise ValueError("max_depth must be at least 1")
+    ends = ["component_material", "is_phantom", "has_children"]
+    flagged, seen = materialize_counted(
+        with_assembly_flag(edges.withColumn("_edge_qty", F.col("quantity") if qty is None else qty))
+        .groupBy("parent_material", "_edge_qty", *ends).agg(F.count(F.lit(1)).alias("_ways")), "merged-edges", _extendable())
+    first = flagged.select(F.col("parent_material").alias("root_material"), F.lit(1).alias("bom_level"),
+                           F.col("_edge_qty").cast(QTY_TYPE).alias("extended_qty"), *ends, F.col("_ways").alias("paths"))
+
+    def extend(level: DataFrame) -> DataFrame:
+        above = level.filter("has_children").select(
+            "root_material", F.col("bom_level") + 1, F.col("component_material").alias("_via"), "extended_qty", "paths"
+        ).toDF("root_material", "bom_level", "_via", "_prev_qty", "_prev_paths")
+        quantity = F.round(F.col("_prev_qty") * F.col("_edge_qty"), 6).cast(QTY_TYPE)
+        return (above.join(flagged, above["_via"] == flagged["parent_material"])
+                .groupBy("root_material", "bom_level", quantity.alias("extended_qty"), *ends)
+                .agg(F.sum(F.col("_prev_paths") * F.col("_ways")).alias("paths")))
+    return _all_levels(first, extend, seen, max_depth, "merged-level")
 
 
 def cost_paths(paths: DataFrame, materials: DataFrame) -> DataFrame:
@@ -159,32 +199,57 @@ def cost_paths(paths: DataFrame, materials: DataFrame) -> DataFrame:
                          F.col("description").alias("component_description"),
                          "material_type", "lifecycle_status", "uom", "standard_cost_usd")
     joined = paths.join(m, paths["component_material"] == m["_mid"], "left")
-    cost = F.round(F.col("extended_qty") * F.coalesce(F.col("standard_cost_usd"),
-                                                      F.lit(0).cast("decimal(13,2)")), 2)
     return joined.select(
         "root_material", "bom_level", "parent_material", "component_material",
         "component_description", "material_type", "lifecycle_status",
         F.round("extended_qty", 4).cast("decimal(24,4)").alias("extended_qty"),
-        "uom", cost.cast("decimal(24,2)").alias("extended_cost_usd"), "is_phantom",
+        "uom", _extended_cost().alias("extended_cost_usd"), "is_phantom",
         *extra)
 
 
+def _extended_cost() -> Column:
+    cost = F.coalesce(F.col("standard_cost_usd"), F.lit(0).cast("decimal(13,2)"))
+    return F.round(F.col("extended_qty") * cost, 2).cast("decimal(24,2)")
+
+
+def cost_merged_paths(paths: DataFrame, materials: DataFrame) -> DataFrame:
+    """What the rollups need of :func:`cost_paths`, for :func:`merged_paths`: the
+    cost is that of one path, and ``paths`` tells how often it counts."""
+    m = materials.select(F.col("material_id").alias("_mid"), "lifecycle_status", "standard_cost_usd")
+    return paths.join(m, paths["component_material"] == m["_mid"], "left").select(
+        *paths.columns, "lifecycle_status", _extended_cost().alias("extended_cost_usd"))
+
+
+def _times(costed: DataFrame) -> Column:
+    """How many paths a row stands for."""
+    return F.col("paths") if "paths" in costed.columns else F.lit(1).cast("long")
+
+
+def _total_cost(cost: Column, times: Column) -> Column:
+    return F.coalesce(F.sum(cost * times), F.lit(0)).cast("decimal(38,2)")
+
+
+def _path_count(condition: Column, times: Column) -> Column:
+    return F.sum(F.when(condition, times).otherwise(0))
+
+
 def cost_rollup(costed: DataFrame) -> DataFrame:
     """Per root: distinct components, deepest level, summed row costs and
-    counts of OBSOLETE, BLOCKED and phantom rows.
+    counts of OBSOLETE, BLOCKED and phantom rows.  A row of merged paths
+    counts as many times as it stands for.
 
     The sum deliberately counts a sub-assembly's own cost and its children's
     (it sums every path row), and it sums already-rounded row costs.  The
     three counts are of rows, not distinct materials.
     """
+    times = _times(costed)
     return costed.groupBy("root_material").agg(
         F.count_distinct("component_material").alias("total_components"),
         F.max("bom_level").cast("int").alias("max_depth"),
-        F.coalesce(F.sum("extended_cost_usd"), F.lit(0)).cast("decimal(38,2)")
-        .alias("total_bom_cost_usd"),
-        F.count_if(is_exactly("lifecycle_status", "OBSOLETE")).alias("obsolete_components"),
-        F.count_if(is_exactly("lifecycle_status", "BLOCKED")).alias("blocked_components"),
-        F.count_if(is_exactly("is_phantom", "Y")).alias("phantom_components"),
+        _total_cost(F.col("extended_cost_usd"), times).alias("total_bom_cost_usd"),
+        _path_count(is_exactly("lifecycle_status", "OBSOLETE"), times).alias("obsolete_components"),
+        _path_count(is_exactly("lifecycle_status", "BLOCKED"), times).alias("blocked_components"),
+        _path_count(is_exactly("is_phantom", "Y"), times).alias("phantom_components"),
     )
 
 
@@ -201,15 +266,21 @@ def containing_roots(starts: DataFrame, edges: DataFrame, max_depth: int = 5) ->
 
     ``starts`` has ``origin`` and ``material``; returns distinct ``origin,
     root_material``.  Walks upwards, keeping distinct pairs per level, so the
-    many paths between the two are never listed."""
+    many paths between the two are never listed.  A pair is followed once, where
+    it is first met, and the walk ends as soon as a level brings no new pair."""
     steps = materialize(edges.select(F.col("component_material").alias("below"),
                                      F.col("parent_material").alias("above")).distinct(), "used-edges")
     level, pairs = starts.select("origin", F.col("material").alias("root_material")).distinct(), None
     for depth in range(1, max_depth + 1):
-        level = materialize(level.join(steps, F.col("root_material") == F.col("below"))
-                            .select("origin", F.col("above").alias("root_material")).distinct(), f"used{depth}")
+        level = (level.join(steps, F.col("root_material") == F.col("below"))
+                 .select("origin", F.col("above").alias("root_material")).distinct())
+        if pairs is not None:
+            level = level.join(pairs, ["origin", "root_material"], "left_anti")
+        level, seen = materialize_counted(level, f"used{depth}")
         pairs = level if pairs is None else pairs.union(level)
-    return pairs.distinct()
+        if not seen["rows"]:
+            break
+    return pairs
 
 
 def where_used(edges: DataFrame, materials: DataFrame, max_depth: int = 5,
@@ -304,12 +375,11 @@ def leaf_cost_rollup(costed_flagged: DataFrame) -> DataFrame:
     """Per root, cost over leaf rows only (components with no effective BOM of
     their own), avoiding the double count of sub-assemblies.  Rows at the depth
     limit whose component still has a BOM are not leaves.  Needs paths exploded
-    with ``keep_flag=True``."""
-    leaf = ~F.col("has_children")
+    with ``keep_flag=True``, or merged ones."""
+    leaf, times = ~F.col("has_children"), _times(costed_flagged)
     return costed_flagged.groupBy("root_material").agg(
-        F.count_if(leaf).alias("leaf_rows"),
-        F.coalesce(F.sum(F.when(leaf, F.col("extended_cost_usd"))), F.lit(0))
-        .cast("decimal(38,2)").alias("leaf_cost_usd"))
+        _path_count(leaf, times).alias("leaf_rows"),
+        _total_cost(F.when(leaf, F.col("extended_cost_usd")), times).alias("leaf_cost_usd"))
 
 
 def scrap_adjusted_quantity() -> Column:
@@ -332,8 +402,7 @@ def scrap_edges(header: DataFrame, item: DataFrame, as_of: _dt.date) -> DataFram
 def scrap_adjusted_cost(costed: DataFrame) -> DataFrame:
     """Per root, summed cost of a scrap-adjusted explosion."""
     return costed.groupBy("root_material").agg(
-        F.coalesce(F.sum("extended_cost_usd"), F.lit(0)).cast("decimal(38,2)")
-        .alias("scrap_adjusted_cost_usd"))
+        _total_cost(F.col("extended_cost_usd"), _times(costed)).alias("scrap_adjusted_cost_usd"))
 
 
 def where_used_approx(paths: DataFrame, lg_size: int = 12) -> DataFrame:

@@ -20,7 +20,7 @@ from .quality import QueryRule, RowRule, SqlRule
 ACTIVE = "ACTIVE"
 
 
-def _active_status() -> F.Column:
+def active_status() -> F.Column:
     return is_exactly("lifecycle_status", ACTIVE)
 
 
@@ -29,7 +29,7 @@ def _active_supplier() -> F.Column:
 
 
 def _mat_005(t: Mapping[str, DataFrame], as_of: _dt.date) -> DataFrame:
-    mats = t["material_master"].filter(_active_status())
+    mats = t["material_master"].filter(active_status())
     plants = t["plant_material_view"].select("material_id")
     return (mats.join(plants, "material_id", "left_anti")
             .select(F.col("material_id").alias("entity_id"),
@@ -91,14 +91,14 @@ MAT_003 = RowRule(
     "MAT-003", "Active material missing MRP controller", "HIGH", "Material",
     "No planner owns the material, so shortages and exceptions go unattended.",
     table="material_master", entity="material_id",
-    condition=lambda as_of: _active_status() & blank("mrp_controller"),
+    condition=lambda as_of: active_status() & blank("mrp_controller"),
     detail=lambda: concat_text("Lifecycle: ", F.col("lifecycle_status"), ", MRP controller: NULL"))
 
 MAT_004 = RowRule(
     "MAT-004", "Active material missing lead time", "HIGH", "Material",
     "Requirements planning cannot schedule replenishment without a lead time.",
     table="material_master", entity="material_id",
-    condition=lambda as_of: _active_status() & F.col("lead_time_days").isNull(),
+    condition=lambda as_of: active_status() & F.col("lead_time_days").isNull(),
     detail=lambda: concat_text("Procurement type: ", F.col("procurement_type")))
 
 MAT_005 = QueryRule(

@@ -71,52 +71,73 @@ def duplicate_clusters(keyed: DataFrame, node: str = "sup_id", key: str = "dedup
                     "cluster_size"))
 
 
-def _spelling_tokens(name: F.Column, country: F.Column) -> F.Column:
-    """Tokens shared by names one edit apart or with the same words reordered:
-    the sorted words, the name, and the name without each single character.
-
-    The name's digits and the country are part of every token: other digits
-    mean another company, not a typo.  So a token is shared by few names, as
-    they differ in one letter at one place."""
-    words = F.array_join(F.array_sort(F.split(name, " ")), " ")
-    deletions = F.transform(
-        F.sequence(F.lit(1), F.length(name)),
-        lambda i: F.concat(F.substring(name, F.lit(1), i - 1), F.substring(name, i + 1, F.length(name))))
-    digits, place = F.regexp_replace(name, "[^0-9]", ""), F.coalesce(country, F.lit(""))
-    return F.array_distinct(F.concat(
-        F.array(F.xxhash64(F.lit("words"), words, digits, place), F.xxhash64(F.lit("name"), name, digits, place)),
-        F.transform(deletions, lambda d: F.xxhash64(F.lit("name"), d, digits, place))))
-
-
-def _one_edit_apart(a: F.Column, b: F.Column) -> F.Column:
-    """One insertion, deletion or substitution, or a swap of neighbours."""
+GRAM, EDITS = 2, 2
+"""Names are compared by runs of two letters; up to two letters may differ."""
+LETTERS_PER_EDIT = 5
+
+
+def _rarest_letter_groups(names: DataFrame) -> DataFrame:
+    """Tokens that two names at most ``EDITS`` letters apart are sure to share.
+
+    One edit changes at most ``GRAM`` groups of letters.  So if each name keeps only its
+    ``GRAM * EDITS + 1`` rarest ones, by the same order, two such names still have one in
+    common.  Groups that a name repeats are numbered.  Names made of common groups alone
+    have few others like them, as all their groups would have to be common."""
+    padded = F.concat(F.lit("^"), F.col("name_normalized"), F.lit("$"))
+    groups = F.transform(F.sequence(F.lit(1), F.length(padded) - 1), lambda i: F.substring(padded, i, F.lit(GRAM)))
+    numbered = F.transform(groups, lambda g, i: F.concat(
+        g, F.size(F.filter(F.slice(groups, 1, i + 1), lambda other: other == g)).cast("string")))
+    held = names.select("dedup_key", F.explode(numbered).alias("token"))
+    common = held.groupBy("token").agg(F.count(F.lit(1)).alias("names"))
+    # A name has few groups, so its own list is short however many names there are.
+    return (held.join(common, "token").groupBy("dedup_key")
+            .agg(F.slice(F.sort_array(F.collect_list(F.struct("names", "token"))), 1, GRAM * EDITS + 1).alias("rarest"))
+            .select("dedup_key", F.explode("rarest.token").alias("token")))
+
+
+def _letters_apart(a: F.Column, b: F.Column) -> F.Column:
+    """How the letters of two names differ: ``typo`` for one edit or a swap of neighbours,
+    ``typos`` for two edits in names long enough for that; null for more."""
     places = F.sequence(F.lit(1), F.length(a) - 1)
     swapped = F.exists(places, lambda i: F.concat(
         F.substring(a, F.lit(1), i - 1), F.substring(a, i + 1, F.lit(1)), F.substring(a, i, F.lit(1)),
         F.substring(a, i + 2, F.length(a))) == b)
-    return (F.levenshtein(a, b) <= 1) | ((F.length(a) == F.length(b)) & (F.length(a) > 1) & swapped)
+    edits = F.levenshtein(a, b, EDITS)
+    long_enough = F.least(F.length(a), F.length(b)) >= EDITS * LETTERS_PER_EDIT
+    return (F.when(edits == 1, "typo").when((edits == 2) & (F.length(a) == F.length(b)) & (F.length(a) > 1) & swapped, "typo")
+            .when((edits == 2) & long_enough, "typos"))
 
 
 def fuzzy_name_pairs(keyed: DataFrame) -> DataFrame:
     """Pairs of supplier names in one country that are similar but not equal.
 
-    ``kind`` is ``typo`` (one edit apart, with the same digits) or ``reordered``
-    (the same words in another order).  Candidates share a token
-    (:func:`_spelling_tokens`) and each pair is then checked.  ``same_tax_id``
+    ``kind`` is ``typo`` (one edit apart, or two neighbouring letters swapped), ``typos``
+    (two edits apart, for names of ten letters or more) or ``reordered`` (the same words in
+    another order).  Names with different digits are different companies and never pair.
+    Candidates share a rare group of letters (:func:`_rarest_letter_groups`) or all words,
+    and each pair is then checked.  ``same_tax_id``
     tells whether suppliers of the two names also share a tax id, which makes
     a duplicate much likelier.  ``suppliers_a`` and ``suppliers_b`` count the records."""
     keyed = keyed.filter(F.col("dedup_key").isNotNull())
     names = materialize(keyed.groupBy("dedup_key", "name_normalized", "country")
                         .agg(F.count_distinct("sup_id").alias("suppliers")), "fuzzy-names")
-    tokens = names.select("dedup_key", "name_normalized", "country", "suppliers", F.explode(
-        _spelling_tokens(F.col("name_normalized"), F.col("country"))).alias("token"))
+    words = F.array_join(F.array_sort(F.split("name_normalized", " ")), " ")
+    # Names of a single letter may share no group.
+    single = names.filter(F.length("name_normalized") == 1).select("dedup_key", F.lit("single"))
+    tokens = (_rarest_letter_groups(names).union(single)
+              .union(names.select("dedup_key", F.concat(F.lit("words "), words))))
+    # The digits and the country are part of every token, which keeps its names few.
+    place = F.xxhash64("token", F.regexp_replace("name_normalized", "[^0-9]", ""), F.coalesce("country", F.lit("")))
+    tokens = materialize(names.join(tokens, "dedup_key").withColumn("token", place), "fuzzy-tokens")
     a, b = (tokens.select("token", *[F.col(c).alias(f"{c}_{side}") for c in tokens.columns if c != "token"])
             for side in "ab")
     name_a, name_b = F.col("name_normalized_a"), F.col("name_normalized_b")
-    kind = (F.when(_one_edit_apart(name_a, name_b), "typo")
-            .when(F.array_sort(F.split(name_a, " ")) == F.array_sort(F.split(name_b, " ")), "reordered"))
-    pairs = (a.join(b, "token").filter("dedup_key_a < dedup_key_b").drop("token").distinct()
-             .withColumn("kind", kind).filter("kind is not null"))
+    digits = lambda name: F.regexp_replace(name, "[^0-9]", "")
+    kind = F.when(digits(name_a) == digits(name_b), F.coalesce(_letters_apart(name_a, name_b), F.when(
+        F.array_sort(F.split(name_a, " ")) == F.array_sort(F.split(name_b, " ")), "reordered")))
+    near = F.abs(F.length(name_a) - F.length(name_b)) <= EDITS
+    pairs = (a.join(b, "token").filter((F.col("dedup_key_a") < F.col("dedup_key_b")) & near).drop("token")
+             .withColumn("kind", kind).filter("kind is not null").distinct())
     taxed = keyed.filter(~blank("tax_id")).select("dedup_key", "tax_id").distinct()
     proof = (pairs.select("dedup_key_a", "dedup_key_b")
              .join(taxed.withColumnRenamed("dedup_key", "dedup_key_a"), "dedup_key_a")

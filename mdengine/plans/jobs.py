@@ -31,10 +31,10 @@ log = logging.getLogger(__name__)
 def save_table(df: DataFrame, path: str, csv: bool = False) -> DataFrame:
     """Write Parquet (and optionally CSV beside it) and return the Parquet
     read back."""
-    return _save_counted(df, path, csv)[0]
+    return save_counted(df, path, csv)[0]
 
 
-def _save_counted(df: DataFrame, path: str, csv: bool = False) -> tuple[DataFrame, int]:
+def save_counted(df: DataFrame, path: str, csv: bool = False) -> tuple[DataFrame, int]:
     """:func:`save_table`, also returning the row count, observed while the
     Parquet is written (no extra job)."""
     observation = Observation(f"rows-{uuid.uuid4().hex[:8]}")
@@ -158,16 +158,16 @@ def run_material_curation(materials: DataFrame, plant_view: DataFrame,
     """
     lazy = curation_outputs(materials, plant_view, supplier_master, inventory_balance,
                             as_of, load_ts)
-    curated, n_curated = _save_counted(lazy["curated_materials"],
+    curated, n_curated = save_counted(lazy["curated_materials"],
                                        f"{out_dir}/curated/material_master", csv=True)
     ranked = save_table(lazy["ranked_suppliers"], f"{out_dir}/staging/supplier_ranked")
-    golden, n_golden = _save_counted(suppliers.golden_records(ranked),
+    golden, n_golden = save_counted(suppliers.golden_records(ranked),
                                      f"{out_dir}/curated/supplier_master", csv=True)
-    dups, n_dups = _save_counted(suppliers.duplicate_exceptions(ranked),
+    dups, n_dups = save_counted(suppliers.duplicate_exceptions(ranked),
                                  f"{out_dir}/exceptions/supplier_duplicates", csv=True)
-    exc, n_exc = _save_counted(curation.pipeline_exceptions(curated),
+    exc, n_exc = save_counted(curation.pipeline_exceptions(curated),
                                f"{out_dir}/exceptions/pipeline_exceptions", csv=True)
-    mart, n_mart = _save_counted(inventory.aging_mart(inventory_balance, curated, as_of),
+    mart, n_mart = save_counted(inventory.aging_mart(inventory_balance, curated, as_of),
                                  f"{out_dir}/curated/inventory_aging_mart", csv=True)
     # Counts were observed while each output was written; the raw count is
     # one more aggregate over the extract.

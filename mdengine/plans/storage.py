@@ -3,6 +3,8 @@ only) and versioned tables whose versions become visible when committed."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 VERSION_PREFIX = "v"
@@ -55,3 +57,12 @@ def write_next(df: DataFrame, table_dir: str) -> DataFrame:
     path = version_path(table_dir, (versions[-1] + 1) if versions else 1)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def file_states(spark: SparkSession, tables: Iterable[DataFrame]) -> set[tuple[str, int, int]]:
+    """Path, length and change time of the files next to those that the tables were read from."""
+    found = set()
+    for folder in {path.rsplit("/", 1)[0] for table in tables for path in table.inputFiles()}:
+        fs, root = _fs(spark, folder)
+        found |= {(s.getPath().toString(), s.getLen(), s.getModificationTime()) for s in fs.listStatus(root) if s.isFile()}
+    return found

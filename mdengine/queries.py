@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from .functions.columns import completeness_fields, completeness_score
 from . import streaming
-from .operators import (bom, curation, delivery, golden_materials, history, inventory, lateness, ownership, purchasing,
+from .operators import (bom, code_drift, curation, delivery, golden_materials, history, inventory, lateness, ownership, purchasing,
                         quality, rules, standard_cost, standardize, suppliers)
-from .plans import jobs, storage
+from .plans import jobs, release, storage, upkeep
 from .session import materialize, scoped_dir
 from .sources.tables import RAW_TABLES, read_table, table_path
 
@@ -40,10 +40,15 @@ def _edges(spark, data_dir, **kw):
     return bom.effective_edges(header, item, AS_OF, **kw)
 
 
-def _costed(spark, data_dir, keep_flag=False):
+def _costed(spark, data_dir):
     (materials,) = _tables(spark, data_dir, "material_master")
-    paths = bom.explode(_edges(spark, data_dir), MAX_DEPTH, keep_flag=keep_flag)
-    return bom.cost_paths(paths, materials)
+    return bom.cost_paths(bom.explode(_edges(spark, data_dir), MAX_DEPTH), materials)
+
+
+def _costed_sums(spark, data_dir):
+    """Costed paths for reports that only add them up: equal ones are merged."""
+    paths = bom.merged_paths(_edges(spark, data_dir), MAX_DEPTH)
+    return bom.cost_merged_paths(paths, read_table(spark, data_dir, "material_master"))
 
 
 def _where_used(spark, data_dir):
@@ -72,7 +77,7 @@ def bom_costed_explosion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bom_cost_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per root: components, depth, cost and problem counts."""
-    return bom.cost_rollup(_costed(spark, data_dir))
+    return bom.cost_rollup(_costed_sums(spark, data_dir))
 
 
 def bom_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +92,7 @@ def bom_impact_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bom_top_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten costliest roots."""
-    return bom.top_cost(bom.cost_rollup(_costed(spark, data_dir)), 10)
+    return bom.top_cost(bom.cost_rollup(_costed_sums(spark, data_dir)), 10)
 
 
 def bom_top_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,15 +113,15 @@ def bom_truncation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bom_leaf_cost_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per root, cost over leaf components only."""
-    return bom.leaf_cost_rollup(_costed(spark, data_dir, keep_flag=True))
+    return bom.leaf_cost_rollup(_costed_sums(spark, data_dir))
 
 
 def bom_scrap_adjusted_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per root, rolled-up cost with each quantity raised by its scrap factor."""
     header, item, materials = _tables(spark, data_dir, "bom_header", "bom_item",
                                       "material_master")
-    paths = bom.explode(bom.scrap_edges(header, item, AS_OF), MAX_DEPTH)
-    return bom.scrap_adjusted_cost(bom.cost_paths(paths, materials))
+    paths = bom.merged_paths(bom.scrap_edges(header, item, AS_OF), MAX_DEPTH)
+    return bom.scrap_adjusted_cost(bom.cost_merged_paths(paths, materials))
 
 
 def bom_explode_unbounded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -454,6 +459,13 @@ def purchase_price_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchasing.price_variance(header, line, mats)
 
 
+def price_variance_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each plant's order lines cost per month, against the standard cost of the day."""
+    header, line, mats = _tables(spark, data_dir, "purchase_order_header", "purchase_order_line",
+                                 "material_master")
+    return purchasing.price_variance_by_month(header, line, mats)
+
+
 def replenishment_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders to place for active materials below their reorder point."""
     mats, inv, header, line = _tables(spark, data_dir, "material_master", "inventory_balance",
@@ -576,6 +588,38 @@ def curated_material_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.read_latest(spark, table_dir).select(*history.UPSERT_COLUMNS)
 
 
+def master_data_release_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curation, data quality and BOM analysis of one state of the extracts, published
+    together; returns the number of rows of each output."""
+    tables = {n: read_table(spark, data_dir, n) for n in rules.RULE_TABLES}
+    manifest = release.release_master_data(tables, scoped_dir(spark, "master_data_release", data_dir), AS_OF, LOAD_TS,
+                                           MAX_DEPTH)
+    return manifest.select("output_name", "row_count")
+
+
+def dq_exception_register_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each material exception appeared and was resolved; updates the stored register."""
+    mats, plants = _tables(spark, data_dir, "material_master", "plant_material_view")
+    return upkeep.update_exception_register(mats, plants, scoped_dir(spark, "exception_register", data_dir), AS_OF, LOAD_TS)
+
+
+def bom_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brings a stored BOM explosion from last year's date to this run's; returns what changed."""
+    header, item = _tables(spark, data_dir, "bom_header", "bom_item")
+    base = scoped_dir(spark, "bom_refresh", data_dir)
+    upkeep.store_explosion(header, item, base, PREVIOUS_AS_OF, LOAD_TS, MAX_DEPTH)
+    return upkeep.refresh_explosion(header, item, base, AS_OF, LOAD_TS, MAX_DEPTH)
+
+
+CODES_SINCE = _dt.date(2024, 1, 1)
+
+
+def code_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes that newly appear in the extracts or are no longer used."""
+    tables = {n: read_table(spark, data_dir, n) for n in code_drift.CODE_COLUMNS}
+    return code_drift.code_drift(tables, CODES_SINCE)
+
+
 # -------------------------------------------------------------------- streams
 
 def material_dq_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -604,6 +648,15 @@ def otd_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.read_latest(spark, f"{base}/otd")
 
 
+def delivery_trend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly delivery figures per supplier, kept right from order lines read as a stream."""
+    base = scoped_dir(spark, "delivery_trend_stream", data_dir)
+    streaming.start_delivery_trend_stream(spark, table_path(data_dir, "purchase_order_line"),
+                                          read_table(spark, data_dir, "purchase_order_header"),
+                                          f"{base}/figures", f"{base}/_checkpoint")
+    return streaming.read_delivery_trends(spark, f"{base}/figures")
+
+
 # ---------------------------------------------------------------------- model
 
 FIT_FROM = _dt.date(2024, 1, 1)

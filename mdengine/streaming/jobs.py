@@ -1,7 +1,7 @@
-"""Structured Streaming versions of the material rules and the on-time
-delivery scores.
+"""Structured Streaming versions of the material rules, the on-time delivery
+scores and the monthly delivery trends.
 
-Both jobs keep their progress in a checkpoint folder, so a stopped job
+The jobs keep their progress in a checkpoint folder, so a stopped job
 resumes where it left off: the material rules append to a Parquet sink whose
 commit log makes every micro-batch land exactly once, and the delivery
 figures keep running counts in the state store and republish the whole
@@ -13,12 +13,16 @@ and stops, which suits scheduled runs; without it the query keeps running.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
+from ..functions.columns import is_exactly
 from ..operators import delivery, quality, rules
 from ..plans import storage
 from ..sources.tables import TABLE_SCHEMAS, conform
@@ -124,6 +128,87 @@ def start_otd_stream(spark: SparkSession, lines_path: str, po_header: DataFrame,
     return _finish(writer.start(), available_now)
 
 
+_NEVER = -(1 << 30)
+"""Stands for the delivery day of a line that has not been delivered."""
+
+
+def _standing_row(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep the row of an order line that stands, and say what a new one changes:
+    the old row leaves its month and the new one enters its own."""
+    old = tuple(state.get) if state.exists else None
+    rows = [old] if old else []
+    for batch in batches:
+        rows += zip(batch["delivered_day"].tolist(), batch["promised_day"].tolist())
+    new = max(rows)
+    if new != old:
+        state.update(new)
+        moves = [(row, sign) for row, sign in ((old, -1), (new, 1)) if row]
+        yield pd.DataFrame({
+            "po_number": [key[0]] * len(moves), "promised_day": [row[1] for row, _ in moves],
+            "lines": [sign for _, sign in moves], "delivered": [sign * (row[0] > _NEVER) for row, sign in moves],
+            "on_time": [sign * (_NEVER < row[0] <= row[1]) for row, sign in moves]})
+
+
+def start_delivery_trend_stream(spark: SparkSession, lines_path: str, po_header: DataFrame, table_path: str,
+                                checkpoint_path: str, available_now: bool = True,
+                                max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep monthly delivery figures per supplier right while order lines arrive,
+    late, repeated or corrected.
+
+    Of the rows of one line, that with the latest delivery date stands, then that with the
+    latest promise.  The state store holds two numbers per line for as long as the stream
+    lives, since a correction may come at any time.  A micro-batch adds only what it changes
+    to the published figures.  Its version is named after its number, so one that is
+    replayed after a failure replaces its own result and counts nothing twice."""
+    day = lambda column: F.unix_date(column)
+    lines = _source(spark, lines_path, "purchase_order_line", max_files_per_trigger).select(
+        "po_number", "line_number", day("promised_delivery_date").alias("promised_day"),
+        F.coalesce(day("actual_delivery_date"), F.lit(_NEVER)).alias("delivered_day"))
+    moved = (lines.filter("promised_day is not null").groupBy("po_number", "line_number").applyInPandasWithState(
+        _standing_row, "po_number long, promised_day int, lines long, delivered long, on_time long",
+        "delivered_day int, promised_day int", "update", "NoTimeout"))
+    orders = po_header.filter(~is_exactly("status", "CANCELLED")).select("po_number", "supplier_id").distinct()
+
+    def publish(batch: DataFrame, epoch_id: int) -> None:
+        counts = ["lines", "delivered", "on_time"]
+        month = F.trunc(F.date_from_unix_date("promised_day"), "month")
+        found = batch.join(orders, "po_number").select("supplier_id", month.alias("month"), *counts)
+        if epoch_id:
+            found = found.unionByName(batch.sparkSession.read.parquet(storage.version_path(table_path, epoch_id)))
+        totals = found.groupBy("supplier_id", "month").agg(*[F.sum(c).alias(c) for c in counts]).filter("lines != 0")
+        totals.write.mode("overwrite").parquet(storage.version_path(table_path, epoch_id + 1))
+
+    writer = (moved.writeStream.outputMode("update").foreachBatch(publish)
+              .option("checkpointLocation", checkpoint_path))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return _finish(writer.start(), available_now)
+
+
+def read_delivery_trends(spark: SparkSession, table_path: str) -> DataFrame:
+    """The published monthly figures with the on-time percentage; empty before the first."""
+    figures = storage.read_latest(spark, table_path)
+    if figures is None:
+        figures = spark.createDataFrame([], "supplier_id string, month date, lines long, delivered long, on_time long")
+    share = F.round(100 * F.col("on_time").cast("decimal(18,0)") / F.col("delivered"), 1)
+    return figures.withColumn("otd_pct", F.when(F.col("delivered") > 0, share).cast("decimal(4,1)"))
+
+
+DELIVERY_TREND_SQL = """
+WITH standing AS (
+  SELECT po_number, max(struct_pack(a := coalesce(actual_delivery_date, DATE '0001-01-01'), p := promised_delivery_date)) AS row
+  FROM purchase_order_line GROUP BY po_number, line_number),
+figures AS (
+  SELECT supplier_id, CAST(date_trunc('month', row.p) AS DATE) AS month, count(*) AS lines,
+         count(*) FILTER (row.a > DATE '0001-01-01') AS delivered,
+         count(*) FILTER (row.a > DATE '0001-01-01' AND row.a <= row.p) AS on_time
+  FROM standing JOIN (SELECT DISTINCT po_number, supplier_id FROM purchase_order_header
+                      WHERE status IS DISTINCT FROM 'CANCELLED') USING (po_number)
+  GROUP BY ALL)
+SELECT *, CASE WHEN delivered > 0
+               THEN CAST((2000 * on_time + delivered) // (2 * delivered) / 10.0 AS DECIMAL(4,1)) END AS otd_pct
+FROM figures
+"""
+
 # Reference SQL (DuckDB dialect): the final content of the material exception
 # sink -- the single-row material rules over the whole table.
 MATERIAL_DQ_STREAM_SQL = "\nUNION ALL\n".join(

@@ -159,3 +159,26 @@ def test_shallower_explosion_is_a_prefix(spark, small_dir):
     cut = bom.explode(edges, 2)
     assert sorted(map(tuple, plain.filter("bom_level <= 2").collect())) == \
         sorted(map(tuple, cut.collect()))
+
+
+def test_stacked_diamonds_stay_few_rows(spark):
+    # Every assembly holds two others that hold the next one: the paths double with each level.
+    made = [(f"{side}{i}", below) for i in range(1, 21) for side, below in (("L", f"T{i + 1}"), ("R", f"T{i + 1}"))]
+    made += [(f"T{i}", f"{side}{i}") for i in range(1, 21) for side in "LR"]
+    h = header(spark, [(f"B{p}", p, dt.date(2020, 1, 1), OPEN, "ACTIVE") for p in {p for p, _ in made}])
+    i = items(spark, [(f"B{p}", n, c, "1.000", None, "N") for n, (p, c) in enumerate(made)])
+    merged = bom.merged_paths(bom.effective_edges(h, i, AS_OF), max_depth=40)
+    from_top = merged.filter("root_material = 'T1'").collect()
+    assert len(from_top) == 60
+    assert {r.paths for r in from_top if r.component_material == "T21"} == {2 ** 20}
+    costed = bom.cost_merged_paths(merged, materials(spark, [("T21", "end", "OBSOLETE", "0.01")]))
+    top = bom.cost_rollup(costed).filter("root_material = 'T1'").first()
+    assert (top.total_components, top.max_depth, top.total_bom_cost_usd, top.obsolete_components) == (
+        60, 40, Decimal("10485.76"), 2 ** 20)
+
+
+def test_the_walk_up_follows_a_pair_once_and_stops_early(spark):
+    edges = spark.createDataFrame([("A", "B"), ("B", "A"), ("B", "X"), ("TOP", "A")], "parent_material string, component_material string")
+    starts = spark.createDataFrame([("supplier", "X"), ("other", "TOP")], "origin string, material string")
+    found = rows_of(bom.containing_roots(starts, edges, 50), "origin", "root_material")
+    assert found == [("supplier", "A"), ("supplier", "B"), ("supplier", "TOP")]

@@ -103,6 +103,15 @@ def _one_edit(a: str, b: str) -> bool:
     return any(long_[:i] + long_[i + 1:] == short for i in range(len(long_)))
 
 
+def _edits(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        above, row = row, [i]
+        for j, y in enumerate(b, 1):
+            row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (x != y)))
+    return row[-1]
+
+
 def test_fuzzy_pairs_are_exactly_the_near_ones(spark):
     # Made-up supplier names with typos, swaps and reordered words.
     names = ["ACME METALS", "ACME METLAS", "ACME METAL", "METALS ACME", "BOLT WORKS", "BOLT WORKZ", "XACME METALS",
@@ -115,11 +124,13 @@ def test_fuzzy_pairs_are_exactly_the_near_ones(spark):
     out = suppliers.fuzzy_name_pairs(suppliers.with_match_keys(df)).collect()
     digits = lambda n: [c for c in n if c.isdigit()]
     want = {tuple(sorted((a, b))) for a, b in itertools.combinations(sorted(set(names)), 2)
-            if digits(a) == digits(b) and (_one_edit(a, b) or sorted(a.split()) == sorted(b.split()))}
+            if digits(a) == digits(b) and (_one_edit(a, b) or sorted(a.split()) == sorted(b.split())
+                                           or min(len(a), len(b)) >= 10 and _edits(a, b) == 2)}
     assert {tuple(sorted((r.name_a, r.name_b))) for r in out} == want
     assert len(out) == len(want)
     proven = {tuple(sorted((r.name_a, r.name_b))) for r in out if r.same_tax_id}
-    assert proven == {("ACME METALS", "ACME METLAS"), ("ACME METAL", "METALS ACME"), ("BOLT WORKS", "BOLT WORKZ")} & want
+    assert proven == {("ACME METALS", "ACME METLAS"), ("ACME METAL", "METALS ACME"), ("BOLT WORKS", "BOLT WORKZ"),
+                      ("ACME METALSX", "XACME METALS")} & want
 
 
 def test_connected_components_isolated_and_chained(spark):
