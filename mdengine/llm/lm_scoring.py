@@ -26,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,12 +44,14 @@ _U64, _I64 = np.uint64, np.int64
 
 
 def pack_numbers(values: np.ndarray) -> bytes:
-    """Numbers as bytes, equal-weight bytes side by side, which compresses well."""
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    """Numbers as compressed bytes, those of equal weight side by side.
+
+    Most counts are small, which this compression uses and that of shuffles does not."""
+    return zstandard.ZstdCompressor(level=1).compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes())
 
 
 def unpack_numbers(data: bytes, dtype: type) -> np.ndarray:
-    width = np.dtype(dtype).itemsize
+    width, data = np.dtype(dtype).itemsize, zstandard.ZstdDecompressor().decompress(data)
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(dtype).ravel()
 
 
