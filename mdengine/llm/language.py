@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 DIMENSIONS = 1024
 NO_LANGUAGE = "und"
-_BATCH_CHARS = 400_000
+_BATCH_CHARS, _BATCH_TEXTS = 400_000, 256
 _GRAMS_AT_ONCE = 2048
 _SPACE = 32
 
@@ -81,13 +81,15 @@ def profiles(texts: list[str]) -> np.ndarray:
 def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Parts of batches with a limited number of characters, and their texts."""
     for batch in batches:
-        texts = [t or "" for t in batch.column("_text").to_pylist()]
-        first = size = 0
-        for i, text in enumerate(texts):
-            size += len(text)
-            if size >= _BATCH_CHARS or i - first >= 255 or i == len(texts) - 1:
-                yield batch.slice(first, i + 1 - first), texts[first:i + 1]
-                first, size = i + 1, 0
+        for start in range(0, batch.num_rows, _BATCH_TEXTS):
+            part = batch.slice(start, _BATCH_TEXTS)
+            texts = [t or "" for t in part.column("_text").to_pylist()]
+            first = size = 0
+            for i, text in enumerate(texts):
+                size += len(text)
+                if size >= _BATCH_CHARS or i == len(texts) - 1:
+                    yield part.slice(first, i + 1 - first), texts[first:i + 1]
+                    first, size = i + 1, 0
 
 
 def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

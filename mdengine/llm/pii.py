@@ -218,7 +218,9 @@ def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [text and mask(text, sum(find_all(text), [])) for text in batch.column(place).to_pylist()]
-            yield batch.set_column(place, batch.schema.names[place], pa.array(texts, pa.string()))
+            for first in range(0, batch.num_rows, 256):
+                part = batch.slice(first, 256)
+                texts = [text and mask(text, sum(find_all(text), [])) for text in part.column(place).to_pylist()]
+                yield part.set_column(place, part.schema.names[place], pa.array(texts, pa.string()))
     return docs.withColumn(text_col, F.col(text_col).cast("string")).mapInArrow(
         run, T.StructType([T.StructField(f.name, T.StringType()) if f.name == text_col else f for f in docs.schema.fields]))
