@@ -24,7 +24,7 @@ TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 
 
-LEAST_FIT, JUDGED_LENGTH = 0.1, 200
+LEAST_FIT, JUDGED_LENGTH = 0.08, 200
 """Texts of this length or more whose cosine with every learned language is lower fit none of them."""
 
 
