@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 OUTPUT_DIR_CONF = "mdengine.output.dir"
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 log = logging.getLogger(__name__)
 
@@ -109,5 +110,11 @@ def materialize_counted(df: DataFrame, tag: str,
     observation = Observation(f"materialize-{tag}-{uuid.uuid4().hex[:8]}")
     observed = df.observe(observation, F.count(F.lit(1)).alias("rows"),
                           *[c.alias(name) for name, c in (metrics or {}).items()])
-    observed.write.mode("overwrite").parquet(path, compression=codec)
+    # Once the table is written, nothing needs the shuffles that led to it.
+    kept = spark.conf.get(SHUFFLE_CLEANUP_CONF, "false")
+    spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        observed.write.mode("overwrite").parquet(path, compression=codec)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_CONF, kept)
     return spark.read.schema(df.schema).parquet(path), observation.get
