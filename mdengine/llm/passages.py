@@ -195,25 +195,32 @@ def common_words(a: np.ndarray, b: np.ndarray) -> int:
 
 
 def _run(a: np.ndarray, b: np.ndarray) -> int:
-    """How many words two texts begin with in common."""
-    size = min(len(a), len(b))
-    apart = np.flatnonzero(a[:size] != b[:size])
-    return int(apart[0]) if len(apart) else size
-
-
-def _reach(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
-    """How far two texts go on alike, over edits of up to three words that four times as many equal ones follow."""
-    i = j = _run(a, b)
+    """How many words two texts begin with in common, looking no further than twice as far."""
+    size, done, step = min(len(a), len(b)), 0, 64
+    while done < size:
+        end = min(done + step, size)
+        apart = np.flatnonzero(a[done:end] != b[done:end])
+        if len(apart):
+            return done + int(apart[0])
+        done, step = end, 2 * step
+    return size
+
+
+def _reach(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
+    """How far two texts go on alike, over edits of up to three words that four times as many equal ones follow.
+
+    Returns the words passed in each text, and how many of them match."""
+    i = j = matched = _run(a, b)
     while True:
         for skip, other_skip in _SKIPS:
             x, y = a[i + skip:], b[j + other_skip:]
             if len(x) and len(y) and x[0] == y[0]:
                 run = _run(x, y)
                 if run >= max(SEED_WORDS, 4 * max(skip, other_skip)):
-                    i, j = i + skip + run, j + other_skip + run
+                    i, j, matched = i + skip + run, j + other_skip + run, matched + run
                     break
         else:
-            return i, j
+            return i, j, matched
 
 
 def align_chain(a: np.ndarray, b: np.ndarray, at: list[int], other_at: list[int],
@@ -224,6 +231,9 @@ def align_chain(a: np.ndarray, b: np.ndarray, at: list[int], other_at: list[int]
     nearest to the middle, until each part matches or is too short."""
     found, parts = [], [(0, len(at))]
     gaps = np.maximum(np.diff(at), np.diff(other_at))
+    # Seeds match by themselves, so only what lies between two neighbours needs an alignment.
+    steps = [common_words(a[i:j], b[k:l]) for i, j, k, l in zip(at, at[1:], other_at, other_at[1:])]
+    matched = np.concatenate([[0], np.cumsum(steps, dtype=np.int64)])
     while parts:
         first, last = parts.pop()
         a0, a1, b0, b1 = at[first], at[last - 1] + SEED_WORDS, other_at[first], other_at[last - 1] + SEED_WORDS
@@ -231,7 +241,8 @@ def align_chain(a: np.ndarray, b: np.ndarray, at: list[int], other_at: list[int]
         a0, b0, a1, b1 = a0 - left[0], b0 - left[1], a1 + right[0], b1 + right[1]
         if a1 - a0 < SHORTEST:
             continue
-        match = common_words(a[a0:a1], b[b0:b1]) / max(a1 - a0, b1 - b0)
+        words = left[2] + int(matched[last - 1] - matched[first]) + SEED_WORDS + right[2]
+        match = words / max(a1 - a0, b1 - b0)
         if match >= least_match:
             found.append((a0, a1, b0, b1, match))
         elif last - first > 1:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import cache
 
@@ -31,28 +31,38 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 
-# Letters of other scripts that look like an ASCII letter.
+# Letters of other scripts that look like an ASCII letter, by that letter.
 LOOKALIKES = {
-    "а": "a", "е": "e", "о": "o", "р": "p", "с": "c", "у": "y", "х": "x", "і": "i", "ѕ": "s", "ј": "j",
-    "ԁ": "d", "һ": "h", "А": "A", "В": "B", "Е": "E", "К": "K", "М": "M", "Н": "H", "О": "O", "Р": "P",
-    "С": "C", "Т": "T", "Х": "X", "ο": "o", "α": "a", "ι": "i", "ν": "v", "ρ": "p",
+    "a": "аαɑ", "b": "ьƅ", "c": "сϲᴄ", "d": "ԁɗ", "e": "еєҽ", "g": "ɡց", "h": "һհ", "i": "іıιɩ", "j": "јϳ", "k": "кκᴋ",
+    "l": "ӏ", "m": "мᴍ", "n": "пոռ", "o": "оοօσᴏ", "p": "рρ", "q": "ԛզ", "r": "гᴦ", "s": "ѕꜱ", "t": "тτᴛ", "u": "υսᴜ",
+    "v": "νѵᴠ", "w": "ԝωᴡ", "x": "хχ", "y": "уγყ", "z": "ᴢ",
+    "A": "АΑ", "B": "ВΒ", "C": "СϹ", "E": "ЕΕ", "H": "НΗ", "I": "ІΙӀ", "J": "Ј", "K": "КΚ", "M": "МΜ", "N": "Ν",
+    "O": "ОΟՕ", "P": "РΡ", "Q": "Ԛ", "S": "ЅՏ", "T": "ТΤ", "W": "Ԝ", "X": "ХΧ", "Y": "ҮΥ", "Z": "Ζ",
 }
+_ASCII = {char: letter for letter, chars in LOOKALIKES.items() for char in chars}
 DIGIT_WORDS = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6",
                "seven": "7", "eight": "8", "nine": "9"}
 
 # Endings of spoken addresses; other words after "dot" are taken for prose.
 TOP_DOMAINS = ("com", "org", "net", "edu", "gov", "info", "io", "co", "uk", "de", "fr", "es", "it", "nl", "eu", "ch", "at")
+# Words that stand before "at" and a host in prose, as in "find us at example.com".
+PROSE = frozenset("""
+    are available back be down found here him her hosted info is it live look me more now online out page shop site
+    store them there up us visit was website you
+""".split())
 
-_NAME = r"[A-Za-z0-9-]+"
 _DIGIT_WORD = "(?:" + "|".join(DIGIT_WORDS) + ")"
 _DIGIT_RUN = re.compile(rf"(?i)(?<![a-z])(?:{_DIGIT_WORD}|[0-9])(?:[ ,.-]{{1,2}}(?:{_DIGIT_WORD}|[0-9])(?![a-z]))+")
 _DIGIT_ITEM = re.compile(rf"(?i){_DIGIT_WORD}|[0-9]|\W+")
 _BRACKETED = re.compile(r"(?i) ?[\[({<] ?(at|dot|@|\.) ?[\])}>] ?")
-_USER = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}(?: dot [A-Za-z0-9._%+-]{1,64}){0,4}"
+# Like the plain patterns, this takes every run of names whole, with or without an address behind it.
 # After an "@", any ending counts.
-_SPOKEN_ADDRESS = re.compile(rf"(?i){_USER}(?:@{_NAME}(?:(?: dot |\.){_NAME})+| at (?:{_NAME} dot ){{1,4}}(?:{'|'.join(TOP_DOMAINS)})\b)")
+_USER, _HOST, _POINT = "[A-Za-z0-9._%+-]++", "[A-Za-z0-9-]++", r"(?: dot |\.)"
+_SPOKEN_ADDRESS = re.compile(
+    rf"(?i)({_USER}(?: dot {_USER})*+)(?:@{_HOST}(?:{_POINT}{_HOST})+"
+    rf"|( at ){_HOST}(?:{_POINT}{_HOST})*{_POINT}(?:{'|'.join(TOP_DOMAINS)})(?![A-Za-z0-9-]))?")
 _SPOKEN_POINT = re.compile(r"(?i)(?<=[0-9]) dot (?=[0-9])")
-_HINT = re.compile(rf"[\[({{<] ?(?:at|dot|@|\.) ?[\])}}>]| dot |[ ,.-]{_DIGIT_WORD}(?![a-z])")
+_HINT = re.compile(rf"[\[({{<] ?(?:at|dot|@|\.) ?[\])}}>]| dot | at [a-z0-9-]+\.[a-z]|[ ,.-]{_DIGIT_WORD}(?![a-z])")
 
 
 def _luhn(digits: str) -> bool:
@@ -83,10 +93,13 @@ def find_plain(text: str) -> list[tuple[str, int, int]]:
 
 @cache
 def _lookalike(char: str) -> str:
-    """The ASCII letter, digit or sign that ``char`` looks like, else itself."""
-    if char in LOOKALIKES:
-        return LOOKALIKES[char]
-    plain = unicodedata.normalize("NFKC", char)
+    """The ASCII letter, digit or sign that ``char`` looks like or stands for, else itself; empty if it is invisible."""
+    if char in _ASCII:
+        return _ASCII[char]
+    if unicodedata.category(char) == "Cf":
+        return ""
+    digit = unicodedata.decimal(char, None)
+    plain = unicodedata.normalize("NFKC", char) if digit is None else str(digit)
     return plain if len(plain) == 1 and plain.isascii() and not plain.isspace() else char
 
 
@@ -138,6 +151,10 @@ def _at_and_dot(text: str) -> list[tuple[int, int, str]]:
     sign = {"at": "@", "dot": "."}
     edits = [(*m.span(), ".") for m in _SPOKEN_POINT.finditer(text)]
     for address in _SPOKEN_ADDRESS.finditer(text):
+        if address.end() == address.end(1):
+            continue
+        if address[2] and address[1].lower() in PROSE and " dot " not in address[0].lower():
+            continue
         edits += [(address.start() + m.start(), address.start() + m.end(), sign[m[1].lower()])
                   for m in re.finditer(r"(?i) (at|dot) ", address[0])]
     free, at = [], 0
@@ -148,28 +165,39 @@ def _at_and_dot(text: str) -> list[tuple[int, int, str]]:
     return free
 
 
+def _adds(span: tuple[str, int, int], plain: dict[str, list[tuple[int, int]]]) -> bool:
+    """Whether a span is apart from all plain ones, or covers those of its own kind and more."""
+    kind, start, end = span
+    for other, spans in plain.items():
+        first, last = bisect_right(spans, start, key=lambda s: s[1]), bisect_left(spans, end, key=lambda s: s[0])
+        if first < last and (other != kind or spans[first][0] < start or spans[last - 1][1] > end
+                             or spans[first] == (start, end)):
+            return False
+    return True
+
+
 def find_all(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:
     """Plain identifiers, and those that show only once disguises are undone.
 
-    A disguised one never overlaps a plain one; all spans are of the source text."""
+    A disguised one overlaps a plain one only to cover it whole, as where a part of the
+    name before a plain address is spelled out; all spans are of the source text."""
     plain = find_plain(text)
     strange = {} if text.isascii() else {c: new for c in set(text) if not c.isascii() and (new := _lookalike(c)) != c}
     if not strange and not _HINT.search(text.lower()):
         return plain, []
-    new = Rewriter(text.translate(str.maketrans(strange)) if strange else text)
+    new = Rewriter(text)
+    hidden_chars = "".join(c for c, to in strange.items() if not to)
+    if hidden_chars:
+        new.replace([(*m.span(), "") for m in re.finditer(f"[{hidden_chars}]+", text)])
+    new.text = new.text.translate(str.maketrans(strange))
     new.replace(_spelled_digits(new.text))
     new.replace(_bracketed(new.text))
     new.replace(_at_and_dot(new.text))
     if new.text == text:
         return plain, []
-    ends = sorted(e for _, _, e in plain)
-    starts = sorted(s for _, s, _ in plain)
-    hidden = []
-    for kind, start, end in find_plain(new.text):
-        start, end = new.source(start, end)
-        if bisect_left(starts, end) == bisect_left(ends, start + 1):
-            hidden.append((kind, start, end))
-    return plain, hidden
+    by_kind = {kind: [s[1:] for s in plain if s[0] == kind] for kind in KINDS}
+    hidden = [(kind, *new.source(start, end)) for kind, start, end in find_plain(new.text)]
+    return plain, [span for span in hidden if _adds(span, by_kind)]
 
 
 def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,7 +216,8 @@ def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     Both are arrays of ``kind, start, end`` in code points, end exclusive, by
     start and then by the order of ``KINDS``.  Columns of these names are
-    replaced.  A null or empty text has none; repeated rows are each searched.
+    replaced.  A null or empty text has none; repeated rows are each searched;
+    an empty table gives no rows.
     """
     spans = "array<struct<kind:string,start:int,end:int>>"
     rows = docs.drop("plain_spans", "hidden_spans", "_text")

@@ -150,12 +150,26 @@ def test_disguised_personal_data_is_covered_whole(hidden, kind):
     assert pii.find_all(f"write to {hidden}, or") == ([], [(kind, 9, 9 + len(hidden))])
 
 
+@pytest.mark.parametrize("hidden", [
+    "j" * 70 + " at example dot com", "jo at a dot b dot c dot d dot e dot com", "jo\u200bhn@example.com",
+    "john at example.com", "тom.тaylor@example.com", "jo dot a dot b dot c dot d dot e dot f at example dot com"])
+def test_long_and_mixed_disguises_are_covered_whole(hidden):
+    assert ("email", 9, 9 + len(hidden)) in pii.find_all(f"write to {hidden}, or")[1]
+
+
+def test_disguises_may_widen_plain_finds():
+    assert pii.find_all("to jo dot doe@example.com") == ([("email", 10, 25)], [("email", 3, 25)])
+    assert pii.find_all("call +٤٩ ١٥٥ ٥٥٥ ٠١٠٠ now") == ([], [("phone", 5, 21)])
+
+
 def test_prose_is_left_alone():
+    assert pii.find_all("Find us at example.com. It is available at www.example.org now.") == ([], [])
     text = "We met at noon. One, two, three dots; look at the dot on the map at seven. Version 1.2.3 of 2024-01-02."
     assert pii.find_all(text) == ([], [])
 
 
 def test_long_runs_take_time_in_proportion():
+    assert pii.find_all("a dot " * 100_000 + "x at " * 100_000)[1] == []
     assert pii.find_all("a" * 300_000 + " " + "1" * 300_000 + "." * 1000)[1] == []
 
 
@@ -337,6 +351,16 @@ def test_fuzzy_passages(spark):
     assert (second.passage_start, second.passage_end) == (20, 98)
 
 
+def test_long_edited_copies_align():
+    """A copy of a million words with one in twenty replaced; it matches apart from those."""
+    words = np.random.default_rng(5).integers(0, 2**32, 1_000_000, dtype=np.uint32)
+    edited = words.copy()
+    edited[10::20] ^= 1
+    at = list(range(0, len(words) - 20, 20))
+    (found,) = passages.align_chain(words, edited, at, at, 0.8)
+    assert found[:4] == (0, len(words), 0, len(words)) and found[4] == pytest.approx(0.95)
+
+
 def test_alignment_length_is_exact():
     rng = random.Random(2)
     for _ in range(50):
