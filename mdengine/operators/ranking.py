@@ -76,3 +76,23 @@ def rank_by_value(df: DataFrame, value: str, name: str = "rank",
                           (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("int").alias(name))
     return (df.join(ranks, df[value].eqNullSafe(ranks["_v"]))
             .drop("_v"))
+
+
+def running_total(df: DataFrame, order: Sequence[Column], value: str) -> DataFrame:
+    """Add each row's number in ``order`` (``row``), the sum of ``value`` over all rows before it
+    (``before``) and over all rows (``total``).
+
+    Rows are split into ranges, each added up in a task of its own; only the ranges' sums,
+    one row each, meet in one place.  ``order`` must leave no ties."""
+    ranges = materialize(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "running-total")
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sums = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"), F.sum(value).alias("_sum")).select(
+        "_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_rows_before"),
+        F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_sum_before"),
+        F.sum("_sum").over(Window.partitionBy()).alias("total"))
+    own = Window.partitionBy("_range").orderBy(*order)
+    return (ranges.withColumns({"row": F.row_number().over(own),
+                                "before": F.sum(value).over(own.rowsBetween(Window.unboundedPreceding, -1))})
+            .join(sums, "_range")
+            .select(*df.columns, (F.col("row") + F.col("_rows_before")).alias("row"),
+                    (F.coalesce("before", F.lit(0)) + F.col("_sum_before")).alias("before"), "total"))

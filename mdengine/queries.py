@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from .functions.columns import completeness_fields, completeness_score
 from . import streaming
-from .operators import (bom, code_drift, curation, delivery, golden_materials, history, inventory, lateness, ownership, purchasing,
-                        quality, rules, standard_cost, standardize, suppliers)
+from .operators import (archiving, bom, code_drift, curation, delivery, golden_materials, history, inventory, lateness, ownership, purchasing,
+                        quality, rules, standard_cost, standardize, supplier_merge, suppliers)
 from .plans import jobs, release, storage, upkeep
 from .session import materialize, scoped_dir
 from .sources.tables import RAW_TABLES, read_table, table_path
@@ -466,6 +466,20 @@ def price_variance_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchasing.price_variance_by_month(header, line, mats)
 
 
+def lead_time_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planned lead times beside the days that deliveries really took."""
+    return purchasing.lead_time_accuracy(*_tables(spark, data_dir, "purchase_order_header", "purchase_order_line",
+                                                  "material_master"))
+
+
+SPEND_YEAR = _dt.date(2024, 1, 1), _dt.date(2024, 12, 31)
+
+
+def material_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Materials classed by their share of the year's purchase spend."""
+    return purchasing.abc_classes(*_tables(spark, data_dir, "purchase_order_header", "purchase_order_line"), *SPEND_YEAR)
+
+
 def replenishment_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders to place for active materials below their reorder point."""
     mats, inv, header, line = _tables(spark, data_dir, "material_master", "inventory_balance",
@@ -497,6 +511,40 @@ def supplier_cluster_ownership_check(spark: SparkSession, data_dir: str) -> Data
                                     read_table(spark, data_dir, "supplier_ownership"))
 
 
+def supplier_merge_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge duplicate suppliers and move their orders to the record that survives.
+
+    Writes the merged suppliers, a cross-reference, the orders and the clusters to review."""
+    sups, owners, orders = _tables(spark, data_dir, "supplier_master", "supplier_ownership", "purchase_order_header")
+    out = scoped_dir(spark, "supplier_merge", data_dir)
+    clusters = materialize(supplier_duplicate_clusters(spark, data_dir), "supplier-clusters")
+    checked = materialize(ownership.check_clusters(clusters, owners), "checked-clusters")
+    survivors = materialize(supplier_merge.surviving_records(sups, clusters, checked), "surviving-suppliers")
+    merged = jobs.save_table(supplier_merge.cross_reference(clusters, survivors), out + "/cross_reference")
+    jobs.save_table(supplier_merge.merged_suppliers(sups, survivors, merged), out + "/suppliers")
+    jobs.save_table(supplier_merge.moved_orders(orders, merged), out + "/orders")
+    jobs.save_table(clusters.join(checked.filter("verdict = 'CONTRADICTED'").select("cluster_id"), "cluster_id", "left_semi"),
+                    out + "/review")
+    return jobs.save_table(supplier_merge.merge_report(survivors, merged, orders), out + "/report")
+
+
+def material_archiving_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the retired materials that nothing needs any more.
+
+    Writes their list, and copies of their master rows, plant views and BOMs; the extracts stay as they are."""
+    mats, plants, header, item, stock, orders, lines = _tables(
+        spark, data_dir, "material_master", "plant_material_view", "bom_header", "bom_item", "inventory_balance",
+        "purchase_order_header", "purchase_order_line")
+    out = scoped_dir(spark, "material_archive", data_dir)
+    archived = archiving.archivable_materials(mats, header, item, stock, orders, lines, AS_OF)
+    report = jobs.save_table(archiving.archive_report(archived, header, plants), out + "/archived")
+    jobs.save_table(mats.join(report, "material_id", "left_semi"), out + "/material_master")
+    jobs.save_table(plants.join(report, "material_id", "left_semi"), out + "/plant_material_view")
+    boms = jobs.save_table(header.join(report, F.col("parent_material") == F.col("material_id"), "left_semi"), out + "/bom_header")
+    jobs.save_table(item.join(boms, "bom_number", "left_semi"), out + "/bom_item")
+    return report
+
+
 def bom_standard_cost_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost of every assembly from its components' latest costs; written in place
     of earlier output and read back."""
