@@ -78,12 +78,12 @@ def profiles(texts: list[str]) -> np.ndarray:
     return found
 
 
-def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
-    """Parts of batches with a limited number of characters, and their texts."""
+def _portions(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+    """Parts of batches with a limited number of characters, and the texts in the given column."""
     for batch in batches:
         for start in range(0, batch.num_rows, _BATCH_TEXTS):
             part = batch.slice(start, _BATCH_TEXTS)
-            texts = [t or "" for t in part.column("_text").to_pylist()]
+            texts = [t or "" for t in part.column(column).cast(pa.string()).to_pylist()]
             first = size = 0
             for i, text in enumerate(texts):
                 size += len(text)
@@ -95,10 +95,10 @@ def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatc
 def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sum the profiles of each language in this task, every text with the same weight."""
     sums = defaultdict(lambda: np.zeros(DIMENSIONS))
-    for part, texts in _portions(batches):
+    for part, texts in _portions(batches, 1):
         rows = profiles(texts)
         rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
-        for lang, row in zip(part.column("_lang").to_pylist(), rows):
+        for lang, row in zip(part.column(0).to_pylist(), rows):
             sums[lang] += row
     yield pa.RecordBatch.from_pydict({"lang": pa.array(list(sums), pa.string()),
                                       "vector": pa.array([v.tolist() for v in sums.values()], pa.list_(pa.float64()))})
@@ -110,27 +110,26 @@ def learn_prototypes(docs: DataFrame, lang_col: str = "lang", text_col: str = "t
     Rows without a language or text are skipped.  Only one vector per language
     reaches the driver; the sums are added up before and after the shuffle."""
     rows = docs.filter(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
-        F.col(lang_col).cast("string").alias("_lang"), F.col(text_col).alias("_text"))
+        F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"))
     sums = (rows.mapInArrow(_bundle, "lang string, vector array<double>")
             .select("lang", F.posexplode("vector")).groupBy("lang", "pos").agg(F.sum("col").alias("value"))
             .groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("pos", "value"))).alias("vector")))
     return {r["lang"]: [x["value"] for x in r["vector"]] for r in sums.sort("lang").collect()}
 
 
-def _predict(names: list[str], prototypes: np.ndarray):
+def _predict(names: list[str], prototypes: np.ndarray, text: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unit = prototypes / np.maximum(np.linalg.norm(prototypes, axis=1, keepdims=True), 1e-9)
-        for part, texts in _portions(batches):
+        for part, texts in _portions(batches, text):
             rows = profiles(texts)
             norms = np.linalg.norm(rows, axis=1)
             cosines = rows @ unit.T / np.maximum(norms, 1e-9)[:, None]
             best = cosines.argmax(axis=1)
             known = [any(map(str.isalpha, t)) for t in texts]
-            kept = part.select([n for n in part.schema.names if n != "_text"])
             yield pa.RecordBatch.from_arrays(
-                [*kept.columns, pa.array([names[b] if k else NO_LANGUAGE for b, k in zip(best, known)]),
+                [*part.columns, pa.array([names[b] if k else NO_LANGUAGE for b, k in zip(best, known)]),
                  pa.array([min(1.0, max(0.0, float(c[b]))) if k else 0.0 for c, b, k in zip(cosines, best, known)])],
-                names=[*kept.schema.names, "lang_pred", "lang_score"])
+                names=[*part.schema.names, "lang_pred", "lang_score"])
     return run
 
 
@@ -139,13 +138,15 @@ def predict_language(docs: DataFrame, prototypes: dict[str, list[float]], text_c
 
     A text that is null, empty or has no letter is ``und`` with a score of 0, as
     is every text when there are no prototypes.  Equal cosines go to the first
-    language by name.  Columns of the two names are replaced.
+    language by name.  Columns of the two names are replaced;
+    repeated rows are each judged, and an empty table stays empty.
     """
-    rows = docs.drop("lang_pred", "lang_score", "_text")
+    rows = docs.drop("lang_pred", "lang_score")
     if not prototypes:
         return rows.withColumns({"lang_pred": F.lit(NO_LANGUAGE), "lang_score": F.lit(0.0)})
     schema = T.StructType([*rows.schema.fields, T.StructField("lang_pred", T.StringType()),
                            T.StructField("lang_score", T.DoubleType())])
     names = sorted(prototypes)
-    return rows.withColumn("_text", F.col(text_col).cast("string")).mapInArrow(
-        _predict(names, np.array([prototypes[n] for n in names], np.float32)), schema)
+    # The texts are read from their own column, as a copy of them would double what goes to Python.
+    return rows.mapInArrow(_predict(names, np.array([prototypes[n] for n in names], np.float32),
+                                    rows.columns.index(text_col)), schema)
