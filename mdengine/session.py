@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+import re
 import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -24,13 +25,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as the session names it.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    When neither is set, a folder under the session's warehouse directory --
-    the cluster's managed table storage -- is used instead.
+    When neither is set, a local session uses a folder under its warehouse
+    directory.  A cluster has no such folder that all its machines are sure to
+    see, so there the setting is required.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
     if not value:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         value = warehouse.rstrip("/") + "/_mdengine_checkpoints"
         log.warning("spark.checkpoint.dir is not set; using %s", value)
