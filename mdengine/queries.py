@@ -698,7 +698,7 @@ def otd_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_trend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly delivery figures per supplier, kept right from order lines read as a stream."""
-    base = scoped_dir(spark, "delivery_trend_stream", data_dir)
+    base = scoped_dir(spark, "delivery_trend_stream", data_dir, streaming.definition_key((), streaming.LINE_COLUMNS))
     streaming.start_delivery_trend_stream(spark, table_path(data_dir, "purchase_order_line"),
                                           read_table(spark, data_dir, "purchase_order_header"),
                                           f"{base}/figures", f"{base}/_checkpoint")

@@ -3,24 +3,22 @@ scores and the monthly delivery trends.
 
 The jobs keep their progress in a checkpoint folder, so a stopped job
 resumes where it left off: the material rules append to a Parquet sink whose
-commit log makes every micro-batch land exactly once, and the delivery
-figures keep running counts in the state store and republish the whole
-(per-supplier) result table after each micro-batch, which is idempotent if a
-batch is replayed.  With ``available_now`` a run processes everything present
+commit log makes every micro-batch land exactly once.  The delivery scores keep
+running counts in the state store, the monthly trends keep their order lines in
+a table.  Both republish the whole (per-supplier) result after each micro-batch,
+which is idempotent if a batch is replayed.  With ``available_now`` a run processes everything present
 and stops, which suits scheduled runs; without it the query keeps running.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
 
 from ..functions.columns import is_exactly
 from ..operators import delivery, quality, rules
@@ -132,21 +130,32 @@ _NEVER = -(1 << 30)
 """Stands for the delivery day of a line that has not been delivered."""
 
 
-def _standing_row(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the row of an order line that stands, and say what a new one changes:
-    the old row leaves its month and the new one enters its own."""
-    old = tuple(state.get) if state.exists else None
-    rows = [old] if old else []
-    for batch in batches:
-        rows += zip(batch["delivered_day"].tolist(), batch["promised_day"].tolist())
-    new = max(rows)
-    if new != old:
-        state.update(new)
-        moves = [(row, sign) for row, sign in ((old, -1), (new, 1)) if row]
-        yield pd.DataFrame({
-            "po_number": [key[0]] * len(moves), "promised_day": [row[1] for row, _ in moves],
-            "lines": [sign for _, sign in moves], "delivered": [sign * (row[0] > _NEVER) for row, sign in moves],
-            "on_time": [sign * (_NEVER < row[0] <= row[1]) for row, sign in moves]})
+LINE_KEY = ["po_number", "line_number"]
+LINE_COLUMNS = [*LINE_KEY, "standing", "before"]
+WHOLE_EVERY = 50
+"""Every so many micro-batches all order lines are stored anew, so that no more parts than this are read at once."""
+
+
+def _standing_lines(batch: DataFrame, epoch_id: int, lines_path: str) -> DataFrame:
+    """The row of each order line that stands after a micro-batch, and the one that stood before.
+
+    A part of the stored lines belongs to each micro-batch and holds those it changed, or all
+    of them if it is a whole one.  It builds on the parts before its own only, so a micro-batch
+    that is replayed stores the same again."""
+    whole = epoch_id % WHOLE_EVERY == 0
+    rows = batch.select(*LINE_KEY, F.struct("delivered_day", "promised_day").alias("row"), F.lit(True).alias("arrived"))
+    if epoch_id:
+        since = (epoch_id - 1) // WHOLE_EVERY * WHOLE_EVERY
+        stored = batch.sparkSession.read.parquet(*[storage.version_path(lines_path, n) for n in range(since, epoch_id)])
+        if not whole:
+            touched = batch.select(*[F.col(c).alias(f"_{c}") for c in LINE_KEY])
+            stored = stored.join(touched, [stored[c].eqNullSafe(touched[f"_{c}"]) for c in LINE_KEY], "left_semi")
+        rows = rows.union(stored.select(*LINE_KEY, "standing", F.lit(False)))
+    lines = rows.groupBy(*LINE_KEY).agg(F.max("row").alias("standing"), F.max(F.when(~F.col("arrived"), F.col("row"))).alias("before"))
+    changed = ~F.col("standing").eqNullSafe(F.col("before"))
+    path = storage.version_path(lines_path, epoch_id)
+    (lines if whole else lines.filter(changed)).select(*LINE_COLUMNS).write.mode("overwrite").parquet(path)
+    return batch.sparkSession.read.parquet(path).filter(changed)
 
 
 def start_delivery_trend_stream(spark: SparkSession, lines_path: str, po_header: DataFrame, table_path: str,
@@ -156,29 +165,33 @@ def start_delivery_trend_stream(spark: SparkSession, lines_path: str, po_header:
     late, repeated or corrected.
 
     Of the rows of one line, that with the latest delivery date stands, then that with the
-    latest promise.  The state store holds two numbers per line for as long as the stream
-    lives, since a correction may come at any time.  A micro-batch adds only what it changes
-    to the published figures.  Its version is named after its number, so one that is
+    latest promise.  The standing rows are kept beside the checkpoint's own files for as long as
+    the stream lives, since a correction may come at any time.  A micro-batch adds only what it
+    changes to the published figures: the old row of a line leaves its month and the new one
+    enters its own.  Its version is named after its number, so one that is
     replayed after a failure replaces its own result and counts nothing twice."""
     day = lambda column: F.unix_date(column)
     lines = _source(spark, lines_path, "purchase_order_line", max_files_per_trigger).select(
         "po_number", "line_number", day("promised_delivery_date").alias("promised_day"),
-        F.coalesce(day("actual_delivery_date"), F.lit(_NEVER)).alias("delivered_day"))
-    moved = (lines.filter("promised_day is not null").groupBy("po_number", "line_number").applyInPandasWithState(
-        _standing_row, "po_number long, promised_day int, lines long, delivered long, on_time long",
-        "delivered_day int, promised_day int", "update", "NoTimeout"))
-    orders = po_header.filter(~is_exactly("status", "CANCELLED")).select("po_number", "supplier_id").distinct()
+        F.coalesce(day("actual_delivery_date"), F.lit(_NEVER)).alias("delivered_day")).filter("promised_day is not null")
+    # There may be too many orders to send all of them to every executor.
+    orders = po_header.filter(~is_exactly("status", "CANCELLED")).select("po_number", "supplier_id").distinct().hint("merge")
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        counts = ["lines", "delivered", "on_time"]
+        changed = _standing_lines(batch, epoch_id, f"{checkpoint_path}/lines")
+        moved = (changed.select("po_number", "standing.*", F.lit(1).alias("lines"))
+                 .union(changed.filter("before is not null").select("po_number", "before.*", F.lit(-1))))
+        delivered, on_time = F.col("delivered_day") > _NEVER, F.col("delivered_day") <= F.col("promised_day")
+        counts = {"lines": F.col("lines").cast("long"), "delivered": F.when(delivered, F.col("lines")).otherwise(0).cast("long"),
+                  "on_time": F.when(delivered & on_time, F.col("lines")).otherwise(0).cast("long")}
         month = F.trunc(F.date_from_unix_date("promised_day"), "month")
-        found = batch.join(orders, "po_number").select("supplier_id", month.alias("month"), *counts)
+        found = moved.join(orders, "po_number").select("supplier_id", month.alias("month"), *[c.alias(n) for n, c in counts.items()])
         if epoch_id:
             found = found.unionByName(batch.sparkSession.read.parquet(storage.version_path(table_path, epoch_id)))
         totals = found.groupBy("supplier_id", "month").agg(*[F.sum(c).alias(c) for c in counts]).filter("lines != 0")
         totals.write.mode("overwrite").parquet(storage.version_path(table_path, epoch_id + 1))
 
-    writer = (moved.writeStream.outputMode("update").foreachBatch(publish)
+    writer = (lines.writeStream.foreachBatch(publish)
               .option("checkpointLocation", checkpoint_path))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return _finish(writer.start(), available_now)

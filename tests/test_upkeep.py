@@ -154,6 +154,21 @@ def test_corrections_in_any_order_and_a_restart_change_nothing(spark, base):
     assert streams.read_delivery_trends(spark, f"{base}/nothing").isEmpty()
 
 
+def test_lines_of_many_small_deliveries_are_found_again(spark, base, monkeypatch):
+    """Stored lines are gathered now and then; none is lost or counted twice, and none stays in memory."""
+    monkeypatch.setattr(streams, "WHOLE_EVERY", 2)
+    heads = table(spark, "purchase_order_header", order(1, "A"))
+    for n in range(7):
+        # Item 9 comes each time, delivered a month later than before; the others come once.
+        rows = [line(1, item=n, promised=dt.date(2024, 1, 5)), line(1, item=9, promised=dt.date(2024, n + 1, 5), actual=dt.date(2024, n + 1, 9))]
+        table(spark, "purchase_order_line", *rows).coalesce(1).write.mode("append").parquet(f"{base}/lines")
+        query = streams.start_delivery_trend_stream(spark, f"{base}/lines", heads, f"{base}/figures", f"{base}/checkpoint")
+        assert query.lastProgress["stateOperators"] == []
+        got = {r.month: (r.lines, r.delivered, r.on_time) for r in streams.read_delivery_trends(spark, f"{base}/figures").collect()}
+        assert got == ({dt.date(2024, 1, 1): (n + 1, 0, 0), dt.date(2024, n + 1, 1): (1, 1, 0)} if n
+                       else {dt.date(2024, 1, 1): (2, 1, 0)})
+
+
 def test_names_two_letters_apart_are_found_and_numbered_ones_are_not(spark):
     rng = random.Random(9)
     syllables = ["BRA", "VIA", "TON", "MEC", "ORI", "STA", "LUX", "DEN", "KOR", "PLA"]
