@@ -28,9 +28,15 @@ def _active_supplier() -> F.Column:
     return is_exactly("active", "Y")
 
 
+def _never_broadcast(keys: DataFrame) -> DataFrame:
+    """For joins with the keys of a large table.  Its compressed files can look small enough to
+    send to every executor, while the unpacked keys fill gigabytes there."""
+    return keys.hint("merge")
+
+
 def _mat_005(t: Mapping[str, DataFrame], as_of: _dt.date) -> DataFrame:
     mats = t["material_master"].filter(active_status())
-    plants = t["plant_material_view"].select("material_id")
+    plants = _never_broadcast(t["plant_material_view"].select("material_id"))
     return (mats.join(plants, "material_id", "left_anti")
             .select(F.col("material_id").alias("entity_id"),
                     concat_text("Material type: ", F.col("material_type")).alias("detail")))

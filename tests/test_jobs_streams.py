@@ -254,3 +254,10 @@ def test_lateness_model_without_anything_to_learn(spark, small_dir):
     preds = lateness.predict_open_lines(model, open_lines)
     assert preds.count() == open_lines.filter(F.col("actual_delivery_date").isNull()).count()
     assert preds.filter(F.col("late_probability") != 0.0).count() == 0
+
+
+@pytest.mark.parametrize("report", ["dq_mat_005"])
+def test_keys_of_large_tables_are_not_sent_to_every_executor(spark, small_dir, report):
+    plan = getattr(q, report)(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    anti_joins = [x for x in plan.splitlines() if "LeftAnti" in x]
+    assert anti_joins and not [x for x in anti_joins if "Broadcast" in x]
