@@ -48,7 +48,7 @@ def _bom_001(t: Mapping[str, DataFrame], as_of: _dt.date) -> DataFrame:
     items = t["bom_item"].select("bom_number", "component_material")
     bad = (t["material_master"].filter(F.col("lifecycle_status").isin(list(PROBLEM_STATUSES)))
            .select(F.col("material_id").alias("component_material"), "lifecycle_status"))
-    return (heads.join(items, "bom_number").join(bad, "component_material")
+    return (_never_broadcast(heads).join(items, "bom_number").join(_never_broadcast(bad), "component_material")
             .select(F.col("component_material").alias("entity_id"),
                     concat_text("BOM: ", F.col("bom_number"), ", Parent: ", F.col("parent_material"),
                                 ", Component status: ", F.col("lifecycle_status")).alias("detail"),
@@ -58,7 +58,7 @@ def _bom_001(t: Mapping[str, DataFrame], as_of: _dt.date) -> DataFrame:
 def _known_materials(t: Mapping[str, DataFrame]) -> DataFrame:
     """Material ids of the master; the same subplan for every rule that looks
     for unknown materials, so one shuffle of it serves them all."""
-    return t["material_master"].select(F.col("material_id").alias("_known_id"))
+    return _never_broadcast(t["material_master"].select(F.col("material_id").alias("_known_id")))
 
 
 def _bom_002(t: Mapping[str, DataFrame], as_of: _dt.date) -> DataFrame:

@@ -256,7 +256,7 @@ def test_lateness_model_without_anything_to_learn(spark, small_dir):
     assert preds.filter(F.col("late_probability") != 0.0).count() == 0
 
 
-@pytest.mark.parametrize("report", ["dq_mat_005"])
+@pytest.mark.parametrize("report", ["dq_mat_005", "dq_exceptions"])
 def test_keys_of_large_tables_are_not_sent_to_every_executor(spark, small_dir, report):
     plan = getattr(q, report)(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     anti_joins = [x for x in plan.splitlines() if "LeftAnti" in x]
