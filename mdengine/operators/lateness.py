@@ -80,15 +80,17 @@ class LatenessModel:
     holdout_log_loss: float | None = None
 
     def score(self, lines: DataFrame, threshold: float = 0.5) -> DataFrame:
+        feats = lines if self.pipeline is None else _features(lines, self.supplier_rates, self.material_rates, self.prior)
+        return (self.score_features(feats, lines.columns)
+                .withColumn("predicted_late", F.col("late_probability") >= threshold))
+
+    def score_features(self, feats: DataFrame, keep: list[str]) -> DataFrame:
+        """Late probability of lines that have their features already, beside the columns ``keep``."""
         if self.pipeline is None:
             # Nothing to learn from (no delivered lines, or a single outcome):
             # every line gets the observed late rate.
-            out = lines.withColumn("late_probability", F.lit(self.prior).cast("double"))
-        else:
-            feats = _features(lines, self.supplier_rates, self.material_rates, self.prior)
-            out = self.pipeline.transform(feats).select(
-                *lines.columns, vector_to_array("probability")[1].alias("late_probability"))
-        return out.withColumn("predicted_late", F.col("late_probability") >= threshold)
+            return feats.select(*keep, F.lit(self.prior).cast("double").alias("late_probability"))
+        return self.pipeline.transform(feats).select(*keep, vector_to_array("probability")[1].alias("late_probability"))
 
 
 def fit_lateness_model(lines: DataFrame, fit_from: _dt.date, holdout_from: _dt.date,
@@ -99,15 +101,18 @@ def fit_lateness_model(lines: DataFrame, fit_from: _dt.date, holdout_from: _dt.d
     no line's own outcome is among its features."""
     delivered = lines.filter(F.col("late").isNotNull())
     older = delivered.filter(F.col("promised_delivery_date") < F.lit(fit_from))
-    train = delivered.filter((F.col("promised_delivery_date") >= F.lit(fit_from))
-                             & (F.col("promised_delivery_date") < F.lit(holdout_from)))
-    test = delivered.filter(F.col("promised_delivery_date") >= F.lit(holdout_from))
-    seen = train.agg(F.count(F.lit(1)).alias("n"), F.avg("late").alias("rate")).first()
+    recent = delivered.filter(F.col("promised_delivery_date") >= F.lit(fit_from))
+    in_fit, held_out = (F.col("promised_delivery_date") < F.lit(holdout_from),
+                        (F.col("promised_delivery_date") >= F.lit(holdout_from)))
+    seen = recent.filter(in_fit).agg(F.count(F.lit(1)).alias("n"), F.avg("late").alias("rate")).first()
     prior = 0.0 if seen["rate"] is None else float(seen["rate"])
     # One row per supplier and per material, stored once and reused by every
     # scoring pass.
     sup_rate = materialize(_rate(older, "supplier_id", prior, smoothing), "lateness-suppliers")
     mat_rate = materialize(_rate(older, "material_id", prior, smoothing), "lateness-materials")
+    # Fitting and measuring pass over these rows many times, so they are joined with the rates once.
+    feats = materialize(_features(recent, sup_rate, mat_rate, prior).select(
+        "promised_delivery_date", "late", *NUMERIC, *CATEGORICAL), "lateness-features")
     stages = [StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_idx" for c in CATEGORICAL],
                             handleInvalid="keep"),
               OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
@@ -118,7 +123,7 @@ def fit_lateness_model(lines: DataFrame, fit_from: _dt.date, holdout_from: _dt.d
                                  regParam=0.01)]
     pipeline = None
     if seen["n"] and 0.0 < prior < 1.0:
-        fitted = Pipeline(stages=stages).fit(_features(train, sup_rate, mat_rate, prior))
+        fitted = Pipeline(stages=stages).fit(feats.filter(in_fit))
         # Store the fitted model in the checkpoint folder and score with the
         # stored copy: it survives the session, and it carries no training
         # summary (which holds the session and cannot be shipped to executors).
@@ -126,7 +131,7 @@ def fit_lateness_model(lines: DataFrame, fit_from: _dt.date, holdout_from: _dt.d
         fitted.write().overwrite().save(path)
         pipeline = PipelineModel.load(path)
     model = LatenessModel(pipeline, sup_rate, mat_rate, prior, None, 0, None, None)
-    scored = model.score(test)
+    scored = model.score_features(feats.filter(held_out), ["late"])
     stats = scored.agg(F.count(F.lit(1)).alias("n"), F.avg("late").alias("rate"),
                        F.avg("late_probability").alias("mean_p"),
                        F.avg(-F.log(F.when(F.col("late") == 1, F.col("late_probability"))

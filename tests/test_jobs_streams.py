@@ -261,3 +261,12 @@ def test_keys_of_large_tables_are_not_sent_to_every_executor(spark, small_dir, r
     plan = getattr(q, report)(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     anti_joins = [x for x in plan.splitlines() if "LeftAnti" in x]
     assert anti_joins and not [x for x in anti_joins if "Broadcast" in x]
+
+
+def test_lateness_model_joins_its_training_lines_once(spark, small_dir, monkeypatch):
+    t = {n: read_table(spark, small_dir, n) for n in ("purchase_order_header", "purchase_order_line", "supplier_master")}
+    lines = lateness.delivery_lines(t["purchase_order_header"], t["purchase_order_line"], t["supplier_master"])
+    passed, fit = [], lateness.Pipeline.fit
+    monkeypatch.setattr(lateness.Pipeline, "fit", lambda self, rows: passed.append(rows) or fit(self, rows))
+    lateness.fit_lateness_model(lines, dt.date(2024, 1, 1), dt.date(2025, 7, 1))
+    assert len(passed) == 1 and "Join" not in passed[0]._jdf.queryExecution().optimizedPlan().toString()
