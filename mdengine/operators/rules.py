@@ -34,9 +34,16 @@ def _never_broadcast(keys: DataFrame) -> DataFrame:
     return keys.hint("merge")
 
 
+def _spread(keys: DataFrame, key: str) -> DataFrame:
+    """For keys of a large table that are sorted for a join: deals them to all shuffle partitions.
+    Adaptive execution merges partitions by their compressed size, but ids in a row compress to a
+    tenth of what a task needs to sort them."""
+    return keys.repartition(int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
 def _mat_005(t: Mapping[str, DataFrame], as_of: _dt.date) -> DataFrame:
     mats = t["material_master"].filter(active_status())
-    plants = _never_broadcast(t["plant_material_view"].select("material_id"))
+    plants = _never_broadcast(_spread(t["plant_material_view"].select("material_id"), "material_id"))
     return (mats.join(plants, "material_id", "left_anti")
             .select(F.col("material_id").alias("entity_id"),
                     concat_text("Material type: ", F.col("material_type")).alias("detail")))

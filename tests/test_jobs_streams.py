@@ -270,3 +270,12 @@ def test_lateness_model_joins_its_training_lines_once(spark, small_dir, monkeypa
     monkeypatch.setattr(lateness.Pipeline, "fit", lambda self, rows: passed.append(rows) or fit(self, rows))
     lateness.fit_lateness_model(lines, dt.date(2024, 1, 1), dt.date(2025, 7, 1))
     assert len(passed) == 1 and "Join" not in passed[0]._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("report", ["dq_rule_counts"])
+def test_plant_view_keys_are_sorted_in_all_shuffle_partitions(spark, small_dir, report):
+    result = getattr(q, report)(spark, small_dir)
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    n = spark.conf.get("spark.sql.shuffle.partitions")
+    assert re.search(rf"Exchange hashpartitioning\(material_id#\d+, {n}\), REPARTITION_BY_NUM", plan)
