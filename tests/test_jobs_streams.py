@@ -272,7 +272,7 @@ def test_lateness_model_joins_its_training_lines_once(spark, small_dir, monkeypa
     assert len(passed) == 1 and "Join" not in passed[0]._jdf.queryExecution().optimizedPlan().toString()
 
 
-@pytest.mark.parametrize("report", ["dq_rule_counts", "dq_period_over_period", "material_health_view"])
+@pytest.mark.parametrize("report", ["dq_rule_counts", "dq_scorecard", "dq_period_over_period", "material_health_view"])
 def test_plant_view_keys_are_sorted_in_all_shuffle_partitions(spark, small_dir, report):
     result = getattr(q, report)(spark, small_dir)
     result.collect()
